@@ -222,7 +222,9 @@ class TableStore:
         ).dropDuplicates(["table"])
 
     def version_path(self, table: str, run_ts: dt.datetime) -> str:
-        return f"{self.path(table)}/v={_run_id(run_ts)}"
+        # A fresh folder per write: rewriting a run never replaces files that
+        # an earlier reader of that run may still be scanning.
+        return f"{self.path(table)}/v={_run_id(run_ts)}-{uuid.uuid4().hex[:8]}"
 
     def write_version(self, df: DataFrame, table: str, run_ts: dt.datetime,
                       partition_by: list[str] | None = None,

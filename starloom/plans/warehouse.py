@@ -11,7 +11,8 @@ and used everywhere.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, field
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -346,16 +347,23 @@ class Warehouse:
         }
 
     # -- entry points ----------------------------------------------------
-    def build(self) -> DataFrame:
-        """Build or advance every layer; returns the sales fact."""
-        for spec in LOOKUPS.values():
-            self.staging(spec)
-        self.stg_sales()
-        self.stg_returns()
-        for name in DIMENSIONS:
-            self.dimension(name)
-        self.dim_dates()
-        self.fact_returns()
+    def build(self, max_parallel: int = 4) -> DataFrame:
+        """Build or advance every layer; returns the sales fact.
+
+        Tables that do not depend on each other are built at once, up to
+        ``max_parallel`` Spark jobs in flight, so small lookups do not leave
+        the cluster idle while they wait for each other.
+        """
+        self.latest_batch(PRODUCTS.extract)
+
+        def run_all(steps):
+            with ThreadPoolExecutor(max_workers=max_parallel) as pool:
+                for f in [pool.submit(step) for step in steps]:
+                    f.result()
+
+        run_all([lambda s=s: self.staging(s) for s in LOOKUPS.values()] + [self.stg_sales, self.stg_returns])
+        run_all([lambda n=n: self.dimension(n) for n in DIMENSIONS])
+        run_all([self.dim_dates, self.fact_returns, self.fact_sales])
         fact = self.fact_sales()
         self.marts()
         return fact

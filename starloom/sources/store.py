@@ -244,7 +244,8 @@ class TableStore:
 
 def write_table(df: DataFrame, location: str, mode: str,
                 partition_by: list[str] | None = None,
-                cluster_by: list[str] | None = None) -> None:
+                cluster_by: list[str] | None = None,
+                dynamic_overwrite: bool = False) -> None:
     """Write Parquet, partitioned and clustered as asked.
 
     Rows are range-partitioned on the partition and cluster columns and sorted
@@ -259,6 +260,8 @@ def write_table(df: DataFrame, location: str, mode: str,
     if order:
         out = out.repartitionByRange(*order).sortWithinPartitions(*order)
     writer = out.write.mode(mode)
+    if dynamic_overwrite:
+        writer = writer.option("partitionOverwriteMode", "dynamic")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(location)
@@ -267,13 +270,7 @@ def write_table(df: DataFrame, location: str, mode: str,
 def overwrite_partitions(spark: SparkSession, df: DataFrame, location: str,
                          partition_by: list[str], cluster_by: list[str] | None = None) -> None:
     """Replace only the partitions present in ``df`` (dynamic overwrite)."""
-    key = "spark.sql.sources.partitionOverwriteMode"
-    before = spark.conf.get(key, "static")
-    spark.conf.set(key, "dynamic")
-    try:
-        write_table(df, location, "overwrite", partition_by, cluster_by)
-    finally:
-        spark.conf.set(key, before)
+    write_table(df, location, "overwrite", partition_by, cluster_by, dynamic_overwrite=True)
 
 
 def materialize(df: DataFrame, location: str) -> DataFrame:

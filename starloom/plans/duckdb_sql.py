@@ -790,3 +790,22 @@ SELECT m.model, CASE WHEN m.model IN (SELECT model FROM blocked) THEN NULL ELSE
            AS layer,
        CAST((SELECT count(*) FROM edges e WHERE e.model = m.model) AS BIGINT) AS input_count
 FROM models m LEFT JOIN longest l USING (model)"""
+
+DIM_DATES_SQL = """
+SELECT d AS calendar_date, CAST(year(d) AS BIGINT) AS calendar_year, CAST(month(d) AS BIGINT) AS calendar_month,
+       CAST(day(d) AS BIGINT) AS calendar_day, strftime(d, '%B') AS month_name, strftime(d, '%b') AS month_name_short,
+       CAST(quarter(d) AS BIGINT) AS calendar_quarter, 'Q' || quarter(d) AS quarter_name,
+       CAST(strftime(d, '%U') AS BIGINT) AS calendar_week, CAST(dayofweek(d) + 1 AS BIGINT) AS day_of_week,
+       strftime(d, '%A') AS day_name, strftime(d, '%a') AS day_name_short, CAST(isodow(d) AS BIGINT) AS day_of_week_iso,
+       CAST(date_trunc('month', d) AS DATE) AS first_day_of_month, last_day(d) AS last_day_of_month,
+       CAST(day(last_day(d)) AS BIGINT) AS days_in_month,
+       CAST(date_trunc('quarter', d) AS DATE) AS first_day_of_quarter,
+       last_day(CAST(date_trunc('quarter', d) + INTERVAL 2 MONTH AS DATE)) AS last_day_of_quarter,
+       make_date(year(d), 1, 1) AS first_day_of_year, make_date(year(d), 12, 31) AS last_day_of_year,
+       dayofweek(d) IN (0, 6) AS is_weekend, (month(d), day(d)) IN ((1, 1), (7, 4), (12, 25)) AS is_holiday,
+       last_day(d) = d AS is_last_day_of_month, CAST(isodow(d) AS BIGINT) AS day_name_sort,
+       CAST(month(d) AS BIGINT) AS month_sort, CAST(quarter(d) AS BIGINT) AS quarter_sort,
+       CAST(year(d) - CASE WHEN month(d) >= 4 THEN 0 ELSE 1 END AS BIGINT) AS fiscal_year,
+       CAST(CASE WHEN month(d) >= 4 THEN month(d) - 3 ELSE month(d) + 9 END AS BIGINT) AS fiscal_month,
+       CAST(ceil((CASE WHEN month(d) >= 4 THEN month(d) - 3 ELSE month(d) + 9 END) / 3) AS BIGINT) AS fiscal_quarter
+FROM (SELECT CAST(unnest(generate_series(DATE '2000-01-01', DATE '2023-12-31', INTERVAL 1 DAY)) AS DATE) AS d)"""

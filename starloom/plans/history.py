@@ -43,7 +43,7 @@ def quarantined(spec: LookupSpec, raw: DataFrame) -> DataFrame:
     return conflicting_rows(staged, spec.key, spec.value_cols(staged), LOADED)
 
 
-def snapshot(store: TableStore, spec: LookupSpec, raw: DataFrame, latest=None) -> DataFrame:
+def snapshot(store: TableStore, spec: LookupSpec, raw: DataFrame) -> DataFrame:
     """Apply pending extracts one run at a time, writing the history after each.
 
     Each run reads the history written by the previous one, so the plan never
@@ -52,8 +52,6 @@ def snapshot(store: TableStore, spec: LookupSpec, raw: DataFrame, latest=None) -
     """
     table = snapshot_table(spec)
     last, _ = store.last_run(table)
-    if latest is not None and last is not None and latest <= last:
-        return store.read(table)
     pending = pending_batches(raw, last)
     runs = batch_times(pending)
     if runs:

@@ -250,12 +250,14 @@ def orphan_fact_keys(fact: DataFrame, dim_products: DataFrame, dim_customers: Da
         .filter(F.col("key_value").isNotNull())
         .distinct()
     )
-    orphans = keyed.join(known, ["key_type", "key_value"], "left_anti")
-    return orphans.groupBy("key_type", "key_value").agg(
+    # Aggregate per key first (map-side combined, so a hot key costs one row
+    # per task), then drop the keys the dimensions know.
+    per_key = keyed.groupBy("key_type", "key_value").agg(
         F.count(F.lit(1)).alias("line_count"),
         F.min("order_date").alias("first_order_date"),
         F.max("order_date").alias("last_order_date"),
     )
+    return per_key.join(known, ["key_type", "key_value"], "left_anti")
 
 
 def duplicate_sales_lines(stg_sales: DataFrame) -> DataFrame:

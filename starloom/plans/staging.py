@@ -246,14 +246,14 @@ def _max_of(df: DataFrame | None, col: str):
     return df.agg(F.max(col)).first()[0]
 
 
-def load_lookup(store: TableStore, spec: LookupSpec, raw: DataFrame, latest=None) -> DataFrame:
+def load_lookup(store: TableStore, spec: LookupSpec, raw: DataFrame) -> DataFrame:
     """Apply pending lookup extracts to ``spec.table`` and return the table.
 
     Only keys not loaded before are admitted, so the merge on the key inserts
     and never updates; rows are appended and the runs logged afterwards.
     """
     last, _ = store.last_run(spec.table)
-    runs = [] if _caught_up(last, latest) else batch_times(pending_batches(raw, last))
+    runs = batch_times(pending_batches(raw, last))
     if runs:
         target = store.read(spec.table)
         rows = stg_lookup(spec, pending_batches(raw, last), target)
@@ -266,38 +266,46 @@ def load_lookup(store: TableStore, spec: LookupSpec, raw: DataFrame, latest=None
     return out
 
 
-def _caught_up(last, latest) -> bool:
-    """True when the newest batch of the extract is already applied."""
-    return latest is not None and last is not None and latest <= last
+def held_high_water(store: TableStore, table: str, date_col: str):
+    """Greatest ``date_col`` held by ``table``: from the run log, else by a scan."""
+    hw = store.high_water(table)
+    if hw is None and store.last_run(table)[0] is not None:
+        hw = _max_of(store.read(table), date_col)
+    return hw
 
 
 def _load_high_water(store: TableStore, table: str, raw: DataFrame, stage, date_col: str,
-                     description: str, latest=None) -> DataFrame:
+                     description: str) -> DataFrame:
     last, _ = store.last_run(table)
     pending = pending_batches(raw, last)
-    runs = [] if _caught_up(last, latest) else batch_times(pending)
+    runs = batch_times(pending)
     if runs:
-        target = store.read(table)
-        initial = _max_of(target, date_col)
-        rows = strict_high_water_replay(stage(pending), LOADED, date_col, initial)
+        initial = held_high_water(store, table, date_col)
+        staged = stage(pending)
+        rows = strict_high_water_replay(staged, LOADED, date_col, initial)
         location = store.append(rows, table)
-        store.log_runs(table, runs, location, layer="silver", description=description, schema=rows.schema)
+        # Every complete row of the batches is either kept or at or below the
+        # mark, so the new mark is the greater of the two.
+        batch_max = _max_of(staged, date_col)
+        new_hw = max([d for d in (initial, batch_max) if d is not None], default=None)
+        store.log_runs(table, runs, location, layer="silver", description=description, schema=rows.schema,
+                       high_water=new_hw)
     out = store.read(table)
     if out is None:
         out = stage(raw.limit(0))
     return out
 
 
-def load_sales(store: TableStore, raw: DataFrame, latest=None) -> DataFrame:
+def load_sales(store: TableStore, raw: DataFrame) -> DataFrame:
     """Apply pending order-line batches to ``stg_sales`` and return the table."""
     return _load_high_water(store, "stg_sales", raw, stage_sales, "order_date",
-                            "Complete order lines after the loaded high-water order date", latest)
+                            "Complete order lines after the loaded high-water order date")
 
 
-def load_returns(store: TableStore, raw: DataFrame, latest=None) -> DataFrame:
+def load_returns(store: TableStore, raw: DataFrame) -> DataFrame:
     """Apply pending return batches to ``stg_returns`` and return the table."""
     return _load_high_water(store, "stg_returns", raw, stage_returns, "return_date",
-                            "Complete returns after the loaded high-water return date", latest)
+                            "Complete returns after the loaded high-water return date")
 
 
 def rebuild_sales(store: TableStore, raw: DataFrame, run_ts: dt.datetime) -> DataFrame:

@@ -29,6 +29,7 @@ from starloom.plans.staging import (
     SUBCATEGORIES,
     TERRITORIES,
     LookupSpec,
+    held_high_water,
     load_lookup,
     load_returns,
     load_sales,
@@ -119,37 +120,21 @@ class Warehouse:
         self.source_dir = source_dir
         self.store = store or TableStore.for_source(spark, source_dir)
         self.clock = clock
-        self._latest: dict | None = None
 
     # -- inputs ----------------------------------------------------------
     def extract(self, name: str) -> DataFrame:
         return read_extract(self.spark, self.source_dir, name)
 
-    def latest_batch(self, extract: str):
-        """Newest ``ExtractedAt`` of an extract.
-
-        All batch extracts are summarised in one job (a column-pruned max per
-        extract), so a warehouse with nothing pending is checked cheaply.
-        """
-        if self._latest is None:
-            names = [s.extract for s in LOOKUPS.values()] + ["sales_extract", "returns_extract"]
-            parts = [self.extract(n).select(F.lit(n).alias("extract"), F.col(BATCH)) for n in names]
-            union = parts[0]
-            for p in parts[1:]:
-                union = union.unionByName(p)
-            rows = union.groupBy("extract").agg(F.max(BATCH).alias("latest")).collect()
-            self._latest = {r["extract"]: r["latest"] for r in rows}
-        return self._latest.get(extract)
 
     # -- silver ----------------------------------------------------------
     def staging(self, spec: LookupSpec) -> DataFrame:
-        return load_lookup(self.store, spec, self.extract(spec.extract), self.latest_batch(spec.extract))
+        return load_lookup(self.store, spec, self.extract(spec.extract))
 
     def stg_sales(self) -> DataFrame:
-        return load_sales(self.store, self.extract("sales_extract"), self.latest_batch("sales_extract"))
+        return load_sales(self.store, self.extract("sales_extract"))
 
     def stg_returns(self) -> DataFrame:
-        return load_returns(self.store, self.extract("returns_extract"), self.latest_batch("returns_extract"))
+        return load_returns(self.store, self.extract("returns_extract"))
 
     def history(self, spec: LookupSpec) -> DataFrame:
         if spec is PRODUCTS:
@@ -158,7 +143,7 @@ class Warehouse:
             if out is None:
                 out = history_all_runs(spec, self.extract(spec.extract).limit(0))
             return out
-        return snapshot(self.store, spec, self.extract(spec.extract), self.latest_batch(spec.extract))
+        return snapshot(self.store, spec, self.extract(spec.extract))
 
     # -- gold: dimensions --------------------------------------------------
     def _build_dimension(self, name: str, history: DataFrame) -> DataFrame:
@@ -208,11 +193,6 @@ class Warehouse:
         raw = self.extract(PRODUCTS.extract)
         hist_table = snapshot_table(PRODUCTS)
         last, _ = self.store.last_run(hist_table)
-        latest = self.latest_batch(PRODUCTS.extract)
-        dim_run, _ = self.store.last_run("dim_products")
-        if latest is not None and last is not None and latest <= last and dim_run is not None \
-                and dim_run >= last:
-            return self._read_dimension("dim_products")
         pending = raw if last is None else raw.filter(F.col(BATCH) > F.lit(last))
         runs = [r[0] for r in pending.select(BATCH).distinct().orderBy(BATCH).collect()]
         for run in runs:
@@ -283,14 +263,14 @@ class Warehouse:
         src_run, _ = self.store.last_run(source_table)
         fact_run, _ = self.store.last_run(name)
         if src_run is not None and (fact_run is None or fact_run < src_run):
-            held = self.store.read(name)
-            high_water = None if held is None else held.agg(F.max(date_col)).first()[0]
+            high_water = held_high_water(self.store, name, date_col)
             new = source if high_water is None else source.filter(F.col(date_col) > F.lit(high_water))
             rows = build(new)
             location = self.store.append(rows, name, [date_col], cluster_by)
+            # The source's own mark bounds every row just appended.
             self.store.log_runs(name, [src_run], location, layer="gold", description=description,
                                 partitioned_by=[f"day({date_col})"], clustered_by=cluster_by,
-                                schema=rows.schema)
+                                schema=rows.schema, high_water=self.store.high_water(source_table))
         out = self.store.read(name)
         if out is None:
             return build(source.limit(0)).select(*columns)
@@ -354,8 +334,6 @@ class Warehouse:
         ``max_parallel`` Spark jobs in flight, so small lookups do not leave
         the cluster idle while they wait for each other.
         """
-        self.latest_batch(PRODUCTS.extract)
-
         def run_all(steps):
             with ThreadPoolExecutor(max_workers=max_parallel) as pool:
                 for f in [pool.submit(step) for step in steps]:

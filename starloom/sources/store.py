@@ -48,6 +48,7 @@ RUN_LOG_SCHEMA = StructType(
         StructField("partitioned_by", StringType(), True),
         StructField("clustered_by", StringType(), True),
         StructField("table_schema", StringType(), True),
+        StructField("high_water", StringType(), True),
     ]
 )
 
@@ -145,7 +146,8 @@ class TableStore:
         # One row per applied run and table: small, read once per store.
         if self._log_rows is None:
             self._log_rows = [
-                tuple(r) for r in self.run_log().select("table", "run_ts", "location", "table_schema").collect()
+                tuple(r) for r in self.run_log()
+                .select("table", "run_ts", "location", "table_schema", "high_water").collect()
             ]
         return self._log_rows
 
@@ -154,9 +156,16 @@ class TableStore:
         rows = [r for r in self._runs() if r[0] == table]
         if not rows:
             return None, None
-        _, run_ts, location, _ = max(rows, key=lambda r: r[1])
+        _, run_ts, location, _, _ = max(rows, key=lambda r: r[1])
         return run_ts, location
 
+    def high_water(self, table: str) -> dt.date | None:
+        """Greatest date held by ``table`` as of its last run, from the log."""
+        rows = [r for r in self._runs() if r[0] == table and r[4]]
+        if not rows:
+            return None
+        return dt.date.fromisoformat(max(rows, key=lambda r: r[1])[4])
+
     def _last_schema(self, table: str) -> StructType | None:
         rows = [r for r in self._runs() if r[0] == table and r[3]]
         if not rows:
@@ -193,14 +202,15 @@ class TableStore:
     def log_runs(self, table: str, runs: list[dt.datetime], location: str, rows: int | None = None,
                  layer: str | None = None, description: str | None = None,
                  partitioned_by: list[str] | None = None, clustered_by: list[str] | None = None,
-                 schema: StructType | None = None) -> None:
+                 schema: StructType | None = None, high_water: dt.date | None = None) -> None:
         """Record applied runs with the table's labels; this append is the
         commit point of a load."""
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         schema_json = schema.json() if schema is not None else None
+        hw = high_water.isoformat() if high_water is not None else None
         data = [
             (table, r, location, rows, now, layer, description,
-             ",".join(partitioned_by or []) or None, ",".join(clustered_by or []) or None, schema_json)
+             ",".join(partitioned_by or []) or None, ",".join(clustered_by or []) or None, schema_json, hw)
             for r in runs
         ]
         self._runs()
@@ -211,7 +221,7 @@ class TableStore:
             .write.mode("append")
             .parquet(f"{self._log_path()}/table={table}")
         )
-        self._log_rows.extend((table, r, location, schema_json) for r in runs)
+        self._log_rows.extend((table, r, location, schema_json, hw) for r in runs)
 
     def catalog(self) -> DataFrame:
         """Latest labels per table: data layer, description, location, layout."""

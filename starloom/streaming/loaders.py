@@ -57,17 +57,17 @@ def stream_staging(spark: SparkSession, store: TableStore, source_dir: str, extr
     log_table = f"{table}__microbatches"
 
     def apply(micro: DataFrame, batch_id: int) -> None:
-        applied = store.run_log().filter(
-            (F.col("table") == log_table) & (F.col("run_ts") == F.lit(_batch_run(batch_id)))
-        )
-        if not applied.isEmpty():
+        if store.is_applied(log_table, _batch_run(batch_id)):
             return
-        held = store._try_read(location)
-        high_water = None if held is None else held.agg(F.max(date_col)).first()[0]
-        rows = strict_high_water_replay(stage(micro), LOADED, date_col, high_water)
+        high_water = store.high_water(log_table)
+        staged = stage(micro).persist()
+        rows = strict_high_water_replay(staged, LOADED, date_col, high_water)
         rows.write.mode("append").parquet(location)
+        batch_max = staged.agg(F.max(date_col)).first()[0]
+        staged.unpersist()
+        new_hw = max([d for d in (high_water, batch_max) if d is not None], default=None)
         store.log_runs(log_table, [_batch_run(batch_id)], location, layer="silver",
-                       description=f"{table} loaded from the {extract} stream")
+                       description=f"{table} loaded from the {extract} stream", high_water=new_hw)
 
     query = (
         stream.writeStream.foreachBatch(apply)

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from starloom.operators.scd2 import as_of as version_as_of
 from starloom.operators.scd2 import change_log
 from starloom.plans import lineage, marts, monitoring, quality, reports
-from starloom.plans.history import snapshot
 from starloom.plans.staging import (
     CATEGORIES,
     CUSTOMERS,

@@ -9,11 +9,8 @@ quarantined.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType, TimestampType
 
 from starloom.operators.scd2 import conflicting_rows, scd2_apply
 from starloom.plans.staging import BATCH, LOADED, LookupSpec, batch_times, pending_batches

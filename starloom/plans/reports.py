@@ -8,13 +8,10 @@ and broadcasts only under the size threshold.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import fiscal_month, fiscal_year, month_start
-from starloom.functions.numeric import safe_divide
 
 # Relative standard deviation of the HyperLogLog++ sketches behind the
 # approximate distinct counts (about 1%, so 5% is several deviations away).

@@ -14,7 +14,6 @@ import datetime as dt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from starloom.operators.incremental import latest_per_key, merge_upsert, require_columns, schema_sync
 from starloom.plans.staging import BATCH, LOADED, batch_times, pending_batches, sales_columns

@@ -26,10 +26,12 @@ logged one, which is what makes every load resumable after a stop.
 from __future__ import annotations
 
 import datetime as dt
+import functools
 import hashlib
 import json
 import re
 import uuid
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -82,6 +84,19 @@ _READ_CACHE: dict = {}
 _READ_CACHE_SIZE = 64
 
 
+@functools.lru_cache(maxsize=1)
+def library_build() -> str:
+    """Version plus a short hash of the package's source files."""
+    from starloom import __version__
+
+    package = Path(__file__).resolve().parent.parent
+    digest = hashlib.sha1()
+    for f in sorted(package.rglob("*.py")):
+        digest.update(f.relative_to(package).as_posix().encode())
+        digest.update(f.read_bytes())
+    return f"{__version__}-{digest.hexdigest()[:10]}"
+
+
 def _slug(text: str) -> str:
     digest = hashlib.sha1(text.encode()).hexdigest()[:10]
     tail = re.sub(r"[^A-Za-z0-9]+", "_", text.rstrip("/").split("/")[-1])[-40:]
@@ -102,11 +117,13 @@ class TableStore:
 
     @classmethod
     def for_source(cls, spark: SparkSession, source_dir: str, name: str = "warehouse") -> "TableStore":
-        """The warehouse built from ``source_dir``, kept under the shared folder."""
-        from starloom import __version__
+        """The warehouse built from ``source_dir``, kept under the shared folder.
 
+        The folder is tied to the library build (version and a fingerprint of
+        its code), so tables written under different rules are never mixed.
+        """
         base = ensure_checkpoint_dir(spark)
-        return cls(spark, f"{base}/starloom-{__version__}/{name}/{_slug(source_dir)}")
+        return cls(spark, f"{base}/starloom-{library_build()}/{name}/{_slug(source_dir)}")
 
     @classmethod
     def scratch(cls, spark: SparkSession, name: str) -> "TableStore":

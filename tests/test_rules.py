@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-import pytest
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import fiscal_month, fiscal_quarter, fiscal_year, week_of_year_sunday

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from starloom.operators.scd2 import as_of as version_as_of
 from starloom.operators.scd2 import change_log
 from starloom.plans import lineage, marts, monitoring, quality, reports
+from starloom.plans.history import price_history
 from starloom.plans.staging import (
     CATEGORIES,
     CUSTOMERS,
@@ -155,20 +156,8 @@ def customer_change_log(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def product_price_history(spark: SparkSession, source_dir: str) -> DataFrame:
-    from pyspark.sql import Window
-
-    history = _wh(spark, source_dir).history(PRODUCTS)
-    w = Window.partitionBy("product_key").orderBy("valid_from")
-    prev = F.lag("product_price").over(w)
-    return history.select(
-        "product_key", "valid_from", "valid_to", "product_price", "product_cost",
-        prev.alias("previous_price"),
-    ).withColumn(
-        "price_change_pct",
-        F.when(F.col("previous_price") == 0, F.lit(None).cast("double")).otherwise(
-            (F.col("product_price") - F.col("previous_price")) / F.col("previous_price") * F.lit(100.0)
-        ),
-    )
+    """Price and cost per product version with the change from the previous one."""
+    return price_history(_wh(spark, source_dir).history(PRODUCTS))
 
 
 def customers_as_of(spark: SparkSession, source_dir: str) -> DataFrame:

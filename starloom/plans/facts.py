@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.keys import surrogate_key
 from starloom.functions.numeric import round_half_away, safe_divide
+from starloom.operators.joins import lookup_current
 
 # Fulfilment bands on lead time in days, inclusive upper bounds:
 # up to 14 (negatives included) Quick (1), up to 30 Normal (2), else Extended (3).
@@ -77,12 +78,11 @@ def fact_sales(stg_sales: DataFrame, dim_products: DataFrame) -> DataFrame:
     broadcasts it when its measured size is under the threshold and uses a
     shuffle join (with skew splitting) beyond it.
     """
-    prices = dim_products.filter(F.col("_is_current")).select(
-        F.col("source_product_key").alias("product_key"),
-        F.col("product_price").alias("_price"),
-        F.col("product_cost").alias("_cost"),
+    priced = lookup_current(
+        stg_sales, dim_products, {"product_key": "source_product_key"},
+        {"product_price": "_price", "product_cost": "_cost"},
     )
-    return price_lines(stg_sales.join(prices, "product_key", "left"))
+    return price_lines(priced)
 
 
 def fact_sales_as_of(stg_sales: DataFrame, dim_products: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ quarantined.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.operators.scd2 import conflicting_rows, scd2_apply
@@ -34,6 +34,26 @@ def history_all_runs(spec: LookupSpec, raw: DataFrame, history: DataFrame | None
     )
 
 
+def price_history(history: DataFrame) -> DataFrame:
+    """Price and cost per product version with the change from the previous one.
+
+    The change is a percentage of the previous price, NULL when either price is
+    NULL or the previous price is 0; versions opened by another column show 0.
+    """
+    w = Window.partitionBy("product_key").orderBy("valid_from")
+    prev = F.lag("product_price").over(w)
+    out = history.select(
+        "product_key", "valid_from", "valid_to", "product_price", "product_cost",
+        prev.alias("previous_price"),
+    )
+    return out.withColumn(
+        "price_change_pct",
+        F.when(F.col("previous_price") == 0, F.lit(None).cast("double")).otherwise(
+            (F.col("product_price") - F.col("previous_price")) / F.col("previous_price") * F.lit(100.0)
+        ),
+    )
+
+
 def quarantined(spec: LookupSpec, raw: DataFrame) -> DataFrame:
     """Staged rows of keys with conflicting rows in one extract."""
     staged = spec.stage(raw)

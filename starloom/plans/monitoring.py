@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.operators.graph import clean_edges
+from starloom.operators.incremental import trailing_days
 
 PRODUCTION_PROJECT = "retail-dw-prod"
 GIB = 1024.0 ** 3
@@ -41,9 +42,8 @@ def table_metrics(table_storage: DataFrame) -> DataFrame:
 
 def user_metrics(job_history: DataFrame, run_ts: dt.datetime, days: int = 7) -> DataFrame:
     """Jobs, TiB processed and slot hours per user over the trailing days."""
-    since = F.lit(run_ts).cast("timestamp") - F.expr(f"INTERVAL {int(days)} DAYS")
     return (
-        job_history.filter(F.col("creation_time") > since)
+        trailing_days(job_history, "creation_time", run_ts, days)
         .groupBy("user_email")
         .agg(
             F.count(F.lit(1)).alias("job_count"),

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import fiscal_month, fiscal_year, month_start
+from starloom.operators.joins import lookup_current
 
 # Relative standard deviation of the HyperLogLog++ sketches behind the
 # approximate distinct counts (about 1%, so 5% is several deviations away).
@@ -67,21 +68,18 @@ def sales_by_territory_year(fact: DataFrame, dim_territory: DataFrame) -> DataFr
         F.count_distinct("order_number").alias("orders"),
         F.sum("order_quantity").alias("quantity"),
     )
-    terr = _current(dim_territory).select(
-        F.col("source_territory_key").alias("territory_key"), "region", "market_type"
-    )
     # Aggregate first, then attach the territory labels: the join sees one
     # row per year and territory instead of every line.
-    return per.join(terr, "territory_key", "left").select(
+    labelled = lookup_current(per, dim_territory, {"territory_key": "source_territory_key"},
+                              {"region": "region", "market_type": "market_type"})
+    return labelled.select(
         "order_year", "territory_key", "region", "market_type", "revenue", "orders", "quantity"
     )
 
 
 def customer_segment_sales(fact: DataFrame, dim_customers: DataFrame) -> DataFrame:
-    cust = _current(dim_customers).select(
-        F.col("source_customer_key").alias("customer_key"), "customer_segment", "income_tier"
-    )
-    lines = fact.join(cust, "customer_key", "left")
+    lines = lookup_current(fact, dim_customers, {"customer_key": "source_customer_key"},
+                           {"customer_segment": "customer_segment", "income_tier": "income_tier"})
     return lines.groupBy("customer_segment", "income_tier").agg(
         F.count_distinct("customer_key").alias("customers"),
         F.count_distinct("order_number").alias("orders"),

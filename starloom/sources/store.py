@@ -294,6 +294,34 @@ def write_table(df: DataFrame, location: str, mode: str,
     writer.parquet(location)
 
 
+# Partition granularities: the derived partition column's expression.
+GRANULARITY = {
+    "day": lambda c: F.to_date(c),
+    "month": lambda c: F.trunc(F.to_date(c), "month"),
+    "year": lambda c: F.year(c),
+}
+
+
+def partitioned_write(df: DataFrame, location: str, field: str, granularity: str = "day",
+                      mode: str = "overwrite", cluster_by: list[str] | None = None,
+                      dynamic_overwrite: bool = True) -> str:
+    """Write ``df`` partitioned on the day, month or year of ``field``.
+
+    A date column partitioned by day is used as is; otherwise a derived column
+    ``<field>_<granularity>`` holds the partition value.  With dynamic
+    overwrite only the partitions present in ``df`` are replaced.
+    """
+    is_date = dict(df.dtypes).get(field) == "date"
+    if granularity == "day" and is_date:
+        part = field
+        out = df
+    else:
+        part = f"{field}_{granularity}"
+        out = df.withColumn(part, GRANULARITY[granularity](F.col(field)))
+    write_table(out, location, mode, [part], cluster_by, dynamic_overwrite=dynamic_overwrite and mode == "overwrite")
+    return part
+
+
 def overwrite_partitions(spark: SparkSession, df: DataFrame, location: str,
                          partition_by: list[str], cluster_by: list[str] | None = None) -> None:
     """Replace only the partitions present in ``df`` (dynamic overwrite)."""

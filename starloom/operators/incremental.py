@@ -79,14 +79,15 @@ def strict_high_water_replay(rows: DataFrame, batch_col: str, date_col: str,
     marks = batch_high_water(rows, batch_col, date_col, initial)
     joined = rows.join(marks, batch_col, "inner")
     kept = joined.filter(F.col("high_water").isNull() | (F.col(date_col) > F.col("high_water")))
-    return kept.drop("high_water")
+    return kept.select(*rows.columns)
 
 
 def late_rows(rows: DataFrame, batch_col: str, date_col: str, initial=None) -> DataFrame:
     """Rows a strict high-water load drops, with the mark that dropped them."""
     marks = batch_high_water(rows, batch_col, date_col, initial)
     joined = rows.join(marks, batch_col, "inner")
-    return joined.filter(F.col("high_water").isNotNull() & (F.col(date_col) <= F.col("high_water")))
+    late = joined.filter(F.col("high_water").isNotNull() & (F.col(date_col) <= F.col("high_water")))
+    return late.select(*rows.columns, "high_water")
 
 
 def new_keys_only(src: DataFrame, target: DataFrame | None, key: str) -> DataFrame:
@@ -110,7 +111,7 @@ def first_seen_replay(rows: DataFrame, key: str, batch_col: str,
     """
     candidates = new_keys_only(rows, target, key)
     first = candidates.groupBy(key).agg(F.min(batch_col).alias(batch_col))
-    return candidates.join(first, [key, batch_col], "left_semi")
+    return candidates.join(first, [key, batch_col], "left_semi").select(*rows.columns)
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

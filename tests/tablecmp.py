@@ -16,12 +16,21 @@ EXTRACTS = [
 ]
 
 
-def duckdb_rows(folder: str, sql: str, columns: list[str]):
+def duckdb_columns(folder: str, sql: str) -> list[str]:
+    con = _connect(folder)
+    return con.sql(sql).columns
+
+
+def _connect(folder: str):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for name in EXTRACTS:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
-    rel = con.sql(sql)
+    return con
+
+
+def duckdb_rows(folder: str, sql: str, columns: list[str]):
+    rel = _connect(folder).sql(sql)
     names = rel.columns
     rows = rel.fetchall()
     idx = [names.index(c) for c in columns]

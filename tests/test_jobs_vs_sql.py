@@ -5,7 +5,7 @@ import pytest
 from conftest import data_dir
 from starloom import jobs
 from starloom.plans import duckdb_sql
-from tablecmp import diff, duckdb_rows
+from tablecmp import diff, duckdb_columns, duckdb_rows
 
 NAMES = sorted(
     n[: -len("_SQL")].lower()
@@ -20,6 +20,7 @@ def test_job_matches_sql(spark, folder, name):
     d = data_dir(folder)
     df = getattr(jobs, name)(spark, d)
     columns = df.columns
+    assert columns == duckdb_columns(d, getattr(duckdb_sql, name.upper() + "_SQL"))
     got = [tuple(r) for r in df.collect()]
     want = duckdb_rows(d, getattr(duckdb_sql, name.upper() + "_SQL"), columns)
     only_spark, only_sql = diff(got, want)

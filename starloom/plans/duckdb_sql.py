@@ -168,7 +168,7 @@ SNAP_TERRITORIES_CTE = _history("snap_territories", "territory_lookup", TERRITOR
 
 def _vkey(key: str) -> str:
     return (f"md5(coalesce(CAST({key} AS VARCHAR), '_dbt_utils_surrogate_key_null_') || '-' || "
-            f"strftime(valid_from, '%Y-%m-%d %H:%M:%S') || '+00')")
+            f"strftime(timezone('UTC', valid_from), '%Y-%m-%d %H:%M:%S') || '+00')")
 
 
 SCD = "valid_from AS _valid_from, valid_to AS _valid_to, valid_to IS NULL AS _is_current"
@@ -210,7 +210,8 @@ dim_customers AS (
                 WHEN coalesce(annual_income >= 50000 OR (is_home_owner AND education_level IN
                      ('Bachelors', 'Graduate Degree')), false) THEN 2
                 ELSE 3 END AS BIGINT) AS customer_segment_sort,
-           {SCD}, CAST(year(valid_from) AS BIGINT) AS _valid_year, CAST(month(valid_from) AS BIGINT) AS _valid_month
+           {SCD}, CAST(year(timezone('UTC', valid_from)) AS BIGINT) AS _valid_year,
+           CAST(month(timezone('UTC', valid_from)) AS BIGINT) AS _valid_month
     FROM (SELECT *, CAST(2023 - year(birth_date) AS BIGINT) AS age FROM snap_customers)
 )"""
 
@@ -651,7 +652,7 @@ SELECT check_name, table_name, column_name, CAST(failures AS BIGINT) AS failures
 FROM checks"""
 
 STREAM_JOB_USAGE_HOURLY_SQL = """
-SELECT date_trunc('hour', creation_time) AS window_start, user_email, count(*) AS job_count,
+SELECT date_trunc('hour', timezone('UTC', creation_time)) AS window_start, user_email, count(*) AS job_count,
        CAST(sum(total_bytes_processed) AS BIGINT) AS bytes_processed, CAST(sum(total_slot_ms) AS BIGINT) AS slot_ms
 FROM job_history GROUP BY 1, 2"""
 

@@ -339,9 +339,11 @@ class Warehouse:
                 for f in [pool.submit(step) for step in steps]:
                     f.result()
 
-        run_all([lambda s=s: self.staging(s) for s in LOOKUPS.values()] + [self.stg_sales, self.stg_returns])
-        run_all([lambda n=n: self.dimension(n) for n in DIMENSIONS])
-        run_all([self.dim_dates, self.fact_returns, self.fact_sales])
+        # Stage 1 needs only the extracts; stage 2 needs staging; the sales
+        # fact needs its staging and the product dimension.
+        run_all([lambda s=s: self.staging(s) for s in LOOKUPS.values()]
+                + [self.stg_sales, self.stg_returns, self.dim_dates])
+        run_all([lambda n=n: self.dimension(n) for n in DIMENSIONS] + [self.fact_returns])
         fact = self.fact_sales()
         self.marts()
         return fact

@@ -60,7 +60,17 @@ def quarantined(spec: LookupSpec, raw: DataFrame) -> DataFrame:
     return conflicting_rows(staged, spec.key, spec.value_cols(staged), LOADED)
 
 
-def snapshot(store: TableStore, spec: LookupSpec, raw: DataFrame) -> DataFrame:
+def write_quarantine(store: TableStore, spec: LookupSpec, pending: DataFrame) -> None:
+    """Quarantine the conflicting rows of the pending extracts.
+
+    It depends on the extracts alone, so one write covers all pending runs;
+    each run's partition is replaced, so a repeat adds nothing.
+    """
+    overwrite_partitions(store.spark, quarantined(spec, pending),
+                         f"{store.path(snapshot_table(spec))}_quarantine", [LOADED])
+
+
+def snapshot(store: TableStore, spec: LookupSpec, raw: DataFrame, quarantine: bool = True) -> DataFrame:
     """Apply pending extracts one run at a time, writing the history after each.
 
     Each run reads the history written by the previous one, so the plan never
@@ -71,11 +81,8 @@ def snapshot(store: TableStore, spec: LookupSpec, raw: DataFrame) -> DataFrame:
     last, _ = store.last_run(table)
     pending = pending_batches(raw, last)
     runs = batch_times(pending)
-    if runs:
-        # Quarantine depends on the extracts alone: one write for all pending
-        # runs, replacing each run's partition so a repeat adds nothing.
-        overwrite_partitions(store.spark, quarantined(spec, pending),
-                             f"{store.path(table)}_quarantine", [LOADED])
+    if runs and quarantine:
+        write_quarantine(store, spec, pending)
     for run in runs:
         batch = pending.filter(F.col(BATCH) == F.lit(run))
         history = store.read(table)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from starloom.operators.checks import Check, check_report
 from starloom.plans import calendar, dimensions, facts, marts
-from starloom.plans.history import history_all_runs, snapshot, snapshot_table
+from starloom.plans.history import history_all_runs, snapshot, snapshot_table, write_quarantine
 from starloom.plans.staging import (
     BATCH,
     CATEGORIES,
@@ -195,8 +195,11 @@ class Warehouse:
         last, _ = self.store.last_run(hist_table)
         pending = raw if last is None else raw.filter(F.col(BATCH) > F.lit(last))
         runs = [r[0] for r in pending.select(BATCH).distinct().orderBy(BATCH).collect()]
+        if runs:
+            write_quarantine(self.store, PRODUCTS, pending)
         for run in runs:
-            history = snapshot(self.store, PRODUCTS, raw.filter(F.col(BATCH) <= F.lit(run)))
+            history = snapshot(self.store, PRODUCTS, raw.filter(F.col(BATCH) <= F.lit(run)),
+                               quarantine=False)
             self._merge_dimension("dim_products", history, run)
         # A stop between a snapshot run and its merge leaves the merge pending.
         hist_run, _ = self.store.last_run(hist_table)
@@ -228,9 +231,10 @@ class Warehouse:
             kept = existing.join(touched, DAY, "left_semi").join(changed.select(key), key, "left_anti")
             merged = kept.unionByName(changed.select(*existing.columns))
             write_table(merged, staged_path, "overwrite")
-            staged = self.spark.read.parquet(staged_path)
-            if not staged.isEmpty():
-                overwrite_partitions(self.spark, staged, location, [DAY], list(spec.cluster_by))
+            # Dynamic overwrite replaces only partitions present in the staged
+            # rows; with no changed version it replaces nothing.
+            staged = self.spark.read.schema(merged.schema).parquet(staged_path)
+            overwrite_partitions(self.spark, staged, location, [DAY], list(spec.cluster_by))
         self.store.log_runs(name, [run], location, layer="gold", description=spec.description,
                             partitioned_by=["day(_valid_from)"], clustered_by=list(spec.cluster_by),
                             schema=fresh.schema)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from starloom.operators.incremental import latest_per_key, merge_upsert, require_columns, schema_sync
 from starloom.plans.staging import BATCH, LOADED, batch_times, pending_batches, sales_columns
-from starloom.sources.store import TableStore, overwrite_partitions, write_table
+from starloom.sources.store import TableStore, overwrite_partitions, remove_staged, write_table
 
 UPSERT_REQUIRED = ("OrderDate", "OrderNumber", "ProductKey", "OrderLineItem")
 LINE_KEY = ["order_date", "order_number", "order_line_item", "product_key"]
@@ -70,7 +70,9 @@ def load_upsert(store: TableStore, raw: DataFrame, table: str = "stg_sales_lines
             merged = merged.withColumn(MONTH, F.trunc("order_date", "month"))
             staged_path = f"{store.path(table)}/_staging/run={runs[-1].strftime('%Y%m%dT%H%M%S%f')}"
             write_table(merged, staged_path, "overwrite")
-            overwrite_partitions(store.spark, store.spark.read.parquet(staged_path), location, [MONTH], LINE_KEY)
+            staged = store.spark.read.schema(merged.schema).parquet(staged_path)
+            overwrite_partitions(store.spark, staged, location, [MONTH], LINE_KEY)
+            remove_staged(store.spark, staged_path)
         store.append(rows_missing_key(pending), f"{table}_quarantine")
         store.log_runs(table, runs, location, layer="silver",
                        description="Order lines merged on the line key, latest batch wins",

@@ -35,7 +35,7 @@ from starloom.plans.staging import (
     load_sales,
 )
 from starloom.sources.extracts import read_extract
-from starloom.sources.store import TableStore, overwrite_partitions, write_table
+from starloom.sources.store import TableStore, overwrite_partitions, remove_staged, write_table
 
 # The warehouse's reporting date: ages, the calendar's last year and report
 # windows are taken at this instant unless a caller passes another clock.
@@ -235,6 +235,7 @@ class Warehouse:
             # rows; with no changed version it replaces nothing.
             staged = self.spark.read.schema(merged.schema).parquet(staged_path)
             overwrite_partitions(self.spark, staged, location, [DAY], list(spec.cluster_by))
+            remove_staged(self.spark, staged_path)
         self.store.log_runs(name, [run], location, layer="gold", description=spec.description,
                             partitioned_by=["day(_valid_from)"], clustered_by=list(spec.cluster_by),
                             schema=fresh.schema)

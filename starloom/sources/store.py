@@ -328,6 +328,21 @@ def overwrite_partitions(spark: SparkSession, df: DataFrame, location: str,
     write_table(df, location, "overwrite", partition_by, cluster_by, dynamic_overwrite=True)
 
 
+def remove_staged(spark: SparkSession, location: str) -> None:
+    """Delete a staging folder this job wrote and has finished reading.
+
+    Only called on folders a job created itself in the same run, after the
+    write that consumed them has committed.  Uses the cluster's file system
+    through Hadoop's API; where that is unavailable the folder is left.
+    """
+    try:
+        jvm = spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(location)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+    except Exception:
+        pass
+
+
 def materialize(df: DataFrame, location: str) -> DataFrame:
     """Write ``df`` to ``location`` and read it back, cutting its lineage.
 

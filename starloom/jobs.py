@@ -160,6 +160,18 @@ def product_price_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return price_history(_wh(spark, source_dir).history(PRODUCTS))
 
 
+def lookup_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per lookup extract, the keys skipped by history for conflicting rows."""
+    from starloom.plans.history import lookup_conflicts as conflicts
+    from starloom.plans.staging import LOOKUPS
+
+    parts = [conflicts(spec, read_extract(spark, source_dir, spec.extract)) for spec in LOOKUPS.values()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def customers_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
     history = _wh(spark, source_dir).history(CUSTOMERS)
     return version_as_of(history, CUSTOMERS_AS_OF)

@@ -810,3 +810,21 @@ SELECT d AS calendar_date, CAST(year(d) AS BIGINT) AS calendar_year, CAST(month(
        CAST(CASE WHEN month(d) >= 4 THEN month(d) - 3 ELSE month(d) + 9 END AS BIGINT) AS fiscal_month,
        CAST(ceil((CASE WHEN month(d) >= 4 THEN month(d) - 3 ELSE month(d) + 9 END) / 3) AS BIGINT) AS fiscal_quarter
 FROM (SELECT CAST(unnest(generate_series(DATE '2000-01-01', DATE '2023-12-31', INTERVAL 1 DAY)) AS DATE) AS d)"""
+
+
+def _conflicts(extract: str, cols: str, key: str) -> str:
+    return f"""
+    SELECT '{extract}' AS lookup, {key} AS key, run AS extracted_at, CAST(sum(n) AS BIGINT) AS rows,
+           count(*) AS distinct_rows
+    FROM (SELECT *, count(*) AS n FROM (SELECT {cols}, ExtractedAt AS run FROM {extract}) GROUP BY ALL)
+    WHERE {key} IS NOT NULL
+    GROUP BY {key}, run HAVING count(*) > 1"""
+
+
+LOOKUP_CONFLICTS_SQL = " UNION ALL ".join([
+    _conflicts("customer_lookup", CUSTOMER_COLS, "customer_key"),
+    _conflicts("product_lookup", PRODUCT_COLS, "product_key"),
+    _conflicts("product_category_lookup", CATEGORY_COLS, "product_category_key"),
+    _conflicts("product_subcategory_lookup", SUBCATEGORY_COLS, "product_subcategory_key"),
+    _conflicts("territory_lookup", TERRITORY_COLS, "sales_territory_key"),
+])

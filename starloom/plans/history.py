@@ -94,3 +94,25 @@ def snapshot(store: TableStore, spec: LookupSpec, raw: DataFrame, quarantine: bo
     if out is None:
         out = history_all_runs(spec, raw.limit(0))
     return out
+
+
+def lookup_conflicts(spec: LookupSpec, raw: DataFrame) -> DataFrame:
+    """Keys whose rows disagree within one extract, and so skip that run.
+
+    One row per (key, extract) with the extract's rows for the key and how
+    many distinct rows they form (repeats count once).  Grouping treats NULL
+    fields as equal, as history does.
+    """
+    staged = spec.stage(raw).filter(F.col(spec.key).isNotNull())
+    values = spec.value_cols(staged)
+    per_version = staged.groupBy(spec.key, LOADED, *values).agg(F.count(F.lit(1)).alias("_n"))
+    per_key = per_version.groupBy(spec.key, LOADED).agg(
+        F.sum("_n").cast("bigint").alias("rows"), F.count(F.lit(1)).alias("distinct_rows")
+    )
+    return per_key.filter(F.col("distinct_rows") > 1).select(
+        F.lit(spec.extract).alias("lookup"),
+        F.col(spec.key).alias("key"),
+        F.col(LOADED).alias("extracted_at"),
+        "rows",
+        "distinct_rows",
+    )

@@ -59,7 +59,7 @@ def load_upsert(store: TableStore, raw: DataFrame, table: str = "stg_sales_lines
     location = f"{store.path(table)}/data"
     if runs:
         batch = keyed_lines(pending)
-        held = store._try_read(location)
+        held = store.try_read(location)
         winners = upsert_lines(batch).withColumn(MONTH, F.trunc("order_date", "month"))
         if held is None:
             write_table(winners, location, "overwrite", [MONTH], LINE_KEY)
@@ -77,7 +77,7 @@ def load_upsert(store: TableStore, raw: DataFrame, table: str = "stg_sales_lines
         store.log_runs(table, runs, location, layer="silver",
                        description="Order lines merged on the line key, latest batch wins",
                        partitioned_by=["month(order_date)"], clustered_by=LINE_KEY)
-    out = store._try_read(location)
+    out = store.try_read(location)
     if out is None:
         return upsert_lines(keyed_lines(raw.limit(0)))
     return out.select(*STAGING_COLUMNS)

@@ -216,7 +216,7 @@ class Warehouse:
         key = spec.key
         fresh = self._build_dimension(name, history).withColumn(DAY, F.to_date("_valid_from"))
         location = f"{self.store.path(name)}/data"
-        existing = self.store._try_read(location)
+        existing = self.store.try_read(location)
         if existing is None:
             write_table(fresh, location, "overwrite", [DAY], list(spec.cluster_by))
         else:

@@ -139,7 +139,7 @@ class TableStore:
         return f"{self.root}/_runs"
 
     # -- reading -------------------------------------------------------
-    def _try_read(self, path: str, schema: StructType | None = None) -> DataFrame | None:
+    def try_read(self, path: str, schema: StructType | None = None) -> DataFrame | None:
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
@@ -154,7 +154,7 @@ class TableStore:
 
     def run_log(self) -> DataFrame:
         fields = [f for f in RUN_LOG_SCHEMA.fields if f.name != "table"] + [RUN_LOG_SCHEMA["table"]]
-        df = self._try_read(self._log_path(), StructType(fields))
+        df = self.try_read(self._log_path(), StructType(fields))
         if df is None:
             return self.spark.createDataFrame([], RUN_LOG_SCHEMA)
         return df
@@ -208,7 +208,7 @@ class TableStore:
         key = (location, run_ts, schema.json() if schema is not None else None)
         df = _READ_CACHE.get(key)
         if df is None or df.sparkSession is not self.spark:
-            df = self._try_read(location, schema)
+            df = self.try_read(location, schema)
             if df is not None:
                 _READ_CACHE[key] = df
                 while len(_READ_CACHE) > _READ_CACHE_SIZE:

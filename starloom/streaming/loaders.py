@@ -76,7 +76,7 @@ def stream_staging(spark: SparkSession, store: TableStore, source_dir: str, extr
         .start()
     )
     query.awaitTermination()
-    out = store._try_read(location)
+    out = store.try_read(location)
     if out is None:
         return stage(spark.read.schema(EXTRACT_SCHEMAS[extract]).parquet(extract_path(source_dir, extract)).limit(0))
     return out

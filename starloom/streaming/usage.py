@@ -51,7 +51,7 @@ def stream_job_usage_hourly(spark: SparkSession, store: TableStore, source_dir:
         .start()
     )
     query.awaitTermination()
-    partials = store._try_read(partial_root)
+    partials = store.try_read(partial_root)
     if partials is None:
         partials = hourly_partials(spark.read.schema(EXTRACT_SCHEMAS["job_history"]).parquet(
             extract_path(source_dir, "job_history")).limit(0))

@@ -103,10 +103,10 @@ def sales_rejected_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     runs = [r[0] for r in pending.select("ExtractedAt").distinct().orderBy("ExtractedAt").collect()]
     if runs:
         rejected = quality.sales_rejected_rows(pending)
-        location = wh.store.append(rejected, table)
+        location, commit = wh.store.append(rejected, table)
         wh.store.log_runs(table, runs, location, layer="silver",
                           description="Order lines rejected for a missing required column",
-                          schema=rejected.schema)
+                          schema=rejected.schema, commit=commit)
     out = wh.store.read(table)
     return out if out is not None else quality.sales_rejected_rows(raw.limit(0))
 

@@ -257,9 +257,10 @@ def load_lookup(store: TableStore, spec: LookupSpec, raw: DataFrame) -> DataFram
     if runs:
         target = store.read(spec.table)
         rows = stg_lookup(spec, pending_batches(raw, last), target)
-        location = store.append(rows, spec.table)
+        location, commit = store.append(rows, spec.table)
         store.log_runs(spec.table, runs, location, layer="silver",
-                       description=f"Typed and trimmed {spec.extract}, new keys only", schema=rows.schema)
+                       description=f"Typed and trimmed {spec.extract}, new keys only", schema=rows.schema,
+                       commit=commit)
     out = store.read(spec.table)
     if out is None:
         out = stg_lookup(spec, raw.limit(0))
@@ -283,13 +284,13 @@ def _load_high_water(store: TableStore, table: str, raw: DataFrame, stage, date_
         initial = held_high_water(store, table, date_col)
         staged = stage(pending)
         rows = strict_high_water_replay(staged, LOADED, date_col, initial)
-        location = store.append(rows, table)
+        location, commit = store.append(rows, table)
         # Every complete row of the batches is either kept or at or below the
         # mark, so the new mark is the greater of the two.
         batch_max = _max_of(staged, date_col)
         new_hw = max([d for d in (initial, batch_max) if d is not None], default=None)
         store.log_runs(table, runs, location, layer="silver", description=description, schema=rows.schema,
-                       high_water=new_hw)
+                       high_water=new_hw, commit=commit)
     out = store.read(table)
     if out is None:
         out = stage(raw.limit(0))

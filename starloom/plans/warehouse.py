@@ -247,18 +247,18 @@ class Warehouse:
         end = calendar.calendar_end(self.clock.as_of)
         if held is None:
             cal = calendar.dim_dates(self.spark, self.clock.as_of)
-            location = self.store.append(cal, name, cluster_by=["calendar_date"])
+            location, commit = self.store.append(cal, name, cluster_by=["calendar_date"])
             self.store.log_runs(name, [dt.datetime.combine(end, dt.time())], location, layer="gold",
                                 description="One row per calendar day with fiscal calendar",
-                                clustered_by=["calendar_date"], schema=cal.schema)
+                                clustered_by=["calendar_date"], schema=cal.schema, commit=commit)
         else:
             last, _ = self.store.last_run(name)
             if last is None or last.date() < end:
                 extra = calendar.dim_dates_extend(self.spark, held, self.clock.as_of)
-                location = self.store.append(extra, name, cluster_by=["calendar_date"])
+                location, commit = self.store.append(extra, name, cluster_by=["calendar_date"])
                 self.store.log_runs(name, [dt.datetime.combine(end, dt.time())], location, layer="gold",
                                     description="One row per calendar day with fiscal calendar",
-                                    clustered_by=["calendar_date"], schema=extra.schema)
+                                    clustered_by=["calendar_date"], schema=extra.schema, commit=commit)
         return self.store.read(name).orderBy("calendar_date")
 
     # -- gold: facts -------------------------------------------------------
@@ -271,11 +271,12 @@ class Warehouse:
             high_water = held_high_water(self.store, name, date_col)
             new = source if high_water is None else source.filter(F.col(date_col) > F.lit(high_water))
             rows = build(new)
-            location = self.store.append(rows, name, [date_col], cluster_by)
+            location, commit = self.store.append(rows, name, [date_col], cluster_by)
             # The source's own mark bounds every row just appended.
             self.store.log_runs(name, [src_run], location, layer="gold", description=description,
                                 partitioned_by=[f"day({date_col})"], clustered_by=cluster_by,
-                                schema=rows.schema, high_water=self.store.high_water(source_table))
+                                schema=rows.schema, high_water=self.store.high_water(source_table),
+                                commit=commit)
         out = self.store.read(name)
         if out is None:
             return build(source.limit(0)).select(*columns)
@@ -310,11 +311,11 @@ class Warehouse:
         if runs:
             rows = facts.fact_sales_as_of(pending, dim)
             cluster = ["product_key", "customer_key", "territory_key"]
-            location = self.store.append(rows, name, ["order_date"], cluster)
+            location, commit = self.store.append(rows, name, ["order_date"], cluster)
             self.store.log_runs(name, runs, location, layer="gold",
                                 description="Order lines priced when their batch loaded",
                                 partitioned_by=["day(order_date)"], clustered_by=cluster,
-                                schema=rows.schema)
+                                schema=rows.schema, commit=commit)
         out = self.store.read(name)
         if out is None:
             return facts.fact_sales_as_of(stg.limit(0), dim).select(*facts.FACT_SALES_COLUMNS)

@@ -5,9 +5,10 @@ one of three ways:
 
 * **append** – the load only ever adds rows (staging under a strict
   high-water mark, new-keys-only lookups, facts loaded after their latest
-  date).  Reapplying a run adds nothing because the same filter rejects its
-  rows again, so a crash between the data commit and the log entry is
-  harmless.
+  date).  Each load writes its rows under a partition ``_commit=<id>`` of its
+  own, and readers take only commits named in the run log, so rows written by
+  a load that stopped before logging stay invisible and the load simply runs
+  again.
 * **versioned** – the whole table is rewritten by a run (type-2 history,
   where closing a version edits an old row).  Each run writes a new folder
   ``v=<run>``; the run log names the folder that is current.  A lazy plan never
@@ -51,9 +52,12 @@ RUN_LOG_SCHEMA = StructType(
         StructField("clustered_by", StringType(), True),
         StructField("table_schema", StringType(), True),
         StructField("high_water", StringType(), True),
+        StructField("commit_id", StringType(), True),
     ]
 )
 
+COMMIT = "_commit"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, from ``spark.checkpoint.dir``.
@@ -164,7 +168,7 @@ class TableStore:
         if self._log_rows is None:
             self._log_rows = [
                 tuple(r) for r in self.run_log()
-                .select("table", "run_ts", "location", "table_schema", "high_water").collect()
+                .select("table", "run_ts", "location", "table_schema", "high_water", "commit_id").collect()
             ]
         return self._log_rows
 
@@ -173,9 +177,13 @@ class TableStore:
         rows = [r for r in self._runs() if r[0] == table]
         if not rows:
             return None, None
-        _, run_ts, location, _, _ = max(rows, key=lambda r: r[1])
+        _, run_ts, location, _, _, _ = max(rows, key=lambda r: r[1])
         return run_ts, location
 
+    def commits(self, table: str) -> list[str]:
+        """Logged append commits of ``table``."""
+        return sorted({r[5] for r in self._runs() if r[0] == table and r[5]})
+
     def high_water(self, table: str) -> dt.date | None:
         """Greatest date held by ``table`` as of its last run, from the log."""
         rows = [r for r in self._runs() if r[0] == table and r[4]]
@@ -208,7 +216,16 @@ class TableStore:
         key = (location, run_ts, schema.json() if schema is not None else None)
         df = _READ_CACHE.get(key)
         if df is None or df.sparkSession is not self.spark:
-            df = self.try_read(location, schema)
+            commits = self.commits(table)
+            if commits:
+                full = None if schema is None else StructType(
+                    [f for f in schema.fields if f.name != COMMIT] + [StructField(COMMIT, StringType(), True)]
+                )
+                df = self.try_read(location, full)
+                if df is not None:
+                    df = df.filter(F.col(COMMIT).isin(commits)).drop(COMMIT)
+            else:
+                df = self.try_read(location, schema)
             if df is not None:
                 _READ_CACHE[key] = df
                 while len(_READ_CACHE) > _READ_CACHE_SIZE:
@@ -219,7 +236,8 @@ class TableStore:
     def log_runs(self, table: str, runs: list[dt.datetime], location: str, rows: int | None = None,
                  layer: str | None = None, description: str | None = None,
                  partitioned_by: list[str] | None = None, clustered_by: list[str] | None = None,
-                 schema: StructType | None = None, high_water: dt.date | None = None) -> None:
+                 schema: StructType | None = None, high_water: dt.date | None = None,
+                 commit: str | None = None) -> None:
         """Record applied runs with the table's labels; this append is the
         commit point of a load."""
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
@@ -227,7 +245,8 @@ class TableStore:
         hw = high_water.isoformat() if high_water is not None else None
         data = [
             (table, r, location, rows, now, layer, description,
-             ",".join(partitioned_by or []) or None, ",".join(clustered_by or []) or None, schema_json, hw)
+             ",".join(partitioned_by or []) or None, ",".join(clustered_by or []) or None, schema_json, hw,
+             commit)
             for r in runs
         ]
         self._runs()
@@ -238,7 +257,7 @@ class TableStore:
             .write.mode("append")
             .parquet(f"{self._log_path()}/table={table}")
         )
-        self._log_rows.extend((table, r, location, schema_json, hw) for r in runs)
+        self._log_rows.extend((table, r, location, schema_json, hw, commit) for r in runs)
 
     def catalog(self) -> DataFrame:
         """Latest labels per table: data layer, description, location, layout."""
@@ -263,10 +282,19 @@ class TableStore:
 
     def append(self, df: DataFrame, table: str,
                partition_by: list[str] | None = None,
-               cluster_by: list[str] | None = None) -> str:
+               cluster_by: list[str] | None = None,
+               commit: str | None = None) -> tuple[str, str]:
+        """Write ``df`` as a new commit of ``table``; returns (location, commit).
+
+        The rows stay invisible to :meth:`read` until the commit is logged.
+        Writing the same commit id again replaces it.
+        """
         location = f"{self.path(table)}/data"
-        write_table(df, location, "append", partition_by, cluster_by)
-        return location
+        commit = commit or uuid.uuid4().hex
+        out = df.withColumn(COMMIT, F.lit(commit))
+        write_table(out, location, "overwrite", [COMMIT, *(partition_by or [])], cluster_by,
+                    dynamic_overwrite=True)
+        return location, commit
 
 
 def write_table(df: DataFrame, location: str, mode: str,

@@ -5,8 +5,8 @@ extract batches; ``foreachBatch`` applies them with the same closed-form rule
 as the batch loader (strict high-water mark seeded from the table), so the
 table does not depend on how batches are grouped into micro-batches, as long
 as they arrive in order.  Progress lives in the stream's checkpoint; each
-micro-batch id is logged after its append, and a replayed id is skipped, so a
-restart neither loses nor repeats rows.
+micro-batch writes a commit named after its id and is logged afterwards, and
+a logged id is skipped, so a restart neither loses nor repeats rows.
 """
 
 from __future__ import annotations
@@ -53,21 +53,23 @@ def stream_staging(spark: SparkSession, store: TableStore, source_dir: str, extr
                    table: str, stage, date_col: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the stream until all available input is processed; return the table."""
     stream = stream_source(spark, source_dir, extract, max_files_per_trigger)
-    location = f"{store.path(table)}/data"
-    log_table = f"{table}__microbatches"
 
     def apply(micro: DataFrame, batch_id: int) -> None:
-        if store.is_applied(log_table, _batch_run(batch_id)):
+        run = _batch_run(batch_id)
+        if store.is_applied(table, run):
             return
-        high_water = store.high_water(log_table)
+        high_water = store.high_water(table)
         staged = stage(micro).persist()
         rows = strict_high_water_replay(staged, LOADED, date_col, high_water)
-        rows.write.mode("append").parquet(location)
+        # The commit is named after the micro-batch, so a replay after a stop
+        # rewrites it instead of adding it twice.
+        location, commit = store.append(rows, table, commit=f"microbatch-{int(batch_id):012d}")
         batch_max = staged.agg(F.max(date_col)).first()[0]
         staged.unpersist()
         new_hw = max([d for d in (high_water, batch_max) if d is not None], default=None)
-        store.log_runs(log_table, [_batch_run(batch_id)], location, layer="silver",
-                       description=f"{table} loaded from the {extract} stream", high_water=new_hw)
+        store.log_runs(table, [run], location, layer="silver",
+                       description=f"{table} loaded from the {extract} stream", schema=rows.schema,
+                       high_water=new_hw, commit=commit)
 
     query = (
         stream.writeStream.foreachBatch(apply)
@@ -76,7 +78,7 @@ def stream_staging(spark: SparkSession, store: TableStore, source_dir: str, extr
         .start()
     )
     query.awaitTermination()
-    out = store.try_read(location)
+    out = TableStore(spark, store.root).read(table)
     if out is None:
         return stage(spark.read.schema(EXTRACT_SCHEMAS[extract]).parquet(extract_path(source_dir, extract)).limit(0))
     return out

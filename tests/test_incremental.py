@@ -129,3 +129,23 @@ def test_replay_seeded_by_held_rows(spark):
     )
     kept = strict_high_water_replay(rows, "b", "d", initial=dt.date(2024, 1, 6))
     assert sorted(r["d"].day for r in kept.collect()) == [12, 13]
+
+
+def test_stop_between_append_and_log_adds_nothing_twice(spark, sf0001):
+    from starloom.plans.staging import LOADED, stage_sales
+    from starloom.sources.extracts import read_extract
+
+    raw = read_extract(spark, sf0001, "sales_extract")
+    runs = [r[0] for r in raw.select("ExtractedAt").distinct().orderBy("ExtractedAt").collect()]
+    store = TableStore.scratch(spark, "stopped")
+    load_sales(store, raw.filter(F.col("ExtractedAt") <= F.lit(runs[4])))
+    # A load of the next batches writes its rows and stops before logging them.
+    pending = raw.filter(F.col("ExtractedAt") > F.lit(runs[4]))
+    hw = store.high_water("stg_sales")
+    store.append(strict_high_water_replay(stage_sales(pending), LOADED, "order_date", hw), "stg_sales")
+    # The unlogged rows are invisible, and the resumed load adds them once.
+    assert TableStore(spark, store.root).read("stg_sales").count() == stg_sales(
+        raw.filter(F.col("ExtractedAt") <= F.lit(runs[4]))).count()
+    out = load_sales(TableStore(spark, store.root), raw)
+    whole = stg_sales(raw)
+    assert out.exceptAll(whole).count() == 0 and whole.exceptAll(out).count() == 0

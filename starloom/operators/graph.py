@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.sources.store import TableStore, materialize
+from starloom.sources.store import TableStore, materialize, remove_staged
 
 
 def clean_edges(edges: DataFrame, child: str = "model", parent: str = "source_model") -> DataFrame:
@@ -40,7 +40,8 @@ def ancestors(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     ``depth`` is the fewest edges on a path.  Cycles are followed, but a model
     is never its own ancestor.
     """
-    scratch = TableStore.scratch(edges.sparkSession, "ancestors")
+    spark = edges.sparkSession
+    scratch = TableStore.scratch(spark, "ancestors")
     e = materialize(clean_edges(edges), scratch.path("edges"))
     found = e.select("model", F.col("source_model").alias("ancestor"), F.lit(1).cast("bigint").alias("depth"))
     found = materialize(found, scratch.path("found-0"))
@@ -64,6 +65,11 @@ def ancestors(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
             break
         found = materialize(found.unionByName(new), scratch.path(f"found-{i}"))
         frontier = new
+        # Rounds before the last one are no longer read by any plan.
+        remove_staged(spark, scratch.path(f"found-{i - 1}"))
+        remove_staged(spark, scratch.path(f"new-{i - 1}"))
+    for leftover in (f"new-{i}", f"new-{i - 1}", "edges"):
+        remove_staged(spark, scratch.path(leftover))
     return found
 
 
@@ -73,7 +79,8 @@ def build_layers(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     Models on a cycle, or depending on one, never get all inputs layered and
     keep a NULL layer.
     """
-    scratch = TableStore.scratch(edges.sparkSession, "layers")
+    spark = edges.sparkSession
+    scratch = TableStore.scratch(spark, "layers")
     e = materialize(clean_edges(edges), scratch.path("edges"))
     models = all_models(e)
     inputs = e.groupBy("model").agg(F.count(F.lit(1)).alias("input_count"))
@@ -95,6 +102,10 @@ def build_layers(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
         )
         new = materialize(ready.join(layered, "model", "left_anti"), scratch.path(f"new-{i}"))
         if new.isEmpty():
+            remove_staged(spark, scratch.path(f"new-{i}"))
             break
         layered = materialize(layered.unionByName(new), scratch.path(f"layered-{i}"))
+        remove_staged(spark, scratch.path(f"layered-{i - 1}"))
+        remove_staged(spark, scratch.path(f"new-{i}"))
+    remove_staged(spark, scratch.path("edges"))
     return base.join(layered, "model", "left").select("model", "layer", "input_count")

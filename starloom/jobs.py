@@ -18,10 +18,12 @@ from pyspark.sql import functions as F
 from starloom.operators.scd2 import as_of as version_as_of
 from starloom.operators.scd2 import change_log
 from starloom.plans import lineage, marts, monitoring, quality, reports
+from starloom.plans.history import lookup_conflicts as history_conflicts
 from starloom.plans.history import price_history
 from starloom.plans.staging import (
     CATEGORIES,
     CUSTOMERS,
+    LOOKUPS,
     PRODUCTS,
     SUBCATEGORIES,
     TERRITORIES,
@@ -162,10 +164,8 @@ def product_price_history(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def lookup_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per lookup extract, the keys skipped by history for conflicting rows."""
-    from starloom.plans.history import lookup_conflicts as conflicts
-    from starloom.plans.staging import LOOKUPS
-
-    parts = [conflicts(spec, read_extract(spark, source_dir, spec.extract)) for spec in LOOKUPS.values()]
+    parts = [history_conflicts(spec, read_extract(spark, source_dir, spec.extract))
+             for spec in LOOKUPS.values()]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -164,7 +164,11 @@ class Warehouse:
         return df.drop(DAY)
 
     def dimension(self, name: str) -> DataFrame:
-        """The dimension, rebuilt from its history when the history has moved on."""
+        """The dimension, refreshed from its history when the history has moved on.
+
+        Only versions that are new or whose end changed are merged, and only
+        the day partitions holding them are rewritten.
+        """
         if name == "dim_products":
             return self.dim_products_refresh()
         spec = DIMENSIONS[name]
@@ -172,11 +176,7 @@ class Warehouse:
         hist_run, _ = self.store.last_run(snapshot_table(spec.lookup))
         dim_run, _ = self.store.last_run(name)
         if hist_run is not None and (dim_run is None or dim_run < hist_run):
-            dim = self._build_dimension(name, history).withColumn(DAY, F.to_date("_valid_from"))
-            location = self.store.write_version(dim, name, hist_run, [DAY], list(spec.cluster_by))
-            self.store.log_runs(name, [hist_run], location, layer="gold", description=spec.description,
-                                partitioned_by=["day(_valid_from)"], clustered_by=list(spec.cluster_by),
-                                schema=dim.schema)
+            self._merge_dimension(name, history, hist_run)
         out = self._read_dimension(name)
         if out is None:
             out = self._build_dimension(name, history.limit(0))

@@ -109,3 +109,27 @@ def test_refresh_rewrites_only_touched_partitions(spark):
         if day(f) not in touched:
             assert after.get(f) == mtime, f"{f} was rewritten"
     assert {day(f) for f in set(after) - set(before)} <= touched
+
+
+def test_every_dimension_refresh_equals_one_build(spark):
+    from starloom.plans import dimensions
+    from starloom.plans.history import history_all_runs
+    from starloom.plans.staging import CUSTOMERS, TERRITORIES
+    from starloom.plans.warehouse import DEFAULT_AS_OF, Warehouse
+
+    folder = data_dir("sf0.001")
+    landing = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    raws = {s.extract: read_extract(spark, folder, s.extract) for s in (CUSTOMERS, TERRITORIES)}
+    runs = [r[0] for r in raws["customer_lookup"].select("ExtractedAt").distinct().orderBy("ExtractedAt").collect()]
+    for name, raw in raws.items():
+        raw.filter(F.col("ExtractedAt") <= F.lit(runs[1])).write.parquet(f"{landing}/{name}.parquet")
+    store = TableStore.scratch(spark, "dims")
+    Warehouse(spark, landing, store=store).dimension("dim_customers")
+    Warehouse(spark, landing, store=store).dimension("dim_territory")
+    for name, raw in raws.items():
+        raw.filter(F.col("ExtractedAt") > F.lit(runs[1])).write.mode("append").parquet(f"{landing}/{name}.parquet")
+    wh = Warehouse(spark, landing, store=TableStore(spark, store.root))
+    once_c = dimensions.dim_customers(history_all_runs(CUSTOMERS, raws["customer_lookup"]), DEFAULT_AS_OF)
+    once_t = dimensions.dim_territory(history_all_runs(TERRITORIES, raws["territory_lookup"]))
+    assert _same_bag(wh.dimension("dim_customers"), once_c)
+    assert _same_bag(wh.dimension("dim_territory"), once_t)

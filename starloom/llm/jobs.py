@@ -2,15 +2,46 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starloom.llm.near_duplicates import near_duplicates
+from starloom.llm.piece_encoding import decode_texts, encode_texts
+from starloom.llm.token_counts import count_tokens
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def piece_model() -> str:
+    """The merge-type SentencePiece model in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
+def encoding_digests(docs: DataFrame, model_file: str) -> DataFrame:
+    """Token count and digests of every text's ids and of the text decoded from them."""
+    decoded = decode_texts(encode_texts(docs, model_file), model_file)
+    return decoded.select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document encoded into pieces and decoded again, as digests."""
+    return encoding_digests(table(spark, folder, "documents"), piece_model())
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's size in bytes and tokens, and whether it exceeds a 4,096-token context."""
+    return count_tokens(table(spark, folder, "documents"), piece_model())
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its group of near duplicates."""
     return near_duplicates(table(spark, folder, "documents"))

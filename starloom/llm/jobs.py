@@ -7,9 +7,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.llm.decontamination import leaked_items
 from starloom.llm.near_duplicates import near_duplicates
 from starloom.llm.piece_encoding import decode_texts, encode_texts
+from starloom.llm.secret_scan import scan_secrets
 from starloom.llm.token_counts import count_tokens
+from starloom.llm.toxicity import score_toxicity
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -21,7 +24,7 @@ def piece_model() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
-def encoding_digests(docs: DataFrame, model_file: str) -> DataFrame:
+def encoding_digests(docs: DataFrame, model_file: str, keep_ids: bool = False) -> DataFrame:
     """Token count and digests of every text's ids and of the text decoded from them."""
     decoded = decode_texts(encode_texts(docs, model_file), model_file)
     return decoded.select(
@@ -29,6 +32,7 @@ def encoding_digests(docs: DataFrame, model_file: str) -> DataFrame:
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("text", 256).alias("decoded_sha256"),
+        *(["ids"] if keep_ids else []),
     )
 
 
@@ -45,3 +49,22 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its group of near duplicates."""
     return near_duplicates(table(spark, folder, "documents"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity score by a model of the labelled documents."""
+    return score_toxicity(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold benchmark items, with how much of each item they hold."""
+    return leaked_items(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Every string that may be a secret, by its digest, with the forest's verdict."""
+    found = scan_secrets(table(spark, folder, "documents"))
+    return found.select(
+        "doc_id", "place", F.length("candidate").alias("length"), F.sha2("candidate", 256).alias("candidate_sha256"),
+        "probability", "is_secret",
+    )

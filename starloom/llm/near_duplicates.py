@@ -48,16 +48,15 @@ _SEEDS = mix(np.arange(1, BANDS * BAND_ROWS + 1, dtype=np.uint64)) | np.uint64(1
 def signature(found: np.ndarray) -> np.ndarray:
     """For each of the hash functions, its smallest value over the shingles."""
     low = np.full(len(_SEEDS), np.iinfo(np.uint64).max, dtype=np.uint64)
-    for start in range(0, len(found), 4096):
-        part = found[start : start + 4096] * _SEEDS[:, None]
-        np.minimum(low, (part ^ (part >> np.uint64(32))).min(axis=1), out=low)
+    for start in range(0, len(found), 512):
+        np.minimum(low, (found[start : start + 512] * _SEEDS[:, None]).min(axis=1), out=low)
     return low
 
 
 def band_hashes(values: np.ndarray) -> np.ndarray:
     """One hash for each band of a signature; bands differ in their hashes."""
-    rows = mix(values.reshape(BANDS, BAND_ROWS) + np.arange(BAND_ROWS, dtype=np.uint64))
-    return mix(rows.sum(axis=1, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
+    rows = (values.reshape(BANDS, BAND_ROWS) * _SEEDS[:BAND_ROWS]).sum(axis=1, dtype=np.uint64)
+    return mix(rows + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
 
 
 def _sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -185,6 +184,7 @@ def near_duplicates(
     )
     blocks = members.groupBy("leader").agg(F.ceil(F.sum("n_shingles") / F.lit(block_shingles)).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+    # The merge join moves the texts in the same way at every size.
     dealt = (
         members.join(blocks, "leader")
         .withColumn("own", own)
@@ -192,7 +192,7 @@ def near_duplicates(
         .select("leader", F.least("own", "meets").alias("low"), F.greatest("own", "meets").alias("high"), "node")
     )
     groups = (
-        dealt.join(texts.withColumnRenamed("doc_id", "node"), "node")
+        dealt.hint("merge").join(texts.withColumnRenamed("doc_id", "node"), "node")
         .select("leader", "low", "high", "node", "text")
         .repartition("leader", "low", "high")
         .sortWithinPartitions("leader", "low", "high")

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from starloom.llm.decontamination import leaked_items
 from starloom.llm.near_duplicates import near_duplicates
+from starloom.llm.page_text import page_texts
 from starloom.llm.piece_encoding import decode_texts, encode_texts
+from starloom.llm.resampling import resample
 from starloom.llm.secret_scan import scan_secrets
 from starloom.llm.token_counts import count_tokens
 from starloom.llm.toxicity import score_toxicity
@@ -68,3 +70,13 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "place", F.length("candidate").alias("length"), F.sha2("candidate", 256).alias("candidate_sha256"),
         "probability", "is_secret",
     )
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Half of the documents, drawn for their likeness to labelled good ones."""
+    return resample(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return page_texts(table(spark, folder, "pages"))

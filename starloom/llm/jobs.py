@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starloom.llm.decontamination import leaked_items
 from starloom.llm.near_duplicates import near_duplicates
 from starloom.llm.page_text import page_texts
-from starloom.llm.piece_encoding import decode_texts, encode_texts
+from starloom.llm.piece_encoding import encode_texts
 from starloom.llm.resampling import resample
 from starloom.llm.secret_scan import scan_secrets
 from starloom.llm.token_counts import count_tokens
@@ -28,7 +28,7 @@ def piece_model() -> str:
 
 def encoding_digests(docs: DataFrame, model_file: str, keep_ids: bool = False) -> DataFrame:
     """Token count and digests of every text's ids and of the text decoded from them."""
-    decoded = decode_texts(encode_texts(docs, model_file), model_file)
+    decoded = encode_texts(docs, model_file, decode=True)
     return decoded.select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),

@@ -22,8 +22,10 @@ from pyspark.sql import functions as F
 
 from starloom.llm.pieces import SPACE, load_model, pre_tokens
 
-_CACHED_PRE_TOKENS = 300_000
-_CACHED_PAIRS = 1_000_000
+_CACHED_PRE_TOKENS = 100_000
+_CACHED_PAIRS = 100_000
+#: Texts whose ids a worker holds at once.
+_ROWS = 500
 
 
 class PieceEncoder:
@@ -131,22 +133,28 @@ def encoder(model_file: str) -> PieceEncoder:
     return PieceEncoder(model_file)
 
 
-def encode_texts(docs: DataFrame, model_file: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def encode_texts(
+    docs: DataFrame, model_file: str, id_column: str = "doc_id", text_column: str = "text", decode: bool = False
+) -> DataFrame:
     """(doc_id, ids) for every row: the text's token ids, an empty array for a null or empty text.
 
-    Repeated rows come back repeated, other columns are not read, and an empty
-    table gives an empty result. Needs no shuffle.
+    With ``decode`` each row also has ``text``, decoded from these ids by the
+    same worker. Repeated rows come back repeated, other columns are not read,
+    and an empty table gives an empty result. Needs no shuffle.
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = encoder(model_file).encode
+        own = encoder(model_file)
         for batch in batches:
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "ids": [encode(text) for text in batch["text"]]})
+            for start in range(0, len(batch), _ROWS):
+                part = batch.iloc[start : start + _ROWS]
+                ids = [own.encode(text) for text in part["text"]]
+                texts = {"text": [own.decode(row.tolist()) for row in ids]} if decode else {}
+                yield pd.DataFrame({"doc_id": part["doc_id"].array, "ids": ids} | texts)
 
     kind = docs.schema[id_column].dataType.simpleString()
-    return docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text")).mapInPandas(
-        run, f"doc_id {kind}, ids array<int>"
-    )
+    schema = f"doc_id {kind}, ids array<int>" + ", text string" * decode
+    return docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text")).mapInPandas(run, schema)
 
 
 def decode_texts(encoded: DataFrame, model_file: str) -> DataFrame:

@@ -20,7 +20,7 @@ ODD = [
     "<s> </s> <unk> <0x0A>", "tab\tand\r\nline", "é ü ß ñ 漢字 \U0001f600\U0001f469‍\U0001f680", "﻿ 　x",
     "A" * 5000, "aaaaaaaaabaaaaaaaa" * 50, "0123456789" * 30, "=" * 333 + "-" * 77, "\x00\x01\x7f", "ﬁ ① Å é",
     "the " * 3000, " " * 700,
-]
+]
 
 
 @pytest.fixture(scope="module")
@@ -61,6 +61,8 @@ def test_tables(spark):
     decoded = decode_texts(encode_texts(docs, MODEL), MODEL).collect()
     assert sorted((r.doc_id, r.ids) for r in decoded) == want
     assert all(r.text == model.decode(r.ids) for r in decoded)
+    together = encode_texts(docs, MODEL, decode=True).collect()
+    assert sorted((r.doc_id, r.ids, r.text) for r in together) == sorted((r.doc_id, r.ids, r.text) for r in decoded)
     counted = count_tokens(docs, MODEL, limit=2000, entries=5).collect()
     assert sorted((r.doc_id, r.n_tokens) for r in counted) == sorted((i, len(ids)) for i, ids in want)
     assert sorted((r.doc_id, r.n_bytes, r.over_limit) for r in counted) == sorted(

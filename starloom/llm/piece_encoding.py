@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 
 from starloom.llm.pieces import SPACE, load_model, pre_tokens
 
-_CACHED_PRE_TOKENS = 100_000
-_CACHED_PAIRS = 100_000
+_CACHED_PRE_TOKENS = 200_000
+_CACHED_PAIRS = 300_000
 #: Texts whose ids a worker holds at once.
 _ROWS = 500
 
@@ -44,11 +44,12 @@ class PieceEncoder:
         self.byte_of = {i: b for b, i in enumerate(self.bytes)}
         self.automaton = ahocorasick.Automaton()
         for piece in self.ids:
-            self.automaton.add_word(piece, piece)
+            self.automaton.add_word(piece, (len(piece) - 1, piece))
         self.automaton.make_automaton()
         self.fits = lru_cache(maxsize=_CACHED_PAIRS)(self._fits)
         self.shorter = lru_cache(maxsize=len(self.pieces))(self._shorter)
-        self.cache: dict[str, tuple[int, ...]] = {}
+        self.recent: dict[str, tuple[int, ...]] = {}
+        self.older: dict[str, tuple[int, ...]] = {}
 
     def merge(self, text: str) -> list[str]:
         """Merge the characters of a short text, best score first, leftmost of equals."""
@@ -70,10 +71,8 @@ class PieceEncoder:
     def _longest(self, text: str) -> list[str]:
         """The longest piece at each position; empty where no piece has the character."""
         found = [""] * (len(text) + 1)
-        for last, piece in self.automaton.iter(text):
-            start = last - len(piece) + 1
-            if len(piece) > len(found[start]):
-                found[start] = piece
+        for last, (before, piece) in self.automaton.iter(text):
+            found[last - before] = piece  # of one start, the longest piece ends last
         return found
 
     def encode_pre_token(self, text: str) -> list[int]:
@@ -104,11 +103,15 @@ class PieceEncoder:
         return ids + [self.ids[p] for p in taken]
 
     def _cached(self, pre_token: str) -> tuple[int, ...]:
-        found = self.cache.get(pre_token)
+        """Ids of a pre-token; the worker remembers those used lately."""
+        found = self.recent.get(pre_token)
         if found is None:
-            if len(self.cache) >= _CACHED_PRE_TOKENS:
-                self.cache.clear()
-            found = self.cache[pre_token] = tuple(self.encode_pre_token(pre_token.replace(" ", SPACE)))
+            if len(self.recent) >= _CACHED_PRE_TOKENS:
+                self.recent, self.older = {}, self.recent
+            found = self.older.get(pre_token)
+            if found is None:
+                found = tuple(self.encode_pre_token(pre_token.replace(" ", SPACE)))
+            self.recent[pre_token] = found
         return found
 
     def encode(self, text: str | None) -> np.ndarray:

@@ -1,9 +1,9 @@
 """The vocabulary of a merge-type SentencePiece model, and its pre-tokens.
 
-A pre-token is a run of spaces with the text after it, or a line end with the
-text after it. No piece of such a model crosses these borders, so a text's
-tokens are its pre-tokens' tokens in a row, and each distinct pre-token has to
-be encoded only once by a worker.
+A pre-token is a run of Latin letters or of other characters, with the spaces
+before it, or a line end. No piece of such a model crosses these borders, so a
+text's tokens are its pre-tokens' tokens in a row, and each distinct pre-token
+has to be encoded only once by a worker.
 """
 
 from __future__ import annotations
@@ -14,7 +14,8 @@ from functools import lru_cache
 import sentencepiece
 
 SPACE = "▁"
-_PRE_TOKENS = re.compile(f"[ {SPACE}]+[^ {SPACE}\n]*|\n[^ {SPACE}\n]*")
+_LATIN = "A-Za-zªµºÀ-ÖØ-öø-ɏ"
+_PRE_TOKENS = re.compile(f"[ {SPACE}]*(?:[{_LATIN}]+|[^{_LATIN} {SPACE}\n]+)|[ {SPACE}]+|\n")
 
 
 def pre_tokens(text: str | None) -> list[str]:
@@ -26,7 +27,9 @@ def pre_tokens(text: str | None) -> list[str]:
 def load_model(model_file: str) -> sentencepiece.SentencePieceProcessor:
     """The model, read once by each worker; fails if its pieces cross pre-tokens."""
     model = sentencepiece.SentencePieceProcessor(model_file=model_file)
-    crossing = [p for p in model.id_to_piece(list(range(model.get_piece_size()))) if "\n" in p or SPACE in p.lstrip(SPACE)]
+    special = (model.is_byte, model.is_control, model.is_unknown, model.is_unused)
+    pieces = [model.id_to_piece(i) for i in range(model.get_piece_size()) if not any(kind(i) for kind in special)]
+    crossing = [piece for piece in pieces if len(_PRE_TOKENS.findall(piece)) != 1]
     if crossing:
-        raise ValueError(f"{model_file} has pieces that cross spaces or line ends, such as {crossing[0]!r}")
+        raise ValueError(f"{model_file} has pieces that cross pre-tokens, such as {crossing[:5]}")
     return model

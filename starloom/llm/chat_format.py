@@ -14,7 +14,7 @@ import hashlib
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from itertools import groupby
+from itertools import groupby, islice
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -39,6 +39,7 @@ class Template:
 
 
 CHAT = Template()
+DIGESTS = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars", "in_order"]
 
 
 def escaped(text: Column, template: Template) -> Column:
@@ -89,8 +90,7 @@ def conversation_digests(segments: DataFrame, template: Template = CHAT) -> Data
     so a conversation may be of any length.
     """
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows = (row for batch in batches for row in batch.itertuples(index=False, name=None))
+    def digests(rows: Iterator[tuple]) -> Iterator[tuple]:
         for conv_id, own in groupby(rows, key=lambda row: row[0]):
             turns, loss, n_turns, loss_chars, chars = hashlib.sha256(), hashlib.sha256(), 0, 0, 0
             in_order = True
@@ -103,28 +103,14 @@ def conversation_digests(segments: DataFrame, template: Template = CHAT) -> Data
                 loss.update(learnt.encode())
                 n_turns, loss_chars, chars = n_turns + 1, loss_chars + len(learnt), chars + len(formatted)
                 in_order &= bool(parts[0][5])
-            yield pd.DataFrame([(conv_id, n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), chars, in_order)])
-
-    schema = (
-        "conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, "
-        "formatted_chars bigint, in_order boolean"
-    )
-    columns = ["conv_id", "turn_number", "segment", "text", "loss", "in_order"]
-    return segments.select(columns).repartition("conv_id").sortWithinPartitions(columns[:3]).mapInPandas(_batched(run, schema), schema)
+            yield conv_id, n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), chars, in_order
 
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found = digests(row for batch in batches for row in batch.itertuples(index=False, name=None))
+        while rows := list(islice(found, 5000)):
+            yield pd.DataFrame(rows, columns=DIGESTS)
 
-def _batched(run, schema: str, rows: int = 2000):
-    """Gather the one-row results of ``run`` into larger tables."""
-    names = [column.split()[0] for column in schema.split(", ")]
-
-    def gathered(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        found = []
-        for table in run(batches):
-            found.append(table)
-            if len(found) == rows:
-                yield pd.concat(found).set_axis(names, axis=1)
-                found = []
-        if found:
-            yield pd.concat(found).set_axis(names, axis=1)
-
-    return gathered
+    types = ["bigint", "bigint", "string", "bigint", "string", "bigint", "boolean"]
+    schema = ", ".join(f"{name} {kind}" for name, kind in zip(DIGESTS, types, strict=True))
+    columns = ["conv_id", "turn_number", "segment", "text", "loss", "in_order"]
+    return segments.select(columns).repartition("conv_id").sortWithinPartitions(columns[:3]).mapInPandas(run, schema)

@@ -35,7 +35,7 @@ from starloom.sources.extracts import read_extract
 from starloom.streaming import loaders, usage
 
 # The instant whose customer versions ``customers_as_of`` reports.
-CUSTOMERS_AS_OF = dt.datetime(2022, 12, 15, 0, 0, 0)
+CUSTOMERS_AS_OF = dt.datetime(2022, 12, 15, tzinfo=dt.timezone.utc)
 
 
 def _wh(spark: SparkSession, source_dir: str) -> Warehouse:
@@ -105,7 +105,7 @@ def sales_rejected_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     runs = [r[0] for r in pending.select("ExtractedAt").distinct().orderBy("ExtractedAt").collect()]
     if runs:
         rejected = quality.sales_rejected_rows(pending)
-        location, commit = wh.store.append(rejected, table)
+        location, commit = wh.store.append(rejected, table, run_column="ExtractedAt" if "ExtractedAt" in rejected.columns else None)
         wh.store.log_runs(table, runs, location, layer="silver",
                           description="Order lines rejected for a missing required column",
                           schema=rejected.schema, commit=commit)
@@ -300,7 +300,7 @@ def fulfillment_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def daily_sales_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = _wh(spark, source_dir)
-    return reports.daily_sales_calendar(wh.fact_sales(), wh.dim_dates())
+    return reports.daily_sales_calendar(wh.fact_sales())
 
 
 def top_products_by_category(spark: SparkSession, source_dir: str) -> DataFrame:

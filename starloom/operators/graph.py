@@ -10,6 +10,8 @@ recomputes one round only.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,7 +36,7 @@ def all_models(edges: DataFrame) -> DataFrame:
     )
 
 
-def ancestors(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def ancestors(edges: DataFrame) -> DataFrame:
     """(model, ancestor, depth) for every ancestor reachable by one or more edges.
 
     ``depth`` is the fewest edges on a path.  Cycles are followed, but a model
@@ -46,7 +48,7 @@ def ancestors(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     found = e.select("model", F.col("source_model").alias("ancestor"), F.lit(1).cast("bigint").alias("depth"))
     found = materialize(found, scratch.path("found-0"))
     frontier = found
-    for i in range(1, max_rounds + 1):
+    for i in count(1):
         step = (
             frontier.alias("f")
             .join(e.alias("e"), F.col("f.ancestor") == F.col("e.model"))
@@ -73,7 +75,7 @@ def ancestors(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     return found
 
 
-def build_layers(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def build_layers(edges: DataFrame) -> DataFrame:
     """(model, layer, input_count): layer 0 without inputs, else 1 + max input layer.
 
     Models on a cycle, or depending on one, never get all inputs layered and
@@ -90,7 +92,7 @@ def build_layers(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     base = materialize(base, scratch.path("base"))
     layered = base.filter(F.col("input_count") == 0).select("model", F.lit(0).cast("bigint").alias("layer"))
     layered = materialize(layered, scratch.path("layered-0"))
-    for i in range(1, max_rounds + 1):
+    for i in count(1):
         ready = (
             e.join(layered.select(F.col("model").alias("source_model"), F.col("layer").alias("in_layer")),
                    "source_model")

@@ -52,6 +52,24 @@ def after_high_water(src: DataFrame, src_col: str, high_water) -> DataFrame:
     return src.filter(F.col(src_col) > F.lit(high_water))
 
 
+#: Batches whose marks are sent to every task; beyond it the marks are joined by shuffle.
+BROADCAST_BATCHES = 100_000
+
+
+def batch_maxima(rows: DataFrame, batch_col: str, date_col: str) -> DataFrame:
+    """The greatest date of each batch."""
+    return rows.groupBy(batch_col).agg(F.max(date_col).alias("_batch_max"))
+
+
+def _with_marks(rows: DataFrame, marks: DataFrame, batch_col: str) -> DataFrame:
+    """Rows with their batch's mark. Marks are worked out first and counted, so
+    that the rows themselves need no shuffle."""
+    few = marks.limit(BROADCAST_BATCHES + 1).collect()
+    if len(few) <= BROADCAST_BATCHES:
+        marks = F.broadcast(rows.sparkSession.createDataFrame(few, marks.schema))
+    return rows.join(marks, batch_col, "inner")
+
+
 def batch_high_water(rows: DataFrame, batch_col: str, date_col: str,
                      initial=None) -> DataFrame:
     """Per batch: the high-water date held before its run (``high_water``).
@@ -60,7 +78,7 @@ def batch_high_water(rows: DataFrame, batch_col: str, date_col: str,
     one row per batch present in ``rows``; ``high_water`` is NULL when nothing
     was held before (the run keeps everything).
     """
-    per_batch = rows.groupBy(batch_col).agg(F.max(date_col).alias("_batch_max"))
+    per_batch = batch_maxima(rows, batch_col, date_col)
     earlier = Window.orderBy(batch_col).rowsBetween(Window.unboundedPreceding, -1)
     hw = F.max("_batch_max").over(earlier)
     if initial is not None:
@@ -76,16 +94,19 @@ def strict_high_water_replay(rows: DataFrame, batch_col: str, date_col: str,
     is empty).  Held and kept rows never share a date, so merging on a key that
     includes the date inserts every kept row: the merge is an append.
     """
-    marks = batch_high_water(rows, batch_col, date_col, initial)
-    joined = rows.join(marks, batch_col, "inner")
+    return rows_after_marks(rows, batch_high_water(rows, batch_col, date_col, initial), batch_col, date_col)
+
+
+def rows_after_marks(rows: DataFrame, marks: DataFrame, batch_col: str, date_col: str) -> DataFrame:
+    """Rows strictly after their batch's ``high_water``; all rows of a batch without one."""
+    joined = _with_marks(rows, marks, batch_col)
     kept = joined.filter(F.col("high_water").isNull() | (F.col(date_col) > F.col("high_water")))
     return kept.select(*rows.columns)
 
 
 def late_rows(rows: DataFrame, batch_col: str, date_col: str, initial=None) -> DataFrame:
     """Rows a strict high-water load drops, with the mark that dropped them."""
-    marks = batch_high_water(rows, batch_col, date_col, initial)
-    joined = rows.join(marks, batch_col, "inner")
+    joined = _with_marks(rows, batch_high_water(rows, batch_col, date_col, initial), batch_col)
     late = joined.filter(F.col("high_water").isNotNull() & (F.col(date_col) <= F.col("high_water")))
     return late.select(*rows.columns, "high_water")
 

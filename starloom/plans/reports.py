@@ -8,11 +8,14 @@ and broadcasts only under the size threshold.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import fiscal_month, fiscal_year, month_start
 from starloom.operators.joins import lookup_current
+from starloom.plans.calendar import CALENDAR_START, calendar_columns, days_between
 
 # Relative standard deviation of the HyperLogLog++ sketches behind the
 # approximate distinct counts (about 1%, so 5% is several deviations away).
@@ -118,20 +121,18 @@ def fulfillment_by_month(fact: DataFrame) -> DataFrame:
     )
 
 
-def daily_sales_calendar(fact: DataFrame, dim_dates: DataFrame) -> DataFrame:
+def daily_sales_calendar(fact: DataFrame) -> DataFrame:
     """Every calendar day from the first to the last order date, with its sales.
 
-    The two bounds are one scalar each; filtering the calendar by them as
-    literals lets the scan prune, and the day totals join on the date.
+    The days are generated between the two dates, so none depends on how far
+    the stored calendar reaches.
     """
     daily = fact.filter(F.col("order_date").isNotNull()).groupBy("order_date").agg(
         F.count(F.lit(1)).alias("lines"), F.sum("revenue").alias("revenue")
     )
     lo, hi = fact.agg(F.min("order_date"), F.max("order_date")).first()
-    if lo is None:
-        days = dim_dates.limit(0)
-    else:
-        days = dim_dates.filter(F.col("calendar_date").between(F.lit(lo), F.lit(hi)))
+    days = days_between(fact.sparkSession, lo or CALENDAR_START, hi or CALENDAR_START - dt.timedelta(days=1))
+    days = days.select(*calendar_columns(F.col("calendar_date")))
     out = days.join(daily, days["calendar_date"] == daily["order_date"], "left")
     return out.select(
         "calendar_date",

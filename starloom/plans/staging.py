@@ -257,7 +257,7 @@ def load_lookup(store: TableStore, spec: LookupSpec, raw: DataFrame) -> DataFram
     if runs:
         target = store.read(spec.table)
         rows = stg_lookup(spec, pending_batches(raw, last), target)
-        location, commit = store.append(rows, spec.table)
+        location, commit = store.append(rows, spec.table, run_column=LOADED)
         store.log_runs(spec.table, runs, location, layer="silver",
                        description=f"Typed and trimmed {spec.extract}, new keys only", schema=rows.schema,
                        commit=commit)
@@ -284,7 +284,7 @@ def _load_high_water(store: TableStore, table: str, raw: DataFrame, stage, date_
         initial = held_high_water(store, table, date_col)
         staged = stage(pending)
         rows = strict_high_water_replay(staged, LOADED, date_col, initial)
-        location, commit = store.append(rows, table)
+        location, commit = store.append(rows, table, run_column=LOADED)
         # Every complete row of the batches is either kept or at or below the
         # mark, so the new mark is the greater of the two.
         batch_max = _max_of(staged, date_col)

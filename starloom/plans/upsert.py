@@ -73,8 +73,10 @@ def load_upsert(store: TableStore, raw: DataFrame, table: str = "stg_sales_lines
             staged = store.spark.read.schema(merged.schema).parquet(staged_path)
             overwrite_partitions(store.spark, staged, location, [MONTH], LINE_KEY)
             remove_staged(store.spark, staged_path)
-        store.append(rows_missing_key(pending), f"{table}_quarantine",
-                     commit=runs[-1].strftime("%Y%m%dT%H%M%S%f"))
+        rejected = rows_missing_key(pending)
+        kept_at, commit = store.append(rejected, f"{table}_quarantine", run_column=BATCH)
+        store.log_runs(f"{table}_quarantine", runs, kept_at, layer="silver",
+                       description="Order lines without a complete line key", schema=rejected.schema, commit=commit)
         store.log_runs(table, runs, location, layer="silver",
                        description="Order lines merged on the line key, latest batch wins",
                        partitioned_by=["month(order_date)"], clustered_by=LINE_KEY)

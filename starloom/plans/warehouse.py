@@ -40,7 +40,7 @@ from starloom.sources.store import TableStore, overwrite_partitions, remove_stag
 # The warehouse's reporting date: ages, the calendar's last year and report
 # windows are taken at this instant unless a caller passes another clock.
 DEFAULT_AS_OF = dt.date(2023, 1, 10)
-DEFAULT_RUN_TS = dt.datetime(2023, 1, 10, 0, 0, 0)
+DEFAULT_RUN_TS = dt.datetime(2023, 1, 10, tzinfo=dt.timezone.utc)
 
 DAY = "_valid_from_day"
 
@@ -271,9 +271,10 @@ class Warehouse:
             high_water = held_high_water(self.store, name, date_col)
             new = source if high_water is None else source.filter(F.col(date_col) > F.lit(high_water))
             rows = build(new)
-            location, commit = self.store.append(rows, name, [date_col], cluster_by)
+            loaded = "_loaded_at" if "_loaded_at" in rows.columns else "_extracted_at"
+            location, commit = self.store.append(rows, name, [date_col], cluster_by, run_column=loaded)
             # The source's own mark bounds every row just appended.
-            self.store.log_runs(name, [src_run], location, layer="gold", description=description,
+            self.store.log_runs(name, self.store.runs_after(source_table, fact_run), location, layer="gold", description=description,
                                 partitioned_by=[f"day({date_col})"], clustered_by=cluster_by,
                                 schema=rows.schema, high_water=self.store.high_water(source_table),
                                 commit=commit)
@@ -311,7 +312,7 @@ class Warehouse:
         if runs:
             rows = facts.fact_sales_as_of(pending, dim)
             cluster = ["product_key", "customer_key", "territory_key"]
-            location, commit = self.store.append(rows, name, ["order_date"], cluster)
+            location, commit = self.store.append(rows, name, ["order_date"], cluster, run_column="_loaded_at")
             self.store.log_runs(name, runs, location, layer="gold",
                                 description="Order lines priced when their batch loaded",
                                 partitioned_by=["day(order_date)"], clustered_by=cluster,

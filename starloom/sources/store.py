@@ -27,12 +27,11 @@ logged one, which is what makes every load resumable after a stop.
 from __future__ import annotations
 
 import datetime as dt
-import functools
 import hashlib
 import json
+import logging
 import re
 import uuid
-from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,6 +56,26 @@ RUN_LOG_SCHEMA = StructType(
 )
 
 COMMIT = "_commit"
+#: Begins the name of a load with one commit per run, see :meth:`TableStore.append`.
+BY_RUN = "by-run:"
+
+
+def _newest(row: tuple) -> tuple:
+    """Order of log entries: by run, then by when they were written."""
+    return row[1], row[6]
+
+
+def _as_collected(run: dt.datetime) -> dt.datetime:
+    """An instant in the form in which Spark returns timestamps to Python."""
+    return run.astimezone().replace(tzinfo=None) if run.tzinfo else run
+
+
+def commit_of(run: dt.datetime, commit: str | None) -> str | None:
+    """The commit that holds a run's rows; a run's own one begins with its instant in microseconds."""
+    if not commit or not commit.startswith(BY_RUN):
+        return commit
+    since = run.astimezone(dt.timezone.utc) - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+    return f"{since // dt.timedelta(microseconds=1)}-{commit.removeprefix(BY_RUN)}"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -88,17 +107,8 @@ _READ_CACHE: dict = {}
 _READ_CACHE_SIZE = 64
 
 
-@functools.lru_cache(maxsize=1)
-def library_build() -> str:
-    """Version plus a short hash of the package's source files."""
-    from starloom import __version__
-
-    package = Path(__file__).resolve().parent.parent
-    digest = hashlib.sha1()
-    for f in sorted(package.rglob("*.py")):
-        digest.update(f.relative_to(package).as_posix().encode())
-        digest.update(f.read_bytes())
-    return f"{__version__}-{digest.hexdigest()[:10]}"
+#: Raised by hand when tables written under the old rules must not be added to.
+RULES_VERSION = 2
 
 
 def _slug(text: str) -> str:
@@ -123,11 +133,11 @@ class TableStore:
     def for_source(cls, spark: SparkSession, source_dir: str, name: str = "warehouse") -> "TableStore":
         """The warehouse built from ``source_dir``, kept under the shared folder.
 
-        The folder is tied to the library build (version and a fingerprint of
-        its code), so tables written under different rules are never mixed.
+        The folder is tied to ``RULES_VERSION``: other changes of the code go
+        on with the tables that are there.
         """
         base = ensure_checkpoint_dir(spark)
-        return cls(spark, f"{base}/starloom-{library_build()}/{name}/{_slug(source_dir)}")
+        return cls(spark, f"{base}/starloom-rules-{RULES_VERSION}/{name}/{_slug(source_dir)}")
 
     @classmethod
     def scratch(cls, spark: SparkSession, name: str) -> "TableStore":
@@ -168,7 +178,7 @@ class TableStore:
         if self._log_rows is None:
             self._log_rows = [
                 tuple(r) for r in self.run_log()
-                .select("table", "run_ts", "location", "table_schema", "high_water", "commit_id").collect()
+                .select("table", "run_ts", "location", "table_schema", "high_water", "commit_id", "committed_at").collect()
             ]
         return self._log_rows
 
@@ -177,25 +187,36 @@ class TableStore:
         rows = [r for r in self._runs() if r[0] == table]
         if not rows:
             return None, None
-        _, run_ts, location, _, _, _ = max(rows, key=lambda r: r[1])
+        _, run_ts, location, *_ = max(rows, key=_newest)
         return run_ts, location
 
+    def runs_after(self, table: str, run_ts: dt.datetime | None) -> list[dt.datetime]:
+        """Applied runs of ``table`` later than ``run_ts``, ascending."""
+        return sorted({r[1] for r in self._runs() if r[0] == table and (run_ts is None or r[1] > run_ts)})
+
     def commits(self, table: str) -> list[str]:
-        """Logged append commits of ``table``."""
-        return sorted({r[5] for r in self._runs() if r[0] == table and r[5]})
+        """Append commits that make up ``table``: for each run the one logged first.
+
+        Two jobs may have loaded a run at the same time. The later one's rows
+        stay invisible.
+        """
+        first: dict = {}
+        for r in sorted((r for r in self._runs() if r[0] == table and r[5]), key=lambda r: (r[6], r[5])):
+            first.setdefault(r[1], r[5])
+        return sorted(set(first.values()))
 
     def high_water(self, table: str) -> dt.date | None:
         """Greatest date held by ``table`` as of its last run, from the log."""
         rows = [r for r in self._runs() if r[0] == table and r[4]]
         if not rows:
             return None
-        return dt.date.fromisoformat(max(rows, key=lambda r: r[1])[4])
+        return dt.date.fromisoformat(max(rows, key=_newest)[4])
 
     def _last_schema(self, table: str) -> StructType | None:
         rows = [r for r in self._runs() if r[0] == table and r[3]]
         if not rows:
             return None
-        return StructType.fromJson(json.loads(max(rows, key=lambda r: r[1])[3]))
+        return StructType.fromJson(json.loads(max(rows, key=_newest)[3]))
 
     def is_applied(self, table: str, run_ts: dt.datetime) -> bool:
         return any(r[0] == table and r[1] == run_ts for r in self._runs())
@@ -213,10 +234,10 @@ class TableStore:
         if location is None:
             return None
         schema = schema or self._last_schema(table)
-        key = (location, run_ts, schema.json() if schema is not None else None)
+        commits = self.commits(table)
+        key = (location, run_ts, schema.json() if schema is not None else None, tuple(commits))
         df = _READ_CACHE.get(key)
         if df is None or df.sparkSession is not self.spark:
-            commits = self.commits(table)
             if commits:
                 full = None if schema is None else StructType(
                     [f for f in schema.fields if f.name != COMMIT] + [StructField(COMMIT, StringType(), True)]
@@ -240,13 +261,14 @@ class TableStore:
                  commit: str | None = None) -> None:
         """Record applied runs with the table's labels; this append is the
         commit point of a load."""
-        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        now = dt.datetime.now()
+        runs = [_as_collected(run) for run in runs]
         schema_json = schema.json() if schema is not None else None
         hw = high_water.isoformat() if high_water is not None else None
         data = [
             (table, r, location, rows, now, layer, description,
              ",".join(partitioned_by or []) or None, ",".join(clustered_by or []) or None, schema_json, hw,
-             commit)
+             commit_of(r, commit))
             for r in runs
         ]
         self._runs()
@@ -257,7 +279,7 @@ class TableStore:
             .write.mode("append")
             .parquet(f"{self._log_path()}/table={table}")
         )
-        self._log_rows.extend((table, r, location, schema_json, hw, commit) for r in runs)
+        self._log_rows.extend((table, r, location, schema_json, hw, row[11], now) for r, row in zip(runs, data, strict=True))
 
     def catalog(self) -> DataFrame:
         """Latest labels per table: data layer, description, location, layout."""
@@ -283,15 +305,21 @@ class TableStore:
     def append(self, df: DataFrame, table: str,
                partition_by: list[str] | None = None,
                cluster_by: list[str] | None = None,
-               commit: str | None = None) -> tuple[str, str]:
+               commit: str | None = None, run_column: str | None = None) -> tuple[str, str]:
         """Write ``df`` as a new commit of ``table``; returns (location, commit).
 
         The rows stay invisible to :meth:`read` until the commit is logged.
-        Writing the same commit id again replaces it.
+        Writing the same commit id again replaces it. With ``run_column`` the
+        rows of each run are a commit of their own, so that of two jobs that
+        load the same runs at once each run is taken from one.
         """
         location = f"{self.path(table)}/data"
         commit = commit or uuid.uuid4().hex
-        out = df.withColumn(COMMIT, F.lit(commit))
+        name = F.lit(commit)
+        if run_column:
+            name = F.concat(F.unix_micros(run_column).cast("string"), F.lit(f"-{commit}"))
+            commit = BY_RUN + commit
+        out = df.withColumn(COMMIT, name)
         write_table(out, location, "overwrite", [COMMIT, *(partition_by or [])], cluster_by,
                     dynamic_overwrite=True)
         return location, commit
@@ -367,8 +395,8 @@ def remove_staged(spark: SparkSession, location: str) -> None:
         jvm = spark.sparkContext._jvm
         path = jvm.org.apache.hadoop.fs.Path(location)
         path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
-    except Exception:
-        pass
+    except Exception as error:
+        logging.getLogger(__name__).warning("%s is left behind: %s", location, error)
 
 
 def materialize(df: DataFrame, location: str) -> DataFrame:

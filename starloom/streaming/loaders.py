@@ -2,7 +2,7 @@
 
 The extract is read as a file stream.  Each micro-batch may hold one or more
 extract batches; ``foreachBatch`` applies them with the same closed-form rule
-as the batch loader (strict high-water mark seeded from the table), so the
+as the batch loader (strict high-water marks, kept for each extract batch), so the
 table does not depend on how batches are grouped into micro-batches, as long
 as they arrive in order.  Progress lives in the stream's checkpoint; each
 micro-batch writes a commit named after its id and is logged afterwards, and
@@ -14,9 +14,8 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from starloom.operators.incremental import strict_high_water_replay
+from starloom.operators.incremental import batch_maxima, rows_after_marks
 from starloom.plans.staging import LOADED, stage_returns, stage_sales
 from starloom.sources.extracts import EXTRACT_SCHEMAS, extract_path
 from starloom.sources.store import TableStore
@@ -29,6 +28,20 @@ def _batch_run(batch_id: int) -> dt.datetime:
     return _EPOCH + dt.timedelta(seconds=int(batch_id))
 
 
+def _marks_of(arriving: list, held: list) -> list[tuple]:
+    """The mark that each arriving extract batch is held against; one row per batch.
+
+    A batch may arrive over several micro-batches, so its own first part never
+    counts: a mark is the greatest date of all other batches loaded before, and
+    of earlier ones that arrive together with it.
+    """
+    marks = []
+    for batch, _ in arriving:
+        dates = [date for other, date in held if other != batch] + [date for other, date in arriving if other < batch]
+        marks.append((batch, max((date for date in dates if date is not None), default=None)))
+    return marks
+
+
 def stream_source(spark: SparkSession, source_dir: str, extract: str,
                   max_files_per_trigger: int | None = None) -> DataFrame:
     """The extract as a file stream.
@@ -58,18 +71,22 @@ def stream_staging(spark: SparkSession, store: TableStore, source_dir: str, extr
         run = _batch_run(batch_id)
         if store.is_applied(table, run):
             return
-        high_water = store.high_water(table)
-        staged = stage(micro).persist()
-        rows = strict_high_water_replay(staged, LOADED, date_col, high_water)
+        marks = f"{table}_marks"
+        staged = stage(micro)
+        own_marks = batch_maxima(staged, LOADED, date_col)
+        held = store.read(marks)
+        known = _marks_of(own_marks.collect(), held.collect() if held is not None else [])
+        schema = f"{LOADED} timestamp, high_water date"
+        rows = rows_after_marks(staged, staged.sparkSession.createDataFrame(known, schema), LOADED, date_col)
         # The commit is named after the micro-batch, so a replay after a stop
         # rewrites it instead of adding it twice.
         location, commit = store.append(rows, table, commit=f"microbatch-{int(batch_id):012d}")
-        batch_max = staged.agg(F.max(date_col)).first()[0]
-        staged.unpersist()
-        new_hw = max([d for d in (high_water, batch_max) if d is not None], default=None)
+        marks_at, _ = store.append(own_marks, marks, commit=commit)
+        if not store.is_applied(marks, run):
+            store.log_runs(marks, [run], marks_at, schema=own_marks.schema, commit=commit)
         store.log_runs(table, [run], location, layer="silver",
                        description=f"{table} loaded from the {extract} stream", schema=rows.schema,
-                       high_water=new_hw, commit=commit)
+                       commit=commit)
 
     query = (
         stream.writeStream.foreachBatch(apply)

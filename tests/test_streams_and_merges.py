@@ -19,9 +19,11 @@ def _same_bag(a, b):
     return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
-def _land_batches(spark, raw, folder, runs):
+def _land_batches(spark, raw, folder, runs, but=None):
     """Write each batch of ``raw`` as its own file in ``folder``, as batches land."""
     for i, t in enumerate(runs):
+        if i == but:
+            continue
         (raw.filter(F.col("ExtractedAt") == F.lit(t)).coalesce(1)
          .write.mode("overwrite").parquet(f"{folder}/sales_extract.parquet/batch={i:03d}"))
 
@@ -34,8 +36,10 @@ def test_stream_over_many_micro_batches_with_a_restart(spark):
     # First part of the batches lands; the stream runs and stops.
     _land_batches(spark, raw, landing, runs[:10])
     stream_stg_sales(spark, store, landing, max_files_per_trigger=3)
-    # The rest lands; the stream restarts from its checkpoint.
-    _land_batches(spark, raw, landing, runs)
+    # The rest lands, and older batches land again; the stream restarts from
+    # its checkpoint. The newest batch isn't repeated: more files of it would
+    # be taken for further parts.
+    _land_batches(spark, raw, landing, runs, but=9)
     out = stream_stg_sales(spark, TableStore(spark, store.root), landing, max_files_per_trigger=4)
     cols = [c for c in out.columns if c != "batch"]
     assert _same_bag(out.select(*cols), stg_sales(raw).select(*cols))

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -116,13 +117,7 @@ def scan_secrets(docs: DataFrame, reviewed: DataFrame | None = None, rows: int =
     assemble = VectorAssembler(inputCols=FEATURES, outputCol="features")
     forest = RandomForestClassifier(numTrees=TREES, maxDepth=DEPTH, seed=7).fit(assemble.transform(sample))
     scored = forest.transform(assemble.transform(findings))
-    return _result(scored.withColumn("chance", _second(scored)))
-
-
-def _second(scored: DataFrame):
-    from pyspark.ml.functions import vector_to_array
-
-    return vector_to_array(scored["probability"])[1]
+    return _result(scored.withColumn("chance", vector_to_array("probability")[1]))
 
 
 def _result(scored: DataFrame) -> DataFrame:
@@ -144,7 +139,8 @@ def redact_secrets(docs: DataFrame, findings: DataFrame, mark: str = "[secret]")
         .agg(F.sort_array(F.collect_set(F.struct(F.length("candidate").alias("n"), "candidate")), asc=False).alias("found"))
         .select(F.col("doc_id").alias("_found_in"), F.col("found.candidate").alias("_secrets"))
     )
-    joined = docs.join(own, docs["doc_id"] == own["_found_in"], "left")
+    # The merge join moves the texts in the same way at every size.
+    joined = docs.join(own.hint("merge"), docs["doc_id"] == own["_found_in"], "left")
     clean = F.when(F.col("_secrets").isNull(), docs["text"]).otherwise(
         F.aggregate("_secrets", docs["text"], lambda text, secret: F.replace(text, secret, F.lit(mark)))
     )

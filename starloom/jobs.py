@@ -30,7 +30,7 @@ from starloom.plans.staging import (
     rebuild_sales,
 )
 from starloom.plans.upsert import load_upsert
-from starloom.plans.warehouse import DEFAULT_RUN_TS, Warehouse
+from starloom.plans.warehouse import Warehouse
 from starloom.sources.extracts import read_extract
 from starloom.streaming import loaders, usage
 
@@ -86,7 +86,7 @@ def load_stg_returns(spark: SparkSession, source_dir: str) -> DataFrame:
 def rebuild_stg_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Full refresh of sales staging from every batch at once."""
     wh = _wh(spark, source_dir)
-    return rebuild_sales(wh.store, wh.extract("sales_extract"), DEFAULT_RUN_TS)
+    return rebuild_sales(wh.store, wh.extract("sales_extract"), wh.clock.run_ts)
 
 
 def upsert_sales_lines(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -64,9 +64,14 @@ def income_tier(income: Column) -> tuple[Column, Column]:
     return label.otherwise(F.lit("Unknown")), rank.otherwise(F.lit(99)).cast("bigint")
 
 
-def customer_enrichment(as_of: dt.date) -> dict[str, Column]:
+def age_columns(as_of: dt.date) -> dict[str, Column]:
+    """Age by calendar year and its group; stored ages are renewed by these when read."""
     age = (F.lit(as_of.year) - F.year("birth_date")).cast("bigint")
     age_group, age_sort = band_by_range(age, AGE_BANDS, ("Unknown", 99))
+    return {"age": age, "age_group": age_group, "age_group_sort": age_sort}
+
+
+def customer_enrichment(as_of: dt.date) -> dict[str, Column]:
     income = F.col("annual_income")
     tier, tier_sort = income_tier(income)
     owner = F.col("is_home_owner")
@@ -85,9 +90,7 @@ def customer_enrichment(as_of: dt.date) -> dict[str, Column]:
     email = F.col("email_address")
     domain = F.when(email.contains("@"), trim_ws(F.get(F.split(email, "@", -1), 1)))
     return {
-        "age": age,
-        "age_group": age_group,
-        "age_group_sort": age_sort,
+        **age_columns(as_of),
         "full_name": F.when(names_known, full),
         "display_name": F.when(names_known, display),
         "email_domain": domain,

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from starloom.operators.incremental import latest_per_key, merge_upsert, require_columns, schema_sync
 from starloom.plans.staging import BATCH, LOADED, batch_times, pending_batches, sales_columns
-from starloom.sources.store import TableStore, overwrite_partitions, remove_staged, write_table
+from starloom.sources.store import TableStore
 
 UPSERT_REQUIRED = ("OrderDate", "OrderNumber", "ProductKey", "OrderLineItem")
 LINE_KEY = ["order_date", "order_number", "order_line_item", "product_key"]
@@ -49,38 +49,31 @@ def load_upsert(store: TableStore, raw: DataFrame, table: str = "stg_sales_lines
     """Merge pending batches into ``table`` on the line key.
 
     The table is partitioned by order month; a run rewrites only the months
-    its batches touch.  The merged months are staged to their own folder and
-    then swapped in, so the plan never overwrites the files it reads.  Rows
+    its batches touch.  The merged months are a new commit that counts once it
+    is logged; files that are there stay as they are.  Rows
     with a NULL key column go to ``<table>_quarantine``.
     """
     last, _ = store.last_run(table)
     pending = pending_batches(raw, last)
     runs = batch_times(pending)
-    location = f"{store.path(table)}/data"
     if runs:
-        batch = keyed_lines(pending)
-        held = store.try_read(location)
-        winners = upsert_lines(batch).withColumn(MONTH, F.trunc("order_date", "month"))
-        if held is None:
-            write_table(winners, location, "overwrite", [MONTH], LINE_KEY)
-        else:
-            months = winners.select(MONTH).distinct()
-            touched = held.join(months, MONTH, "left_semi").drop(MONTH)
+        winners = upsert_lines(keyed_lines(pending)).withColumn(MONTH, F.trunc("order_date", "month"))
+        held = store.read(table)
+        merged = winners
+        if held is not None:
+            touched = held.join(winners.select(MONTH).distinct(), MONTH, "left_semi").drop(MONTH)
             merged = upsert_lines(touched.unionByName(winners.drop(MONTH)))
             merged = merged.withColumn(MONTH, F.trunc("order_date", "month"))
-            staged_path = f"{store.path(table)}/_staging/run={runs[-1].strftime('%Y%m%dT%H%M%S%f')}"
-            write_table(merged, staged_path, "overwrite")
-            staged = store.spark.read.schema(merged.schema).parquet(staged_path)
-            overwrite_partitions(store.spark, staged, location, [MONTH], LINE_KEY)
-            remove_staged(store.spark, staged_path)
+        location, partitions = store.replace_partitions(merged, table, MONTH, LINE_KEY)
         rejected = rows_missing_key(pending)
         kept_at, commit = store.append(rejected, f"{table}_quarantine", run_column=BATCH)
         store.log_runs(f"{table}_quarantine", runs, kept_at, layer="silver",
                        description="Order lines without a complete line key", schema=rejected.schema, commit=commit)
         store.log_runs(table, runs, location, layer="silver",
                        description="Order lines merged on the line key, latest batch wins",
-                       partitioned_by=["month(order_date)"], clustered_by=LINE_KEY)
-    out = store.try_read(location)
+                       partitioned_by=["month(order_date)"], clustered_by=LINE_KEY,
+                       schema=merged.schema, partitions=partitions)
+    out = store.read(table)
     if out is None:
         return upsert_lines(keyed_lines(raw.limit(0)))
     return out.select(*STAGING_COLUMNS)

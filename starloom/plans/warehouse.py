@@ -35,7 +35,7 @@ from starloom.plans.staging import (
     load_sales,
 )
 from starloom.sources.extracts import read_extract
-from starloom.sources.store import TableStore, overwrite_partitions, remove_staged, write_table
+from starloom.sources.store import TableStore
 
 # The warehouse's reporting date: ages, the calendar's last year and report
 # windows are taken at this instant unless a caller passes another clock.
@@ -52,6 +52,15 @@ class Clock:
     as_of: dt.date = DEFAULT_AS_OF
     run_ts: dt.datetime = DEFAULT_RUN_TS
 
+    @classmethod
+    def of(cls, spark: SparkSession) -> "Clock":
+        """Midnight UTC of the date in the setting ``spark.starloom.date``, or the default date."""
+        date = spark.conf.get("spark.starloom.date", None)
+        if not date:
+            return cls()
+        as_of = dt.date.fromisoformat(date)
+        return cls(as_of, dt.datetime.combine(as_of, dt.time(), dt.timezone.utc))
+
 
 @dataclass(frozen=True)
 class DimensionSpec:
@@ -114,12 +123,12 @@ class Warehouse:
     """A warehouse built from the extracts in ``source_dir``."""
 
     def __init__(self, spark: SparkSession, source_dir: str, store: TableStore | None = None,
-                 clock: Clock = Clock()):
+                 clock: Clock | None = None):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
         self.spark = spark
         self.source_dir = source_dir
         self.store = store or TableStore.for_source(spark, source_dir)
-        self.clock = clock
+        self.clock = clock or Clock.of(spark)
 
     # -- inputs ----------------------------------------------------------
     def extract(self, name: str) -> DataFrame:
@@ -161,6 +170,8 @@ class Warehouse:
         df = self.store.read(name)
         if df is None:
             return None
+        if name == "dim_customers":
+            df = df.withColumns(dimensions.age_columns(self.clock.as_of))
         return df.drop(DAY)
 
     def dimension(self, name: str) -> DataFrame:
@@ -215,30 +226,22 @@ class Warehouse:
         spec = DIMENSIONS[name]
         key = spec.key
         fresh = self._build_dimension(name, history).withColumn(DAY, F.to_date("_valid_from"))
-        location = f"{self.store.path(name)}/data"
-        existing = self.store.try_read(location)
-        if existing is None:
-            write_table(fresh, location, "overwrite", [DAY], list(spec.cluster_by))
-        else:
+        existing = self.store.read(name)
+        merged = fresh
+        if existing is not None:
             held = existing.select(F.col(key).alias("_k"), F.col("_valid_to").alias("_vt"))
             changed = fresh.join(
                 held,
                 (F.col(key) == F.col("_k")) & F.col("_valid_to").eqNullSafe(F.col("_vt")),
                 "left_anti",
             )
-            staged_path = f"{self.store.path(name)}/_staging/run={run.strftime('%Y%m%dT%H%M%S%f')}"
             touched = changed.select(DAY).distinct()
             kept = existing.join(touched, DAY, "left_semi").join(changed.select(key), key, "left_anti")
-            merged = kept.unionByName(changed.select(*existing.columns))
-            write_table(merged, staged_path, "overwrite")
-            # Dynamic overwrite replaces only partitions present in the staged
-            # rows; with no changed version it replaces nothing.
-            staged = self.spark.read.schema(merged.schema).parquet(staged_path)
-            overwrite_partitions(self.spark, staged, location, [DAY], list(spec.cluster_by))
-            remove_staged(self.spark, staged_path)
+            merged = kept.select(*fresh.columns).unionByName(changed)
+        location, partitions = self.store.replace_partitions(merged, name, DAY, list(spec.cluster_by))
         self.store.log_runs(name, [run], location, layer="gold", description=spec.description,
                             partitioned_by=["day(_valid_from)"], clustered_by=list(spec.cluster_by),
-                            schema=fresh.schema)
+                            schema=fresh.schema, partitions=partitions)
 
     def dim_dates(self) -> DataFrame:
         """The calendar through the end of the ``as_of`` year, extended when needed."""

@@ -13,9 +13,10 @@ one of three ways:
   where closing a version edits an old row).  Each run writes a new folder
   ``v=<run>``; the run log names the folder that is current.  A lazy plan never
   overwrites the files it reads.
-* **partition merge** – rows are replaced inside the day partitions a run
-  touches: the merged partitions are staged to their own folder first and then
-  swapped in with dynamic partition overwrite.
+* **partition merge** – rows are replaced inside the day or month partitions a
+  run touches. The merged partitions are written as a new commit, and the log
+  entry names the commit that is current for each partition. Files that are
+  there are never touched, so a stop loses nothing and open readers go on.
 
 The run log (``_runs/table=<name>``) holds one row per applied run: the run
 time, the folder written, the table's labels (data layer, description,
@@ -32,8 +33,10 @@ import json
 import logging
 import re
 import uuid
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 from pyspark.errors import AnalysisException
@@ -52,6 +55,7 @@ RUN_LOG_SCHEMA = StructType(
         StructField("table_schema", StringType(), True),
         StructField("high_water", StringType(), True),
         StructField("commit_id", StringType(), True),
+        StructField("partitions", StringType(), True),
     ]
 )
 
@@ -108,7 +112,7 @@ _READ_CACHE_SIZE = 64
 
 
 #: Raised by hand when tables written under the old rules must not be added to.
-RULES_VERSION = 2
+RULES_VERSION = 3
 
 
 def _slug(text: str) -> str:
@@ -178,7 +182,8 @@ class TableStore:
         if self._log_rows is None:
             self._log_rows = [
                 tuple(r) for r in self.run_log()
-                .select("table", "run_ts", "location", "table_schema", "high_water", "commit_id", "committed_at").collect()
+                .select("table", "run_ts", "location", "table_schema", "high_water", "commit_id", "committed_at",
+                        "partitions").collect()
             ]
         return self._log_rows
 
@@ -190,6 +195,11 @@ class TableStore:
         _, run_ts, location, *_ = max(rows, key=_newest)
         return run_ts, location
 
+    def partitions(self, table: str) -> dict[str, str]:
+        """The current commit of each partition, for tables merged by partition."""
+        rows = [r for r in self._runs() if r[0] == table and r[7]]
+        return json.loads(max(rows, key=_newest)[7]) if rows else {}
+
     def runs_after(self, table: str, run_ts: dt.datetime | None) -> list[dt.datetime]:
         """Applied runs of ``table`` later than ``run_ts``, ascending."""
         return sorted({r[1] for r in self._runs() if r[0] == table and (run_ts is None or r[1] > run_ts)})
@@ -234,8 +244,9 @@ class TableStore:
         if location is None:
             return None
         schema = schema or self._last_schema(table)
-        commits = self.commits(table)
-        key = (location, run_ts, schema.json() if schema is not None else None, tuple(commits))
+        partitions = self.partitions(table)
+        commits = sorted(set(partitions.values())) or self.commits(table)
+        key = (location, run_ts, schema.json() if schema is not None else None, tuple(commits), tuple(partitions.items()))
         df = _READ_CACHE.get(key)
         if df is None or df.sparkSession is not self.spark:
             if commits:
@@ -244,7 +255,7 @@ class TableStore:
                 )
                 df = self.try_read(location, full)
                 if df is not None:
-                    df = df.filter(F.col(COMMIT).isin(commits)).drop(COMMIT)
+                    df = df.filter(self._current(df, partitions) if partitions else F.col(COMMIT).isin(commits)).drop(COMMIT)
             else:
                 df = self.try_read(location, schema)
             if df is not None:
@@ -253,22 +264,32 @@ class TableStore:
                     _READ_CACHE.pop(next(iter(_READ_CACHE)))
         return df
 
+    @staticmethod
+    def _current(df: DataFrame, partitions: dict[str, str]) -> Column:
+        """Whether a row's partition is the current one; Spark prunes files by it."""
+        field = F.col([c for c in df.columns if c != COMMIT][-1]).cast("string")
+        held: dict[str, list[str]] = {}
+        for value, commit in partitions.items():
+            held.setdefault(commit, []).append(value)
+        return reduce(or_, [(F.col(COMMIT) == commit) & field.isin(values) for commit, values in held.items()])
+
     # -- writing -------------------------------------------------------
     def log_runs(self, table: str, runs: list[dt.datetime], location: str, rows: int | None = None,
                  layer: str | None = None, description: str | None = None,
                  partitioned_by: list[str] | None = None, clustered_by: list[str] | None = None,
                  schema: StructType | None = None, high_water: dt.date | None = None,
-                 commit: str | None = None) -> None:
+                 commit: str | None = None, partitions: dict[str, str] | None = None) -> None:
         """Record applied runs with the table's labels; this append is the
         commit point of a load."""
         now = dt.datetime.now()
         runs = [_as_collected(run) for run in runs]
         schema_json = schema.json() if schema is not None else None
         hw = high_water.isoformat() if high_water is not None else None
+        current = json.dumps(partitions) if partitions else None
         data = [
             (table, r, location, rows, now, layer, description,
              ",".join(partitioned_by or []) or None, ",".join(clustered_by or []) or None, schema_json, hw,
-             commit_of(r, commit))
+             commit_of(r, commit), current)
             for r in runs
         ]
         self._runs()
@@ -279,7 +300,7 @@ class TableStore:
             .write.mode("append")
             .parquet(f"{self._log_path()}/table={table}")
         )
-        self._log_rows.extend((table, r, location, schema_json, hw, row[11], now) for r, row in zip(runs, data, strict=True))
+        self._log_rows.extend((table, r, location, schema_json, hw, row[11], now, current) for r, row in zip(runs, data, strict=True))
 
     def catalog(self) -> DataFrame:
         """Latest labels per table: data layer, description, location, layout."""
@@ -324,6 +345,20 @@ class TableStore:
                     dynamic_overwrite=True)
         return location, commit
 
+    def replace_partitions(self, df: DataFrame, table: str, field: str,
+                           cluster_by: list[str] | None = None) -> tuple[str, dict[str, str]]:
+        """Write whole new partitions of ``table``; returns (location, partitions) for the log.
+
+        ``field``, the last column of ``df``, names the partitions and is never
+        NULL. Until the partitions are logged, readers see the old ones.
+        """
+        location, commit = f"{self.path(table)}/data", uuid.uuid4().hex
+        folder = f"{location}/{COMMIT}={commit}"
+        write_table(df, folder, "overwrite", [field], cluster_by)
+        written = self.try_read(folder, df.schema)
+        values = [] if written is None else written.select(F.col(field).cast("string")).distinct().collect()
+        return location, self.partitions(table) | {row[0]: commit for row in values}
+
 
 def write_table(df: DataFrame, location: str, mode: str,
                 partition_by: list[str] | None = None,

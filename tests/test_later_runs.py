@@ -2,12 +2,16 @@
 
 import datetime as dt
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from starloom.__main__ import main
 from starloom.operators.graph import ancestors, build_layers
 from starloom.plans.reports import daily_sales_calendar
 from starloom.plans.staging import load_sales, rebuild_sales
 from starloom.plans.upsert import load_upsert
+from starloom.plans.warehouse import Clock, Warehouse
 from starloom.sources.extracts import read_extract
 from starloom.sources.store import TableStore
 from starloom.streaming.loaders import stream_stg_sales
@@ -65,3 +69,45 @@ def test_lineage_of_a_chain(spark):
     edges = spark.createDataFrame([(f"m{i}", f"m{i + 1}") for i in range(6)], "model string, source_model string")
     assert ancestors(edges).count() == 21
     assert {r.model: r.layer for r in build_layers(edges).collect()} == {f"m{i}": 6 - i for i in range(7)}
+
+
+def test_a_stopped_merge_loses_nothing_and_open_readers_go_on(spark, sf0001, monkeypatch):
+    raw = read_extract(spark, sf0001, "sales_extract")
+    batches = sorted(r[0] for r in raw.select("ExtractedAt").distinct().collect())
+    store = TableStore.scratch(spark, "stop")
+    opened = load_upsert(store, raw.filter(F.col("ExtractedAt") <= F.lit(batches[-3])))
+    before = rows(opened)
+
+    def stop(*args, **kwargs):
+        raise RuntimeError("stopped before the log entry")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(TableStore, "log_runs", stop)
+        with pytest.raises(RuntimeError):
+            load_upsert(TableStore(spark, store.root), raw)
+    held = TableStore(spark, store.root).read("stg_sales_lines")
+    assert rows(held.select(opened.columns)) == before
+    assert rows(load_upsert(TableStore(spark, store.root), raw)) == rows(load_upsert(TableStore.scratch(spark, "once"), raw))
+    assert rows(opened) == before
+
+
+def test_ages_follow_the_date(spark, sf0001):
+    store = TableStore.scratch(spark, "ages")
+    ages = []
+    for year in (2023, 2033):
+        clock = Clock(dt.date(year, 1, 10), dt.datetime(year, 1, 10, tzinfo=dt.timezone.utc))
+        dim = Warehouse(spark, sf0001, TableStore(spark, store.root), clock).dimension("dim_customers")
+        ages.append(dim.agg(F.sum("age"), F.count("age")).first())
+    assert ages[1][0] == ages[0][0] + 10 * ages[0][1] > 0
+
+
+def test_command_line_lands_a_csv_file_once_and_takes_a_date(spark, tmp_path):
+    (tmp_path / "edges.csv").write_text("model,source_model\na,b\n")
+    command = ["--date", "2024-02-29", "land", "lineage_edges", str(tmp_path / "edges.csv"), str(tmp_path)]
+    try:
+        assert main(command) == 0 and Clock.of(spark).as_of == dt.date(2024, 2, 29)
+        with pytest.raises(AnalysisException):
+            main(command)
+    finally:
+        spark.conf.unset("spark.starloom.date")
+    assert rows(read_extract(spark, str(tmp_path), "lineage_edges")) == ["Row(model='a', source_model='b')"]

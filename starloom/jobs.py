@@ -30,12 +30,14 @@ from starloom.plans.staging import (
     rebuild_sales,
 )
 from starloom.plans.upsert import load_upsert
-from starloom.plans.warehouse import Warehouse
+from starloom.plans.warehouse import DIMENSIONS, Warehouse
 from starloom.sources.extracts import read_extract
 from starloom.streaming import loaders, usage
 
 # The instant whose customer versions ``customers_as_of`` reports.
 CUSTOMERS_AS_OF = dt.datetime(2022, 12, 15, tzinfo=dt.timezone.utc)
+# Lines may come up to six monthly batches late.
+LOOKBACK_DAYS = 186
 
 
 def _wh(spark: SparkSession, source_dir: str) -> Warehouse:
@@ -95,6 +97,12 @@ def upsert_sales_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     return load_upsert(wh.store, wh.extract("sales_extract"))
 
 
+def stg_sales_lookback(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Batches merged on the line key, lines older than the lookback window left out."""
+    wh = _wh(spark, source_dir)
+    return load_upsert(wh.store, wh.extract("sales_extract"), "stg_sales_lookback", LOOKBACK_DAYS)
+
+
 def sales_rejected_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Order lines missing a required column, written to their own table."""
     wh = _wh(spark, source_dir)
@@ -188,7 +196,12 @@ def dim_products(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dim_products_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _wh(spark, source_dir).dim_products_refresh()
+    return _wh(spark, source_dir).dimension("dim_products")
+
+
+def dim_customers_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The customer dimension, merged after each customer extract's history run."""
+    return _wh(spark, source_dir).dimension("dim_customers")
 
 
 def dim_product_categories(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -325,6 +338,34 @@ def returns_vs_sales_by_territory(spark: SparkSession, source_dir: str) -> DataF
     return reports.returns_vs_sales_by_territory(wh.stg_sales(), wh.stg_returns())
 
 
+def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.customer_cohort_retention(_wh(spark, source_dir).stg_sales())
+
+
+def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.products_bought_together(_wh(spark, source_dir).stg_sales())
+
+
+def fact_returns_by_product_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = _wh(spark, source_dir)
+    lines = load_upsert(wh.store, wh.extract("sales_extract"))
+    return reports.returns_by_product_month(lines, wh.extract("return_lines_extract"), _categories(wh))
+
+
+def sales_wide_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The flat sales table, written again when the fact or a dimension has moved on."""
+    wh, name = _wh(spark, source_dir), "sales_wide_table"
+    fact, dims = wh.fact_sales(), {table: wh.dimension(table) for table in DIMENSIONS}
+    newest = max((run for table in ("fact_sales", *dims) if (run := wh.store.last_run(table)[0])), default=wh.clock.run_ts)
+    held, _ = wh.store.last_run(name)
+    if held is None or held < newest:
+        wide = reports.sales_wide_table(fact, dims)
+        location = wh.store.write_version(wide, name, newest)
+        wh.store.log_runs(name, [newest], location, layer="gold", description="Sales lines with attributes as ordered",
+                          schema=wide.schema)
+    return wh.store.read(name)
+
+
 def approx_total_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.approx_total_orders(_wh(spark, source_dir).fact_sales())
 

@@ -182,13 +182,6 @@ def schema_sync(target: DataFrame, batch_schema: StructType) -> DataFrame:
     return target.select(*cols)
 
 
-def lookback_filter(src: DataFrame, src_col: str, high_water, days: int) -> DataFrame:
-    """Rows after ``high_water`` minus ``days``; pairs with a merge to take late rows."""
-    if high_water is None:
-        return src
-    return src.filter(F.col(src_col) > F.date_sub(F.lit(high_water), days))
-
-
 def trailing_days(df: DataFrame, col: str, run_ts, days: int = 7) -> DataFrame:
     """Rows strictly after ``run_ts`` minus ``days`` days, with no upper bound."""
     since = F.lit(run_ts).cast("timestamp") - F.expr(f"INTERVAL {int(days)} DAYS")

@@ -159,11 +159,6 @@ def scd2_apply(
     return versions
 
 
-def current_rows(history: DataFrame, valid_to: str = "valid_to") -> DataFrame:
-    """Open versions: those with no end time."""
-    return history.filter(F.col(valid_to).isNull())
-
-
 def as_of(history: DataFrame, instant, valid_from: str = "valid_from",
           valid_to: str = "valid_to") -> DataFrame:
     """The version of each key valid at ``instant``: ``[valid_from, valid_to)``."""

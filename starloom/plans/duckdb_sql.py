@@ -828,3 +828,87 @@ LOOKUP_CONFLICTS_SQL = " UNION ALL ".join([
     _conflicts("product_subcategory_lookup", SUBCATEGORY_COLS, "product_subcategory_key"),
     _conflicts("territory_lookup", TERRITORY_COLS, "sales_territory_key"),
 ])
+
+STG_SALES_LOOKBACK_SQL = f"""
+WITH complete AS (
+    SELECT * FROM sales_extract
+    WHERE OrderDate IS NOT NULL AND OrderNumber IS NOT NULL AND ProductKey IS NOT NULL AND OrderLineItem IS NOT NULL
+),
+marks AS (
+    SELECT ExtractedAt, max(newest) OVER (ORDER BY ExtractedAt ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS held
+    FROM (SELECT ExtractedAt, max(OrderDate) AS newest FROM complete GROUP BY ExtractedAt)
+)
+SELECT OrderDate AS order_date, StockDate AS stock_date, {_t('OrderNumber')} AS order_number, ProductKey AS product_key,
+       CustomerKey AS customer_key, TerritoryKey AS territory_key, OrderLineItem AS order_line_item,
+       OrderQuantity AS order_quantity, ExtractedAt AS _extracted_at
+FROM complete JOIN marks USING (ExtractedAt)
+WHERE held IS NULL OR OrderDate > held - 186
+QUALIFY row_number() OVER (
+    PARTITION BY OrderDate, {_t('OrderNumber')}, OrderLineItem, ProductKey
+    ORDER BY ExtractedAt DESC, OrderQuantity DESC NULLS LAST, StockDate DESC NULLS LAST,
+             CustomerKey DESC NULLS LAST, TerritoryKey DESC NULLS LAST) = 1"""
+
+DIM_CUSTOMERS_REFRESH_SQL = DIM_CUSTOMERS_SQL
+
+CUSTOMER_COHORT_RETENTION_SQL = _with(STG_SALES_CTE, """
+firsts AS (
+    SELECT customer_key, date_trunc('month', min(order_date)) AS cohort
+    FROM stg_sales WHERE customer_key IS NOT NULL GROUP BY 1
+),
+sizes AS (SELECT cohort, count(*) AS n FROM firsts GROUP BY 1)""") + """
+SELECT CAST(cohort AS DATE) AS cohort_month, date_diff('month', cohort, order_date) AS months_since, n AS cohort_size,
+       count(DISTINCT customer_key) AS active_customers, count(DISTINCT customer_key) / n AS retention_rate
+FROM stg_sales JOIN firsts USING (customer_key) JOIN sizes USING (cohort)
+GROUP BY cohort, 2, n"""
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = _with(STG_SALES_CTE, """
+held AS (SELECT DISTINCT order_number, product_key FROM stg_sales),
+single AS (SELECT product_key, count(*) AS n FROM held GROUP BY 1)""") + """
+SELECT a.product_key AS product_a, b.product_key AS product_b, count(*) AS orders_together,
+       x.n AS orders_a, y.n AS orders_b,
+       count(*) * (SELECT count(DISTINCT order_number) FROM held) / (x.n * y.n) AS lift
+FROM held a JOIN held b ON a.order_number = b.order_number AND a.product_key < b.product_key
+JOIN single x ON x.product_key = a.product_key JOIN single y ON y.product_key = b.product_key
+GROUP BY 1, 2, 4, 5"""
+
+FACT_RETURNS_BY_PRODUCT_MONTH_SQL = _with(f"lines AS ({UPSERT_SALES_LINES_SQL})", *PRODUCT_CHAIN, *CATEGORY_CHAIN, f"""
+returned AS (SELECT DISTINCT * FROM return_lines_extract),
+owned AS (
+    SELECT coalesce(r.ReturnQuantity, 0) AS quantity, l.order_date, l.product_key
+    FROM returned r LEFT JOIN (
+        SELECT * FROM lines QUALIFY row_number() OVER (
+            PARTITION BY order_number, order_line_item ORDER BY order_date, product_key) = 1
+    ) l ON l.order_number = {_t('r.OrderNumber')} AND l.order_line_item = r.OrderLineItem
+),
+moved AS (
+    SELECT product_key, order_date, coalesce(order_quantity, 0) AS sold, 0 AS returned FROM lines
+    UNION ALL SELECT product_key, order_date, 0, quantity FROM owned
+)""") + """
+SELECT category_name, CAST(date_trunc('month', order_date) AS DATE) AS order_month,
+       CAST(sum(sold) AS BIGINT) AS sold_quantity, CAST(sum(returned) AS BIGINT) AS returned_quantity,
+       CASE WHEN sum(sold) <> 0 THEN sum(returned) / sum(sold) END AS return_rate
+FROM moved LEFT JOIN product_category USING (product_key)
+GROUP BY 1, 2"""
+
+
+def _as_ordered(alias: str, dim: str, source_key: str, key: str) -> str:
+    """Join of a fact line to the last version before its day ended, else to the first."""
+    held = f"{dim}.{source_key} = {key}"
+    before = f"{dim}._valid_from < timezone('UTC', CAST(order_date + 1 AS TIMESTAMP))"
+    return (f"LEFT JOIN LATERAL (SELECT * FROM {dim} WHERE {held} ORDER BY {before} DESC, "
+            f"CASE WHEN {before} THEN -epoch_us(_valid_from) ELSE epoch_us(_valid_from) END LIMIT 1) {alias} ON true")
+
+
+SALES_WIDE_TABLE_SQL = _with(*SALES_FACT_CHAIN, *CATEGORY_CHAIN[:-1], SNAP_CUSTOMERS_CTE, DIM_CUSTOMERS_CTE,
+                             SNAP_TERRITORIES_CTE, DIM_TERRITORY_CTE) + f"""
+SELECT sale_key, order_date, year(order_date) - CAST(month(order_date) < 4 AS INT) AS fiscal_year,
+       (month(order_date) + 8) % 12 + 1 AS fiscal_month, order_number, order_line_item,
+       p.product_key AS product_version_key, p.product_name, p.product_brand, s.subcategory_name, c.category_name,
+       u.customer_key AS customer_version_key, u.customer_segment, u.income_tier,
+       t.territory_key AS territory_version_key, t.region, t.country, order_quantity, revenue, profit
+FROM fact_sales f
+{_as_ordered('p', 'dim_products', 'source_product_key', 'f.product_key')}
+{_as_ordered('s', 'dim_product_subcategories', 'source_product_subcategory_key', 'p.product_subcategory_key')}
+{_as_ordered('c', 'dim_product_categories', 'source_category_key', 's.product_category_key')}
+{_as_ordered('u', 'dim_customers', 'source_customer_key', 'f.customer_key')}
+{_as_ordered('t', 'dim_territory', 'source_territory_key', 'f.territory_key')}"""

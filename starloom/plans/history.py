@@ -17,6 +17,11 @@ from starloom.plans.staging import BATCH, LOADED, LookupSpec, batch_times, pendi
 from starloom.sources.store import TableStore, overwrite_partitions
 
 
+#: Partition of a version: the run that closed it in microseconds, or ``OPEN``.
+ENDED = "_ended"
+OPEN = "open"
+
+
 def snapshot_table(spec: LookupSpec) -> str:
     return spec.table.replace("stg_", "snap_")
 
@@ -70,12 +75,19 @@ def write_quarantine(store: TableStore, spec: LookupSpec, pending: DataFrame) ->
                          f"{store.path(snapshot_table(spec))}_quarantine", [LOADED])
 
 
+def read_history(store: TableStore, spec: LookupSpec, raw: DataFrame) -> DataFrame:
+    """The history written so far; empty before the first run."""
+    held = store.read(snapshot_table(spec))
+    return history_all_runs(spec, raw.limit(0)) if held is None else held.drop(ENDED)
+
+
 def snapshot(store: TableStore, spec: LookupSpec, raw: DataFrame, quarantine: bool = True) -> DataFrame:
     """Apply pending extracts one run at a time, writing the history after each.
 
-    Each run reads the history written by the previous one, so the plan never
-    grows with the number of runs, and a stop resumes at the next unapplied
-    extract.  Conflicting rows go to ``<snapshot>_quarantine``.
+    Each run reads only the open versions. It writes them anew and adds the
+    versions that it closed as a partition of their own; those closed earlier
+    are neither read nor written. A stop resumes at the next unapplied extract.
+    Conflicting rows go to ``<snapshot>_quarantine``.
     """
     table = snapshot_table(spec)
     last, _ = store.last_run(table)
@@ -84,16 +96,14 @@ def snapshot(store: TableStore, spec: LookupSpec, raw: DataFrame, quarantine: bo
     if runs and quarantine:
         write_quarantine(store, spec, pending)
     for run in runs:
-        batch = pending.filter(F.col(BATCH) == F.lit(run))
-        history = store.read(table)
-        new = history_all_runs(spec, batch, history)
-        location = store.write_version(new, table, run)
+        held = store.read(table)
+        still_open = None if held is None else held.filter(F.col(ENDED) == OPEN).drop(ENDED)
+        new = history_all_runs(spec, pending.filter(F.col(BATCH) == F.lit(run)), still_open)
+        new = new.withColumn(ENDED, F.coalesce(F.unix_micros("valid_to").cast("string"), F.lit(OPEN)))
+        location, partitions = store.replace_partitions(new, table, ENDED, replaced=[OPEN])
         store.log_runs(table, [run], location, layer="silver",
-                       description=f"Type-2 history of {spec.extract}", schema=new.schema)
-    out = store.read(table)
-    if out is None:
-        out = history_all_runs(spec, raw.limit(0))
-    return out
+                       description=f"Type-2 history of {spec.extract}", schema=new.schema, partitions=partitions)
+    return read_history(store, spec, raw)
 
 
 def lookup_conflicts(spec: LookupSpec, raw: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import fiscal_month, fiscal_year, month_start
+from starloom.functions.text import trim_ws
 from starloom.operators.joins import lookup_current
 from starloom.plans.calendar import CALENDAR_START, calendar_columns, days_between
 
@@ -269,3 +270,123 @@ def duplicate_sales_lines(stg_sales: DataFrame) -> DataFrame:
         .agg(F.sum("_n").cast("bigint").alias("row_count"), F.count(F.lit(1)).alias("distinct_versions"))
         .filter(F.col("row_count") > 1)
     )
+
+
+def customer_cohort_retention(stg_sales: DataFrame) -> DataFrame:
+    """How many customers of each first-order month order again in each later month.
+
+    A customer's months fit into one small set, so the lines are shuffled once.
+    """
+    months = F.collect_set(month_start("order_date"))
+    customers = stg_sales.filter(F.col("customer_key").isNotNull()).groupBy("customer_key").agg(months.alias("_months"))
+    active = customers.select(F.array_min("_months").alias("cohort_month"), F.explode("_months").alias("_month"))
+    since = F.months_between("_month", "cohort_month").cast("bigint").alias("months_since")
+    counts = active.groupBy("cohort_month", since).agg(F.count(F.lit(1)).alias("active_customers"))
+    # Every customer of a cohort is active in month 0.
+    size = F.max(F.when(F.col("months_since") == 0, F.col("active_customers"))).over(Window.partitionBy("cohort_month"))
+    return counts.select(
+        "cohort_month", "months_since", size.alias("cohort_size"), "active_customers",
+        (F.col("active_customers") / size).alias("retention_rate"),
+    )
+
+
+def products_bought_together(stg_sales: DataFrame) -> DataFrame:
+    """Pairs of products that share an order, and their lift over chance.
+
+    Lines are shuffled once into baskets of distinct products. Pairs leave a
+    basket one by one and are counted in part before they are shuffled.
+    """
+    baskets = stg_sales.groupBy("order_number").agg(F.collect_set("product_key").alias("_basket"))
+    held = baskets.select(F.explode("_basket").alias("_product")).groupBy("_product").agg(F.count(F.lit(1)).alias("_orders"))
+    pairs = (
+        baskets.select("_basket", F.explode("_basket").alias("product_a"))
+        .select("product_a", F.explode(F.filter("_basket", lambda other: other > F.col("product_a"))).alias("product_b"))
+        .groupBy("product_a", "product_b")
+        .agg(F.count(F.lit(1)).alias("orders_together"))
+    )
+    for side in ("a", "b"):
+        own = held.select(F.col("_product").alias(f"product_{side}"), F.col("_orders").alias(f"orders_{side}"))
+        pairs = pairs.join(own, f"product_{side}")
+    total = stg_sales.agg(F.count_distinct("order_number")).first()[0]
+    by_chance = F.col("orders_a").cast("double") * F.col("orders_b")
+    return pairs.select(
+        "product_a", "product_b", "orders_together", "orders_a", "orders_b",
+        (F.col("orders_together").cast("double") * total / by_chance).alias("lift"),
+    )
+
+
+def returns_by_product_month(lines: DataFrame, return_lines: DataFrame, categories: DataFrame) -> DataFrame:
+    """Sold and returned quantity per category and month of the order.
+
+    A return belongs to the line with its order number and line item; of
+    several, to the earliest, then to the smallest product. Returns without a
+    line have neither category nor month.
+    """
+    order_line = ["order_number", "order_line_item"]
+    quantity = F.sum(F.coalesce("ReturnQuantity", F.lit(0))).alias("returned_quantity")
+    returned = (
+        return_lines.distinct()
+        .groupBy(trim_ws(F.col("OrderNumber")).alias("order_number"), F.col("OrderLineItem").alias("order_line_item"))
+        .agg(quantity)
+    )
+    owners = lines.groupBy(*order_line).agg(F.min(F.struct("order_date", "product_key")).alias("_line"))
+    line_month = month_start("order_date").alias("order_month")
+    none = F.lit(0).cast("bigint")
+    returned = returned.join(owners, order_line, "left").select(
+        F.col("_line.order_date").alias("order_date"), F.col("_line.product_key").alias("product_key"), "returned_quantity"
+    )
+    both = lines.select("product_key", line_month, F.coalesce("order_quantity", none).alias("_sold"), none.alias("_returned")).unionByName(
+        returned.select("product_key", line_month, none.alias("_sold"), F.col("returned_quantity").alias("_returned"))
+    )
+    totals = [F.sum("_sold").alias("_sold"), F.sum("_returned").alias("_returned")]
+    per_product = both.groupBy("product_key", "order_month").agg(*totals)
+    per_category = per_product.join(categories, "product_key", "left").groupBy("category_name", "order_month").agg(*totals)
+    return per_category.select(
+        "category_name", "order_month", F.col("_sold").alias("sold_quantity"), F.col("_returned").alias("returned_quantity"),
+        F.when(F.col("_sold") != 0, F.col("_returned") / F.col("_sold")).alias("return_rate"),
+    )
+
+
+def _in_force(rows: DataFrame, dim: DataFrame, key: str, source_key: str, columns: dict[str, str]) -> DataFrame:
+    """Rows with columns of the version of ``key`` in force when their order day ended.
+
+    A key's first version also holds for the days before it. A key has few
+    versions, so the join on it stays linear in the rows.
+    """
+    versions = Window.partitionBy(source_key).orderBy("_valid_from")
+    day = F.to_date("_valid_from")
+    spans = dim.filter(F.col(source_key).isNotNull()).select(
+        F.col(source_key).alias("_key"),
+        F.when(F.row_number().over(versions) > 1, day).alias("_first_day"),
+        F.lead(day).over(versions).alias("_next_day"),
+        *[F.col(c).alias(name) for c, name in columns.items()],
+    )
+    on = (
+        (F.col(key) == F.col("_key"))
+        & (F.col("_first_day").isNull() | (F.col("order_date") >= F.col("_first_day")))
+        & (F.col("_next_day").isNull() | (F.col("order_date") < F.col("_next_day")))
+    )
+    return rows.join(spans, on, "left").drop("_key", "_first_day", "_next_day")
+
+
+def sales_wide_table(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    """Every fact line with the attributes that held when it was ordered."""
+    lines = fact.select("sale_key", "order_date", "order_number", "order_line_item", "product_key", "customer_key",
+                        "territory_key", "order_quantity", "revenue", "profit")
+    lines = _in_force(lines, dims["dim_products"], "product_key", "source_product_key", {
+        "product_key": "product_version_key", "product_name": "product_name", "product_brand": "product_brand",
+        "product_subcategory_key": "_subcategory"})
+    lines = _in_force(lines, dims["dim_product_subcategories"], "_subcategory", "source_product_subcategory_key", {
+        "subcategory_name": "subcategory_name", "product_category_key": "_category"})
+    lines = _in_force(lines, dims["dim_product_categories"], "_category", "source_category_key", {
+        "category_name": "category_name"})
+    lines = _in_force(lines, dims["dim_customers"], "customer_key", "source_customer_key", {
+        "customer_key": "customer_version_key", "customer_segment": "customer_segment", "income_tier": "income_tier"})
+    lines = _in_force(lines, dims["dim_territory"], "territory_key", "source_territory_key", {
+        "territory_key": "territory_version_key", "region": "region", "country": "country"})
+    return lines.select(
+        "sale_key", "order_date", fiscal_year("order_date").alias("fiscal_year"), fiscal_month("order_date").alias("fiscal_month"),
+        "order_number", "order_line_item", "product_version_key", "product_name", "product_brand", "subcategory_name",
+        "category_name", "customer_version_key", "customer_segment", "income_tier", "territory_version_key", "region",
+        "country", "order_quantity", "revenue", "profit",
+    )

@@ -15,8 +15,15 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.incremental import latest_per_key, merge_upsert, require_columns, schema_sync
-from starloom.plans.staging import BATCH, LOADED, batch_times, pending_batches, sales_columns
+from starloom.operators.incremental import (
+    batch_high_water,
+    latest_per_key,
+    merge_upsert,
+    require_columns,
+    rows_after_marks,
+    schema_sync,
+)
+from starloom.plans.staging import BATCH, LOADED, batch_times, held_high_water, pending_batches, sales_columns
 from starloom.sources.store import TableStore
 
 UPSERT_REQUIRED = ("OrderDate", "OrderNumber", "ProductKey", "OrderLineItem")
@@ -45,9 +52,19 @@ def rows_missing_key(raw: DataFrame) -> DataFrame:
     return raw.filter(missing)
 
 
-def load_upsert(store: TableStore, raw: DataFrame, table: str = "stg_sales_lines") -> DataFrame:
+def within_lookback(store: TableStore, table: str, rows: DataFrame, days: int) -> DataFrame:
+    """Rows dated after the high-water date held before their batch's run, less ``days``."""
+    marks = batch_high_water(rows, LOADED, "order_date", held_high_water(store, table, "order_date"))
+    return rows_after_marks(rows, marks.withColumn("high_water", F.date_sub("high_water", days)), LOADED, "order_date")
+
+
+def load_upsert(store: TableStore, raw: DataFrame, table: str = "stg_sales_lines",
+                lookback_days: int | None = None) -> DataFrame:
     """Merge pending batches into ``table`` on the line key.
 
+    With ``lookback_days`` a batch's lines count only if they are dated after
+    the table's latest date before the run, less these days.
+
     The table is partitioned by order month; a run rewrites only the months
     its batches touch.  The merged months are a new commit that counts once it
     is logged; files that are there stay as they are.  Rows
@@ -57,7 +74,10 @@ def load_upsert(store: TableStore, raw: DataFrame, table: str = "stg_sales_lines
     pending = pending_batches(raw, last)
     runs = batch_times(pending)
     if runs:
-        winners = upsert_lines(keyed_lines(pending)).withColumn(MONTH, F.trunc("order_date", "month"))
+        lines = keyed_lines(pending)
+        if lookback_days is not None:
+            lines = within_lookback(store, table, lines, lookback_days)
+        winners = upsert_lines(lines).withColumn(MONTH, F.trunc("order_date", "month"))
         held = store.read(table)
         merged = winners
         if held is not None:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from starloom.operators.checks import Check, check_report
 from starloom.plans import calendar, dimensions, facts, marts
-from starloom.plans.history import history_all_runs, snapshot, snapshot_table, write_quarantine
+from starloom.plans.history import snapshot, snapshot_table, write_quarantine
 from starloom.plans.staging import (
     BATCH,
     CATEGORIES,
@@ -29,10 +29,12 @@ from starloom.plans.staging import (
     SUBCATEGORIES,
     TERRITORIES,
     LookupSpec,
+    batch_times,
     held_high_water,
     load_lookup,
     load_returns,
     load_sales,
+    pending_batches,
 )
 from starloom.sources.extracts import read_extract
 from starloom.sources.store import TableStore
@@ -69,16 +71,19 @@ class DimensionSpec:
     key: str
     cluster_by: tuple[str, ...]
     description: str
+    by_run: bool = False
 
 
 DIMENSIONS = {
     "dim_customers": DimensionSpec(
         "dim_customers", CUSTOMERS, "customer_key", ("last_name", "income_tier_sort"),
         "One row per customer version with names, age, e-mail domain, income tier and segment",
+        by_run=True,
     ),
     "dim_products": DimensionSpec(
         "dim_products", PRODUCTS, "product_key", ("product_brand", "product_color", "product_sku"),
         "One row per product version with brand, margins, size and style labels and price category",
+        by_run=True,
     ),
     "dim_product_categories": DimensionSpec(
         "dim_product_categories", CATEGORIES, "product_category_key",
@@ -145,14 +150,22 @@ class Warehouse:
     def stg_returns(self) -> DataFrame:
         return load_returns(self.store, self.extract("returns_extract"))
 
-    def history(self, spec: LookupSpec) -> DataFrame:
-        if spec is PRODUCTS:
-            self.dim_products_refresh()
-            out = self.store.read(snapshot_table(spec))
-            if out is None:
-                out = history_all_runs(spec, self.extract(spec.extract).limit(0))
-            return out
-        return snapshot(self.store, spec, self.extract(spec.extract))
+    def history(self, lookup: LookupSpec) -> DataFrame:
+        """Type-2 history of a lookup.
+
+        Dimensions that follow their extracts ``by_run`` are merged after each
+        run of the history, the others when they are read.
+        """
+        raw = self.extract(lookup.extract)
+        name = next(n for n, spec in DIMENSIONS.items() if spec.lookup is lookup)
+        last, _ = self.store.last_run(snapshot_table(lookup))
+        pending = pending_batches(raw, last)
+        runs = batch_times(pending) if DIMENSIONS[name].by_run else []
+        if runs:
+            write_quarantine(self.store, lookup, pending)
+        for run in runs:
+            self._merge_dimension(name, snapshot(self.store, lookup, raw.filter(F.col(BATCH) <= F.lit(run)), quarantine=False))
+        return snapshot(self.store, lookup, raw)
 
     # -- gold: dimensions --------------------------------------------------
     def _build_dimension(self, name: str, history: DataFrame) -> DataFrame:
@@ -175,73 +188,35 @@ class Warehouse:
         return df.drop(DAY)
 
     def dimension(self, name: str) -> DataFrame:
-        """The dimension, refreshed from its history when the history has moved on.
-
-        Only versions that are new or whose end changed are merged, and only
-        the day partitions holding them are rewritten.
-        """
-        if name == "dim_products":
-            return self.dim_products_refresh()
-        spec = DIMENSIONS[name]
-        history = self.history(spec.lookup)
-        hist_run, _ = self.store.last_run(snapshot_table(spec.lookup))
-        dim_run, _ = self.store.last_run(name)
-        if hist_run is not None and (dim_run is None or dim_run < hist_run):
-            self._merge_dimension(name, history, hist_run)
+        """The dimension, with all that its history has gained merged into it."""
+        history = self.history(DIMENSIONS[name].lookup)
+        self._merge_dimension(name, history)
         out = self._read_dimension(name)
-        if out is None:
-            out = self._build_dimension(name, history.limit(0))
-        return out
+        return self._build_dimension(name, history.limit(0)) if out is None else out
 
-    def dim_products_refresh(self) -> DataFrame:
-        """Product history and dimension, advanced one product extract at a time.
+    def _merge_dimension(self, name: str, history: DataFrame) -> None:
+        """Merge versions opened or closed since the last merge, if there was a run since.
 
-        After each snapshot run the dimension merges, on its version key, every
-        version that is new or whose end changed; only the day partitions those
-        versions live in are rewritten.
+        Only the day partitions that hold such versions are read and written.
         """
-        spec = DIMENSIONS["dim_products"]
-        raw = self.extract(PRODUCTS.extract)
-        hist_table = snapshot_table(PRODUCTS)
-        last, _ = self.store.last_run(hist_table)
-        pending = raw if last is None else raw.filter(F.col(BATCH) > F.lit(last))
-        runs = [r[0] for r in pending.select(BATCH).distinct().orderBy(BATCH).collect()]
-        if runs:
-            write_quarantine(self.store, PRODUCTS, pending)
-        for run in runs:
-            history = snapshot(self.store, PRODUCTS, raw.filter(F.col(BATCH) <= F.lit(run)),
-                               quarantine=False)
-            self._merge_dimension("dim_products", history, run)
-        # A stop between a snapshot run and its merge leaves the merge pending.
-        hist_run, _ = self.store.last_run(hist_table)
-        dim_run, _ = self.store.last_run("dim_products")
-        if hist_run is not None and (dim_run is None or dim_run < hist_run):
-            self._merge_dimension("dim_products", self.store.read(hist_table), hist_run)
-        out = self._read_dimension("dim_products")
-        if out is None:
-            out = self._build_dimension("dim_products", history_all_runs(PRODUCTS, raw.limit(0)))
-        return out
-
-    def _merge_dimension(self, name: str, history: DataFrame, run: dt.datetime) -> None:
         spec = DIMENSIONS[name]
-        key = spec.key
-        fresh = self._build_dimension(name, history).withColumn(DAY, F.to_date("_valid_from"))
+        run, _ = self.store.last_run(snapshot_table(spec.lookup))
+        last, _ = self.store.last_run(name)
+        if run is None or (last is not None and last >= run):
+            return
+        if last is not None:
+            history = history.filter((F.col("valid_from") > F.lit(last)) | (F.col("valid_to") > F.lit(last)))
+        merged = changed = self._build_dimension(name, history).withColumn(DAY, F.to_date("_valid_from"))
         existing = self.store.read(name)
-        merged = fresh
         if existing is not None:
-            held = existing.select(F.col(key).alias("_k"), F.col("_valid_to").alias("_vt"))
-            changed = fresh.join(
-                held,
-                (F.col(key) == F.col("_k")) & F.col("_valid_to").eqNullSafe(F.col("_vt")),
-                "left_anti",
-            )
-            touched = changed.select(DAY).distinct()
-            kept = existing.join(touched, DAY, "left_semi").join(changed.select(key), key, "left_anti")
-            merged = kept.select(*fresh.columns).unionByName(changed)
+            # Versions start at runs, so these days are few.
+            days = [row[0] for row in history.select(F.to_date("valid_from")).distinct().collect()]
+            kept = existing.filter(F.col(DAY).isin(days)).join(changed.select(spec.key), spec.key, "left_anti")
+            merged = kept.select(*changed.columns).unionByName(changed)
         location, partitions = self.store.replace_partitions(merged, name, DAY, list(spec.cluster_by))
         self.store.log_runs(name, [run], location, layer="gold", description=spec.description,
                             partitioned_by=["day(_valid_from)"], clustered_by=list(spec.cluster_by),
-                            schema=fresh.schema, partitions=partitions)
+                            schema=changed.schema, partitions=partitions)
 
     def dim_dates(self) -> DataFrame:
         """The calendar through the end of the ``as_of`` year, extended when needed."""

@@ -60,6 +60,10 @@ EXTRACT_SCHEMAS: dict[str, StructType] = {
         ("ReturnDate", DT), ("TerritoryKey", L), ("ProductKey", L),
         ("ReturnQuantity", L), ("ExtractedAt", T),
     ),
+    "return_lines_extract": _schema(
+        ("ReturnKey", L), ("ReturnDate", DT), ("OrderNumber", S), ("OrderLineItem", L),
+        ("ProductKey", L), ("ReturnQuantity", L), ("ExtractedAt", T),
+    ),
     "job_history": _schema(
         ("job_id", S), ("user_email", S), ("creation_time", T), ("statement_type", S),
         ("state", S), ("total_bytes_processed", L), ("total_slot_ms", L),

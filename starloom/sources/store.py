@@ -33,6 +33,7 @@ import json
 import logging
 import re
 import uuid
+from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
@@ -112,7 +113,7 @@ _READ_CACHE_SIZE = 64
 
 
 #: Raised by hand when tables written under the old rules must not be added to.
-RULES_VERSION = 3
+RULES_VERSION = 4
 
 
 def _slug(text: str) -> str:
@@ -231,9 +232,6 @@ class TableStore:
     def is_applied(self, table: str, run_ts: dt.datetime) -> bool:
         return any(r[0] == table and r[1] == run_ts for r in self._runs())
 
-    def applied_runs(self, table: str) -> DataFrame:
-        return self.run_log().filter(F.col("table") == table).select("run_ts").distinct()
-
     def read(self, table: str, schema: StructType | None = None) -> DataFrame | None:
         """Current content of ``table``; None if nothing was committed yet.
 
@@ -346,18 +344,21 @@ class TableStore:
         return location, commit
 
     def replace_partitions(self, df: DataFrame, table: str, field: str,
-                           cluster_by: list[str] | None = None) -> tuple[str, dict[str, str]]:
+                           cluster_by: list[str] | None = None,
+                           replaced: Sequence[str] = ()) -> tuple[str, dict[str, str]]:
         """Write whole new partitions of ``table``; returns (location, partitions) for the log.
 
         ``field``, the last column of ``df``, names the partitions and is never
-        NULL. Until the partitions are logged, readers see the old ones.
+        NULL. Partitions in ``replaced`` end even if ``df`` has no rows for
+        them. Until the new ones are logged, readers see the old ones.
         """
         location, commit = f"{self.path(table)}/data", uuid.uuid4().hex
         folder = f"{location}/{COMMIT}={commit}"
         write_table(df, folder, "overwrite", [field], cluster_by)
         written = self.try_read(folder, df.schema)
         values = [] if written is None else written.select(F.col(field).cast("string")).distinct().collect()
-        return location, self.partitions(table) | {row[0]: commit for row in values}
+        kept = {value: held for value, held in self.partitions(table).items() if value not in replaced}
+        return location, kept | {row[0]: commit for row in values}
 
 
 def write_table(df: DataFrame, location: str, mode: str,
@@ -366,7 +367,9 @@ def write_table(df: DataFrame, location: str, mode: str,
                 dynamic_overwrite: bool = False) -> None:
     """Write Parquet, partitioned and clustered as asked.
 
-    Rows are range-partitioned on the partition and cluster columns and sorted
+    Without cluster columns, rows of a partition are brought together, and
+    adaptive execution splits large partitions into several tasks. With them,
+    rows are range-partitioned on the partition and cluster columns and sorted
     within each task, so a day partition is written by few tasks, a hot day is
     split across tasks instead of landing in one, and row groups carry tight
     min/max statistics on the cluster columns for data skipping.
@@ -375,7 +378,9 @@ def write_table(df: DataFrame, location: str, mode: str,
     cluster_by = cluster_by or []
     order = partition_by + [c for c in cluster_by if c not in partition_by]
     out = df
-    if order:
+    if partition_by and not cluster_by:
+        out = out.hint("rebalance", *[F.col(c) for c in partition_by])
+    elif order:
         out = out.repartitionByRange(*order).sortWithinPartitions(*order)
     writer = out.write.mode(mode)
     if dynamic_overwrite:

@@ -12,7 +12,7 @@ import duckdb
 EXTRACTS = [
     "product_category_lookup", "product_subcategory_lookup", "territory_lookup", "product_lookup",
     "customer_lookup", "sales_extract", "returns_extract", "job_history", "table_storage",
-    "catalog_columns", "metrics_history", "lineage_edges",
+    "catalog_columns", "metrics_history", "lineage_edges", "return_lines_extract",
 ]
 
 

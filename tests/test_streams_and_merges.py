@@ -80,7 +80,7 @@ def test_refresh_rewrites_only_touched_partitions(spark):
     for name in ("product_lookup",):
         raw.filter(F.col("ExtractedAt") <= F.lit(runs[1])).write.parquet(f"{landing}/{name}.parquet")
     wh = Warehouse(spark, landing, store=TableStore.scratch(spark, "refresh"))
-    wh.dim_products_refresh()
+    wh.dimension("dim_products")
     data = f"{wh.store.path('dim_products')}/data"
 
     def files():
@@ -97,7 +97,7 @@ def test_refresh_rewrites_only_touched_partitions(spark):
     raw.filter(F.col("ExtractedAt") == F.lit(runs[2])).write.mode("append").parquet(
         f"{landing}/product_lookup.parquet")
     wh2 = Warehouse(spark, landing, store=TableStore(spark, wh.store.root))
-    dim_after = wh2.dim_products_refresh().collect()
+    dim_after = wh2.dimension("dim_products").collect()
     after = files()
     touched = {
         r["_valid_from"].date().isoformat()

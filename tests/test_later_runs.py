@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from starloom.__main__ import main
 from starloom.operators.graph import ancestors, build_layers
+from starloom.plans.history import OPEN, snapshot
 from starloom.plans.reports import daily_sales_calendar
-from starloom.plans.staging import load_sales, rebuild_sales
+from starloom.plans.staging import TERRITORIES, load_sales, rebuild_sales
 from starloom.plans.upsert import load_upsert
 from starloom.plans.warehouse import Clock, Warehouse
 from starloom.sources.extracts import read_extract
@@ -111,3 +112,19 @@ def test_command_line_lands_a_csv_file_once_and_takes_a_date(spark, tmp_path):
     finally:
         spark.conf.unset("spark.starloom.date")
     assert rows(read_extract(spark, str(tmp_path), "lineage_edges")) == ["Row(model='a', source_model='b')"]
+
+
+def test_versions_closed_earlier_are_not_written_again(spark):
+    at = [dt.datetime(2023, month, 1) for month in (1, 2, 3, 4)]
+    regions = [(1, "North", at[0]), (1, "South", at[1]), (2, "West", at[1]), (1, "East", at[2]), (2, "West", at[2]), (None, "Gone", at[3])]
+    raw = spark.createDataFrame([(key, region, "A", "B", time) for key, region, time in regions],
+                                "SalesTerritoryKey long, Region string, Country string, Continent string, ExtractedAt timestamp")
+    store, held = TableStore.scratch(spark, "history"), []
+    for time in at[1:]:
+        history = snapshot(store, TERRITORIES, raw.filter(F.col("ExtractedAt") <= F.lit(time)))
+        held.append(store.partitions("snap_territory"))
+    for before, after in zip(held, held[1:]):
+        assert before.items() - {(OPEN, before[OPEN])} < after.items()
+    assert OPEN not in held[-1]
+    found = {(r.region, r.valid_from, r.valid_to) for r in history.collect()}
+    assert found == {("North", at[0], at[1]), ("South", at[1], at[2]), ("East", at[2], at[3]), ("West", at[1], at[3])}

@@ -18,6 +18,9 @@ from starloom.llm.scratch import Scratch
 from starloom.llm.secret_scan import redact_secrets, scan_secrets
 from starloom.llm.toxicity import toxicity_score, train_toxicity
 
+#: Hundredths of shared shingles from which on two documents count as near duplicates.
+NEAR_PERCENT = 80
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the toxicity model, trained on the folder's labels, doesn't reject."""
@@ -27,7 +30,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The document with the smallest id of each group of near duplicates."""
-    copies = near_duplicates(docs).filter("not kept").select("doc_id")
+    copies = near_duplicates(docs, percent=NEAR_PERCENT).filter("not kept").select("doc_id")
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
 

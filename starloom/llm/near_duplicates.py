@@ -34,7 +34,8 @@ from starloom.llm.components import connected_components
 from starloom.llm.scratch import Scratch
 from starloom.llm.words import mix, shingles
 
-BANDS, BAND_ROWS = 20, 6
+#: Hash functions of a signature; bands share them out.
+SIGNATURE_VALUES = 120
 PERCENT = 85
 MISS = 1e-4
 #: Signature values compared between two looks at the posterior.
@@ -42,7 +43,7 @@ BATCH = 24
 #: Shingles that one block of a group may hold; 8 bytes each, in one task.
 BLOCK_SHINGLES = 4_000_000
 
-_SEEDS = mix(np.arange(1, BANDS * BAND_ROWS + 1, dtype=np.uint64)) | np.uint64(1)
+_SEEDS = mix(np.arange(1, SIGNATURE_VALUES + 1, dtype=np.uint64)) | np.uint64(1)
 
 
 def signature(found: np.ndarray) -> np.ndarray:
@@ -53,25 +54,41 @@ def signature(found: np.ndarray) -> np.ndarray:
     return low
 
 
-def band_hashes(values: np.ndarray) -> np.ndarray:
+def rows_in_band(percent: int, miss: float) -> int:
+    """The longest bands that a pair at the threshold shares none of with a chance of at most ``miss``.
+
+    Long bands bring fewer unlike documents together: 85 percent allows 20
+    bands of 6 rows, 80 percent 24 bands of 5.
+    """
+    for rows in range(SIGNATURE_VALUES, 1, -1):
+        if (1 - (percent / 100) ** rows) ** (SIGNATURE_VALUES // rows) <= miss:
+            return rows
+    return 1
+
+
+def band_hashes(values: np.ndarray, band_rows: int) -> np.ndarray:
     """One hash for each band of a signature; bands differ in their hashes."""
-    rows = (values.reshape(BANDS, BAND_ROWS) * _SEEDS[:BAND_ROWS]).sum(axis=1, dtype=np.uint64)
-    return mix(rows + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
+    bands = len(values) // band_rows
+    rows = (values[: bands * band_rows].reshape(bands, band_rows) * _SEEDS[:band_rows]).sum(axis=1, dtype=np.uint64)
+    return mix(rows + np.arange(bands, dtype=np.uint64)).view(np.int64)
 
 
-def _sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        rows = []
-        for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-            found = shingles(text)
-            if len(found):
-                # Two sums of differently mixed shingles name the set by 128 bits.
-                name = (mix(found).sum(dtype=np.uint64), mix(found ^ _SEEDS[0]).sum(dtype=np.uint64))
-                rows.append((doc_id, len(found), *np.array(name).view(np.int64), band_hashes(signature(found))))
-            else:
-                rows.append((doc_id, 0, None, None, None))
-        table = pd.DataFrame(rows, columns=["doc_id", "n_shingles", "set_a", "set_b", "bands"])
-        yield table.astype({"doc_id": "Int64", "set_a": "Int64", "set_b": "Int64"})
+def _sketch(band_rows: int):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
+                found = shingles(text)
+                if len(found):
+                    # Two sums of differently mixed shingles name the set by 128 bits.
+                    name = (mix(found).sum(dtype=np.uint64), mix(found ^ _SEEDS[0]).sum(dtype=np.uint64))
+                    rows.append((doc_id, len(found), *np.array(name).view(np.int64), band_hashes(signature(found), band_rows)))
+                else:
+                    rows.append((doc_id, 0, None, None, None))
+            table = pd.DataFrame(rows, columns=["doc_id", "n_shingles", "set_a", "set_b", "bands"])
+            yield table.astype({"doc_id": "Int64", "set_a": "Int64", "set_b": "Int64"})
+
+    return run
 
 
 @lru_cache(maxsize=None)
@@ -168,7 +185,10 @@ def near_duplicates(
     scratch = Scratch(docs.sparkSession, "near-duplicates")
     texts = docs.select(F.col(id_column).cast("bigint").alias("doc_id"), F.col(text_column).alias("text"))
     sketches = scratch.keep(
-        texts.mapInPandas(_sketch, "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, bands array<bigint>"),
+        texts.mapInPandas(
+            _sketch(rows_in_band(percent, miss)),
+            "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, bands array<bigint>",
+        ),
         "sketches",
     )
     classes = scratch.keep(

@@ -7,11 +7,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import keep_one_of_each_group
 from starloom.llm.chat_format import chat_segments, conversation_digests, read_turn
 from starloom.llm.components import connected_components
 from starloom.llm.decontamination import leaked_items, tiled_words
 from starloom.llm.fingerprints import fingerprint, likeness
-from starloom.llm.near_duplicates import near_duplicates
+from starloom.llm.near_duplicates import band_hashes, near_duplicates, rows_in_band, signature
 from starloom.llm.page_text import main_text, page_texts
 from starloom.llm.resampling import largest, resample
 from starloom.llm.scratch import Scratch
@@ -70,6 +71,26 @@ def test_near_duplicates_equal_all_pairs(spark, block_shingles):
     assert near_duplicates(documents(spark, [])).count() == 0
 
 
+def test_corpus_keeps_no_copies_from_80_percent_up(spark):
+    base = [f"word{i}" for i in range(104)]
+    # Each text has 100 shingles. A new end of n words leaves 100 - n of them shared.
+    texts = [(i, " ".join(base[: 104 - n] + [f"end{i}x{k}" for k in range(n)])) for i, n in ((1, 0), (2, 11), (3, 12))]
+    docs = documents(spark, texts)
+    assert [r.doc_id for r in keep_one_of_each_group(spark, docs, "").orderBy("doc_id").collect()] == [1, 3]
+    assert near_duplicates(docs).filter("kept").count() == 3
+
+
+@pytest.mark.parametrize("percent", [80, 85])
+def test_pairs_at_the_threshold_share_a_band(percent):
+    chance, missed = np.random.default_rng(5), 0
+    rows = rows_in_band(percent, 1e-4)
+    for _ in range(5000):
+        values = chance.integers(0, 2**63, 100, dtype=np.uint64)
+        one, other = (band_hashes(signature(v), rows) for v in (values, values[:percent]))
+        missed += not (one == other).any()
+    assert missed <= 3
+
+
 def test_components_of_a_long_chain(spark):
     pairs = [(i, i + 1) for i in range(60)] + [(100, 101), (7, 7), (None, 3)]
     links = spark.createDataFrame(pairs, "node bigint, other bigint")

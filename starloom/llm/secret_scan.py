@@ -99,8 +99,10 @@ def scan_secrets(docs: DataFrame, reviewed: DataFrame | None = None, rows: int =
     """(doc_id, place, candidate, probability, is_secret) for every candidate.
 
     ``reviewed`` may hold labelled findings: candidate, word, before and label
-    (0 or 1). At most ``rows`` findings are learnt from. If they are all of one
-    kind, every candidate gets that kind; with none, nothing is a secret. Null
+    (0 or 1). Copies of a finding count once, and at most ``rows`` findings are
+    learnt from, half of them of each kind; where a kind has more, those taken
+    weigh as much as all. If all labelled findings are of one kind, every
+    candidate gets that kind; with none, nothing is a secret. Null
     and empty texts have no candidates, repeated rows give repeated findings,
     other columns are not read, and an empty table gives no rows.
     """
@@ -108,14 +110,23 @@ def scan_secrets(docs: DataFrame, reviewed: DataFrame | None = None, rows: int =
     known = dictionary(docs)
     findings = scratch.keep(with_features(candidates(docs), known), "findings")
     labelled = certain_label(findings) if reviewed is None else with_features(reviewed, known)
-    sample = labelled.select(*FEATURES, F.col("label").cast("double").alias("label"), F.xxhash64("candidate", "before").alias("at"))
-    sample = scratch.keep(sample.orderBy("at").limit(rows), "labelled")
-    kinds = [row.label for row in sample.select("label").distinct().collect()]
+    distinct = scratch.keep(
+        labelled.groupBy(F.xxhash64("candidate", "before").alias("at"), F.col("label").cast("double").alias("label"))
+        .agg(F.min(F.struct(*FEATURES)).alias("features"))
+        .select("at", "label", "features.*"),
+        "labelled",
+    )
+    kinds = {row.label: row["count"] for row in distinct.groupBy("label").count().collect()}
     if len(kinds) < 2:
-        probability = F.lit(kinds[0] if kinds else 0.0)
-        return _result(findings.withColumn("chance", probability))
+        return _result(findings.withColumn("chance", F.lit(next(iter(kinds), 0.0))))
+    share = max(1, rows // 2)
+    harmless, secret = (
+        distinct.filter(F.col("label") == kind).orderBy("at").limit(share).withColumn("weight", F.lit(max(1.0, kinds[kind] / share)))
+        for kind in (0.0, 1.0)
+    )
+    sample = scratch.keep(harmless.union(secret), "sample")
     assemble = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    forest = RandomForestClassifier(numTrees=TREES, maxDepth=DEPTH, seed=7).fit(assemble.transform(sample))
+    forest = RandomForestClassifier(numTrees=TREES, maxDepth=DEPTH, seed=7, weightCol="weight").fit(assemble.transform(sample))
     scored = forest.transform(assemble.transform(findings))
     return _result(scored.withColumn("chance", vector_to_array("probability")[1]))
 

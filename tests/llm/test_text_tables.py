@@ -142,6 +142,15 @@ def test_secrets_are_found_and_masked(spark):
     assert scan_secrets(docs.limit(0)).count() == 0
 
 
+def test_secrets_are_found_among_many_copies(spark):
+    chance = random.Random(6)
+    keys = ["".join(chance.choices("0123456789abcdef", k=40)) for _ in range(30)]  # made up, no real credentials
+    texts = [f'set token = "{key}" here' for key in keys[:10]] + [f"commit sha1 {key}" for key in keys[10:]]
+    found = scan_secrets(documents(spark, enumerate(texts * 50)), rows=40)
+    assert {r.candidate for r in found.filter("is_secret").collect()} == set(keys[:10])
+    assert found.count() == 50 * len(keys)
+
+
 def test_fingerprints_add_up(spark):
     one = "\n".join(f"paragraph {i} has its own words, number {i * i}" for i in range(40))
     rows = [(1, one), (2, "\n".join(reversed(one.split("\n")))), (3, one[: len(one) * 3 // 4] + "other " * 60), (4, None), (5, "")]

@@ -3,9 +3,10 @@
 A page's text falls into blocks, each with the path of tags that leads to it.
 All blocks of one path share its ratios: characters and punctuation marks for
 each block. Both are smoothed over neighbouring blocks and multiplied, and
-paths above a threshold hold content. The smallest container around most of
-that content is the article: all of its blocks are kept, short ones too, but
-for menus, adverts, forms, comments and the like inside it.
+paths above a threshold hold content. The article is the page's article or main
+element if one holds most of that content, else the smallest container around
+all of it. All blocks inside are kept, short ones too, but for menus, adverts,
+forms, comments and the like.
 """
 
 from __future__ import annotations
@@ -42,7 +43,7 @@ _HIDDEN = re.compile(r"""(?:^|\s)hidden(?=$|[\s=])|aria-hidden\s*=\s*["']?true|d
 _ROLES = frozenset(["navigation", "banner", "contentinfo", "complementary", "search", "dialog", "alert", "form"])
 _CONTAINERS = frozenset("html body main article section div td center".split())
 _MARKS = re.compile(r"[.,;:!?…。，、！？؛،]")
-#: Share of the content that the article's container has to hold.
+#: Share of the content that an article or main element has to hold.
 _MOST = 0.7
 
 
@@ -129,8 +130,8 @@ def main_text(html: str | None) -> str:
         for element in elements if is_content else ():
             held[element] += len(text)
     total = sum(len(text) for (_, text), is_content in zip(blocks, content) if is_content)
-    around = [e for e, size in held.items() if e[1] in _CONTAINERS and size >= _MOST * total]
-    named = [e for e in around if e[1] in ("article", "main")]
+    named = [e for e, size in held.items() if e[1] in ("article", "main") and size >= _MOST * total]
+    around = [e for e, size in held.items() if e[1] in _CONTAINERS and size == total]
     chosen = max(named or around, default=None)
     return "\n".join(text for elements, text in blocks if chosen is None or chosen in elements)
 

@@ -194,6 +194,12 @@ def test_pages(spark):
     assert sorted((r.page_id, r.n_chars) for r in found) == [(1, len(want)), (2, 0), (3, 0), (4, 2), (5, 0), (5, 12)]
 
 
+def test_page_with_its_article_in_sibling_divs():
+    first, second = ("This sentence, as made up, fills the page. " * n for n in (21, 7))
+    page = f"<body><nav>Home</nav><div><div><p>{first}</p></div><div><p>{second}</p><p>Short.</p></div></div></body>"
+    assert main_text(page) == f"{first.strip()}\n{second.strip()}\nShort."
+
+
 def test_resampling_prefers_good_documents(spark):
     chance = random.Random(4)
     good = [(i, made_up_text(chance, 50)) for i in range(300)]

@@ -29,9 +29,23 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates."""
-    copies = near_duplicates(docs, percent=NEAR_PERCENT).filter("not kept").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """The document with the smallest id of each group of near duplicates.
+
+    Rows get numbers of their own, so a group leaves one document even if its
+    rows are repeated, share an id or have none. Texts without words are near
+    no other; of these, one row stays for each id and text.
+    """
+    rows = Scratch(spark, "numbered-documents").keep(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+    groups = near_duplicates(rows, "_row", percent=NEAR_PERCENT).select(F.col("doc_id").alias("_row"), "component_id")
+    has_words = F.coalesce(F.col("text").rlike("\\S"), F.lit(False))
+    first = (
+        rows.select("_row", "doc_id", F.when(~has_words, F.struct("doc_id", "text")).alias("wordless"))
+        .join(groups, "_row")
+        .groupBy("wordless", F.when(F.col("wordless").isNull(), F.col("component_id")).alias("component_id"))
+        .agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row")).alias("first"))
+        .select("first._row")
+    )
+    return rows.join(first, "_row", "left_semi").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

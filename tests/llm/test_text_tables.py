@@ -80,6 +80,13 @@ def test_corpus_keeps_no_copies_from_80_percent_up(spark):
     assert near_duplicates(docs).filter("kept").count() == 3
 
 
+def test_corpus_keeps_one_of_repeated_rows_and_null_ids(spark):
+    one, two, three = (made_up_text(random.Random(i), 40) for i in range(3))
+    texts = [(None, one), (7, one), (7, one), (5, one), (None, two), (None, two), (7, three), (8, ""), (8, ""), (None, None), (None, None)]
+    kept = keep_one_of_each_group(spark, documents(spark, texts), "").collect()
+    assert sorted(((r.doc_id, r.text) for r in kept), key=str) == sorted([(5, one), (None, two), (7, three), (8, ""), (None, None)], key=str)
+
+
 @pytest.mark.parametrize("percent", [80, 85])
 def test_pairs_at_the_threshold_share_a_band(percent):
     chance, missed = np.random.default_rng(5), 0

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm.decontamination import leaked_items
+from starloom.llm.fill_in_middle import fill_in_middle, restored_text
+from starloom.llm.line_dedup import drop_shared_lines
 from starloom.llm.near_duplicates import near_duplicates
 from starloom.llm.page_text import page_texts
 from starloom.llm.piece_encoding import encode_texts
@@ -15,6 +17,7 @@ from starloom.llm.resampling import resample
 from starloom.llm.secret_scan import scan_secrets
 from starloom.llm.token_counts import count_tokens
 from starloom.llm.toxicity import score_toxicity
+from starloom.llm.whitening import whiten
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -80,3 +83,24 @@ def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
 def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page."""
     return page_texts(table(spark, folder, "pages"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's whitened coordinates on the eight leading components."""
+    return whiten(table(spark, folder, "embeddings"))
+
+
+def middle_last_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Half of the documents with their middle moved to the end, as digests of the output and of the text restored from it."""
+    made = fill_in_middle(table(spark, folder, "documents"))
+    return made.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored_text(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def documents_without_shared_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document less the lines that it shares with others, as a digest."""
+    left = drop_shared_lines(table(spark, folder, "documents"))
+    return left.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))

@@ -27,6 +27,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
+from pyspark.sql.types import StructType
 
 
 def require_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -182,6 +183,21 @@ def schema_sync(target: DataFrame, batch_schema: StructType) -> DataFrame:
     return target.select(*cols)
 
 
+def require_convertible(held: DataFrame, schema: StructType) -> None:
+    """Fail if a held value has no counterpart in the type that ``schema`` gives its column.
+
+    Held rows are read only if a type changes.
+    """
+    kinds = dict(held.dtypes)
+    changed = [f for f in schema.fields if kinds.get(f.name, f.dataType.simpleString()) != f.dataType.simpleString()]
+    if not changed:
+        return
+    lost = [F.count_if(F.col(f.name).isNotNull() & F.col(f.name).try_cast(f.dataType).isNull()) for f in changed]
+    names = [f"{f.name} ({n} values)" for f, n in zip(changed, held.agg(*lost).first()) if n]
+    if names:
+        raise ValueError(f"values held don't convert to the new type of {', '.join(names)}")
+
+
 def trailing_days(df: DataFrame, col: str, run_ts, days: int = 7) -> DataFrame:
     """Rows strictly after ``run_ts`` minus ``days`` days, with no upper bound."""
     since = F.lit(run_ts).cast("timestamp") - F.expr(f"INTERVAL {int(days)} DAYS")

@@ -443,9 +443,9 @@ FACT_RETURNS_SQL = _with(STG_RETURNS_CTE, FACT_RETURNS_CTE) + "SELECT * FROM fac
 
 AGG_RETURNS_SQL = _with(STG_RETURNS_CTE, FACT_RETURNS_CTE) + """
 SELECT count(return_date) AS total_return_count,
-       CAST(coalesce(sum(return_quantity), 0) AS BIGINT) AS total_return_quantity,
+       CAST(sum(return_quantity) AS BIGINT) AS total_return_quantity,
        CASE WHEN count(return_date) = 0 THEN 0.0
-            ELSE coalesce(sum(return_quantity), 0) / count(return_date) END AS avg_quantity_per_return,
+            ELSE sum(return_quantity) / count(return_date) END AS avg_quantity_per_return,
        count(DISTINCT territory_key) AS territory_return_count,
        count(DISTINCT product_key) AS product_return_count
 FROM fact_returns"""

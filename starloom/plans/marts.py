@@ -55,7 +55,7 @@ def agg_sales(fact_sales: DataFrame) -> DataFrame:
 
 def agg_returns(fact_returns: DataFrame) -> DataFrame:
     n = F.count("return_date")
-    qty = F.coalesce(F.sum("return_quantity"), F.lit(0)).cast("bigint")
+    qty = F.sum("return_quantity")
     return fact_returns.agg(
         n.alias("total_return_count"),
         qty.alias("total_return_quantity"),

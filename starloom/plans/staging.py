@@ -29,6 +29,7 @@ from starloom.functions.text import trim_ws
 from starloom.operators.incremental import (
     first_seen_replay,
     require_columns,
+    require_convertible,
     strict_high_water_replay,
 )
 from starloom.sources.store import TableStore
@@ -275,14 +276,22 @@ def held_high_water(store: TableStore, table: str, date_col: str):
     return hw
 
 
-def _load_high_water(store: TableStore, table: str, raw: DataFrame, stage, date_col: str,
-                     description: str) -> DataFrame:
+def load_high_water(store: TableStore, table: str, raw: DataFrame, stage, date_col: str,
+                    description: str) -> DataFrame:
+    """Apply pending batches to ``table`` with the strict high-water rule and return it.
+
+    The table takes the columns that ``stage`` gives: new ones are NULL in rows
+    loaded before, missing ones go, and values held convert to a changed type.
+    If one can't, the load fails before it writes.
+    """
     last, _ = store.last_run(table)
     pending = pending_batches(raw, last)
     runs = batch_times(pending)
     if runs:
         initial = held_high_water(store, table, date_col)
         staged = stage(pending)
+        if last is not None:
+            require_convertible(store.read(table), staged.schema)
         rows = strict_high_water_replay(staged, LOADED, date_col, initial)
         location, commit = store.append(rows, table, run_column=LOADED)
         # Every complete row of the batches is either kept or at or below the
@@ -299,14 +308,14 @@ def _load_high_water(store: TableStore, table: str, raw: DataFrame, stage, date_
 
 def load_sales(store: TableStore, raw: DataFrame) -> DataFrame:
     """Apply pending order-line batches to ``stg_sales`` and return the table."""
-    return _load_high_water(store, "stg_sales", raw, stage_sales, "order_date",
-                            "Complete order lines after the loaded high-water order date")
+    return load_high_water(store, "stg_sales", raw, stage_sales, "order_date",
+                           "Complete order lines after the loaded high-water order date")
 
 
 def load_returns(store: TableStore, raw: DataFrame) -> DataFrame:
     """Apply pending return batches to ``stg_returns`` and return the table."""
-    return _load_high_water(store, "stg_returns", raw, stage_returns, "return_date",
-                            "Complete returns after the loaded high-water return date")
+    return load_high_water(store, "stg_returns", raw, stage_returns, "return_date",
+                           "Complete returns after the loaded high-water return date")
 
 
 def rebuild_sales(store: TableStore, raw: DataFrame, run_ts: dt.datetime) -> DataFrame:

@@ -26,6 +26,8 @@ from starloom.plans.staging import (
     CUSTOMERS,
     LOOKUPS,
     PRODUCTS,
+    RETURNS_KEY,
+    SALES_LINE_KEY,
     SUBCATEGORIES,
     TERRITORIES,
     LookupSpec,
@@ -125,20 +127,24 @@ FACT_RETURNS_COLUMNS = [
 
 
 class Warehouse:
-    """A warehouse built from the extracts in ``source_dir``."""
+    """A warehouse built from the extracts in ``source_dir``.
+
+    With ``until``, it sees only what had been extracted up to then.
+    """
 
     def __init__(self, spark: SparkSession, source_dir: str, store: TableStore | None = None,
-                 clock: Clock | None = None):
+                 clock: Clock | None = None, until: dt.datetime | None = None):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
         self.spark = spark
         self.source_dir = source_dir
         self.store = store or TableStore.for_source(spark, source_dir)
         self.clock = clock or Clock.of(spark)
+        self.until = until
 
     # -- inputs ----------------------------------------------------------
     def extract(self, name: str) -> DataFrame:
-        return read_extract(self.spark, self.source_dir, name)
-
+        rows = read_extract(self.spark, self.source_dir, name)
+        return rows if self.until is None else rows.filter(F.col(BATCH) <= F.lit(self.until))
 
     # -- silver ----------------------------------------------------------
     def staging(self, spec: LookupSpec) -> DataFrame:
@@ -333,6 +339,27 @@ class Warehouse:
         self.marts()
         return fact
 
+    def written_tables(self) -> dict[str, tuple[DataFrame, list[str]]]:
+        """Every table that a build maintains, by the job that defines it, with its key.
+
+        Sales and returns may repeat a key, as their extracts do.
+        """
+        lookups = {spec.table.replace("territory", "territories"): spec for spec in LOOKUPS.values()}
+        return (
+            {f"load_{name}": (self.staging(spec), [spec.key]) for name, spec in lookups.items()}
+            | {
+                "load_stg_sales": (self.stg_sales(), list(SALES_LINE_KEY)),
+                "load_stg_returns": (self.stg_returns(), list(RETURNS_KEY)),
+            }
+            | {name.replace("stg", "snapshot"): (self.history(spec), [spec.key, "valid_from"]) for name, spec in lookups.items()}
+            | {name: (self.dimension(name), [spec.key]) for name, spec in DIMENSIONS.items()}
+            | {
+                "dim_dates": (self.dim_dates(), ["calendar_date"]),
+                "fact_sales": (self.fact_sales(), ["sale_key"]),
+                "fact_returns": (self.fact_returns(), ["return_key"]),
+            }
+        )
+
     def tables(self) -> dict[str, DataFrame]:
         end = calendar.calendar_end(self.clock.as_of)
         return {

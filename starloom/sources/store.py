@@ -1,28 +1,20 @@
 """Parquet tables under one shared root folder, with a run log.
 
-Plain Parquet has no MERGE or transactions, so every table is maintained in
-one of three ways:
-
-* **append** – the load only ever adds rows (staging under a strict
-  high-water mark, new-keys-only lookups, facts loaded after their latest
-  date).  Each load writes its rows under a partition ``_commit=<id>`` of its
-  own, and readers take only commits named in the run log, so rows written by
-  a load that stopped before logging stay invisible and the load simply runs
-  again.
-* **versioned** – the whole table is rewritten by a run (type-2 history,
-  where closing a version edits an old row).  Each run writes a new folder
-  ``v=<run>``; the run log names the folder that is current.  A lazy plan never
-  overwrites the files it reads.
-* **partition merge** – rows are replaced inside the day or month partitions a
-  run touches. The merged partitions are written as a new commit, and the log
-  entry names the commit that is current for each partition. Files that are
-  there are never touched, so a stop loses nothing and open readers go on.
-
-The run log (``_runs/table=<name>``) holds one row per applied run: the run
-time, the folder written, the table's labels (data layer, description,
-layout) and its schema, so reads need no footer scan.  Each table logs to its
-own folder, so loads of different tables can commit concurrently.  Pending runs are those after the last
-logged one, which is what makes every load resumable after a stop.
+Plain Parquet has no MERGE or transactions, so no file is ever replaced. A run
+writes new files, which count once the run is logged. Three kinds of table
+exist:
+
+* **append** – a load adds rows under a partition ``_commit=<id>`` of its own.
+* **partition merge** – a run writes the day, month or bucket partitions that it
+  changes anew, as a commit that takes their place.
+* **versioned** – a run writes the whole table into a new folder.
+
+The run log (``_runs/table=<name>``) holds one small row for each run: its time,
+what it wrote and the columns where they changed. Older files keep the columns
+they were written with and are mapped to the newest ones when read. Each table
+has a log of its own, so loads of different tables can commit concurrently.
+Pending runs are those after the last logged one, which is what makes every load
+resumable after a stop.
 """
 
 from __future__ import annotations
@@ -33,43 +25,28 @@ import json
 import logging
 import re
 import uuid
+from collections import defaultdict, namedtuple
 from collections.abc import Sequence
-from functools import reduce
-from operator import or_
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
-RUN_LOG_SCHEMA = StructType(
-    [
-        StructField("table", StringType(), False),
-        StructField("run_ts", TimestampType(), False),
-        StructField("location", StringType(), True),
-        StructField("rows_written", LongType(), True),
-        StructField("committed_at", TimestampType(), True),
-        StructField("data_layer", StringType(), True),
-        StructField("description", StringType(), True),
-        StructField("partitioned_by", StringType(), True),
-        StructField("clustered_by", StringType(), True),
-        StructField("table_schema", StringType(), True),
-        StructField("high_water", StringType(), True),
-        StructField("commit_id", StringType(), True),
-        StructField("partitions", StringType(), True),
-    ]
+from starloom.operators.incremental import schema_sync
+
+RUN_LOG = (
+    "run_ts timestamp, committed_at timestamp, location string, data_layer string, description string, partitioned_by string, "
+    "clustered_by string, table_schema string, high_water string, commit_id string, partitions string"
 )
+Entry = namedtuple("Entry", re.findall(r"(\w+) (?:timestamp|string)", RUN_LOG))
 
 COMMIT = "_commit"
 #: Begins the name of a load with one commit per run, see :meth:`TableStore.append`.
 BY_RUN = "by-run:"
 
 
-def _newest(row: tuple) -> tuple:
-    """Order of log entries: by run, then by when they were written."""
-    return row[1], row[6]
-
-
 def _as_collected(run: dt.datetime) -> dt.datetime:
     """An instant in the form in which Spark returns timestamps to Python."""
     return run.astimezone().replace(tzinfo=None) if run.tzinfo else run
@@ -107,13 +84,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return folder
 
 
-# Tables read by recent jobs, keyed by folder, last run and schema.
-_READ_CACHE: dict = {}
-_READ_CACHE_SIZE = 64
-
-
 #: Raised by hand when tables written under the old rules must not be added to.
-RULES_VERSION = 4
+RULES_VERSION = 5
 
 
 def _slug(text: str) -> str:
@@ -122,17 +94,16 @@ def _slug(text: str) -> str:
     return f"{tail}-{digest}"
 
 
-def _run_id(run_ts: dt.datetime) -> str:
-    return run_ts.strftime("%Y%m%dT%H%M%S%f")
-
-
 class TableStore:
     """Tables of one warehouse, stored as Parquet below ``root``."""
 
+    #: Tables read last, with the log entry that was their newest then.
+    _tables: dict[tuple[str, str], tuple[tuple, DataFrame]] = {}
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._log_rows: list | None = None
+        self._log: dict[str, list[Entry]] = {}
 
     @classmethod
     def for_source(cls, spark: SparkSession, source_dir: str, name: str = "warehouse") -> "TableStore":
@@ -172,38 +143,31 @@ class TableStore:
             raise
 
     def run_log(self) -> DataFrame:
-        fields = [f for f in RUN_LOG_SCHEMA.fields if f.name != "table"] + [RUN_LOG_SCHEMA["table"]]
-        df = self.try_read(self._log_path(), StructType(fields))
-        if df is None:
-            return self.spark.createDataFrame([], RUN_LOG_SCHEMA)
-        return df
-
-    def _runs(self) -> list:
-        # One row per applied run and table: small, read once per store.
-        if self._log_rows is None:
-            self._log_rows = [
-                tuple(r) for r in self.run_log()
-                .select("table", "run_ts", "location", "table_schema", "high_water", "commit_id", "committed_at",
-                        "partitions").collect()
-            ]
-        return self._log_rows
+        df = self.try_read(self._log_path(), StructType.fromDDL(f"{RUN_LOG}, table string"))
+        return self.spark.createDataFrame([], f"{RUN_LOG}, table string") if df is None else df
+
+    def entries(self, table: str) -> list[Entry]:
+        """What is logged for ``table``, by run and then by when it was logged."""
+        if table not in self._log:
+            held = self.try_read(f"{self._log_path()}/table={table}", StructType.fromDDL(RUN_LOG))
+            self._log[table] = [] if held is None else sorted((Entry(*row) for row in held.collect()), key=lambda e: e[:2])
+        return self._log[table]
 
     def last_run(self, table: str) -> tuple[dt.datetime | None, str | None]:
         """Time and folder of the last run applied to ``table``."""
-        rows = [r for r in self._runs() if r[0] == table]
-        if not rows:
-            return None, None
-        _, run_ts, location, *_ = max(rows, key=_newest)
-        return run_ts, location
+        entries = self.entries(table)
+        return (entries[-1].run_ts, entries[-1].location) if entries else (None, None)
 
     def partitions(self, table: str) -> dict[str, str]:
         """The current commit of each partition, for tables merged by partition."""
-        rows = [r for r in self._runs() if r[0] == table and r[7]]
-        return json.loads(max(rows, key=_newest)[7]) if rows else {}
+        current: dict[str, str | None] = {}
+        for entry in self.entries(table):
+            current |= json.loads(entry.partitions or "{}")
+        return {value: commit for value, commit in current.items() if commit}
 
     def runs_after(self, table: str, run_ts: dt.datetime | None) -> list[dt.datetime]:
         """Applied runs of ``table`` later than ``run_ts``, ascending."""
-        return sorted({r[1] for r in self._runs() if r[0] == table and (run_ts is None or r[1] > run_ts)})
+        return sorted({e.run_ts for e in self.entries(table) if run_ts is None or e.run_ts > run_ts})
 
     def commits(self, table: str) -> list[str]:
         """Append commits that make up ``table``: for each run the one logged first.
@@ -212,113 +176,100 @@ class TableStore:
         stay invisible.
         """
         first: dict = {}
-        for r in sorted((r for r in self._runs() if r[0] == table and r[5]), key=lambda r: (r[6], r[5])):
-            first.setdefault(r[1], r[5])
+        for entry in self.entries(table):
+            if entry.commit_id:
+                first.setdefault(entry.run_ts, entry.commit_id)
         return sorted(set(first.values()))
 
     def high_water(self, table: str) -> dt.date | None:
         """Greatest date held by ``table`` as of its last run, from the log."""
-        rows = [r for r in self._runs() if r[0] == table and r[4]]
-        if not rows:
-            return None
-        return dt.date.fromisoformat(max(rows, key=_newest)[4])
+        marks = [e.high_water for e in self.entries(table) if e.high_water]
+        return dt.date.fromisoformat(marks[-1]) if marks else None
 
-    def _last_schema(self, table: str) -> StructType | None:
-        rows = [r for r in self._runs() if r[0] == table and r[3]]
-        if not rows:
-            return None
-        return StructType.fromJson(json.loads(max(rows, key=_newest)[3]))
+    def columns(self, table: str) -> list[StructType]:
+        """All shapes that ``table`` has had, the newest last."""
+        return [StructType.fromJson(json.loads(e.table_schema)) for e in self.entries(table) if e.table_schema]
 
     def is_applied(self, table: str, run_ts: dt.datetime) -> bool:
-        return any(r[0] == table and r[1] == run_ts for r in self._runs())
+        return any(e.run_ts == run_ts for e in self.entries(table))
 
-    def read(self, table: str, schema: StructType | None = None) -> DataFrame | None:
+    def read(self, table: str) -> DataFrame | None:
         """Current content of ``table``; None if nothing was committed yet.
 
         The DataFrame (and so its file listing) is reused until another run
         is logged for the table.
         """
-        run_ts, location = self.last_run(table)
-        if location is None:
+        entries = self.entries(table)
+        if not entries:
             return None
-        schema = schema or self._last_schema(table)
+        newest, held = (len(entries), entries[-1]), self._tables.get((self.root, table))
+        if held is None or held[0] != newest or held[1].sparkSession is not self.spark:
+            held = self._tables[self.root, table] = newest, self._read(table, entries)
+        return held[1]
+
+    def _read(self, table: str, entries: list[Entry]) -> DataFrame:
+        shapes, location = self.columns(table), entries[-1].location
         partitions = self.partitions(table)
-        commits = sorted(set(partitions.values())) or self.commits(table)
-        key = (location, run_ts, schema.json() if schema is not None else None, tuple(commits), tuple(partitions.items()))
-        df = _READ_CACHE.get(key)
-        if df is None or df.sparkSession is not self.spark:
-            if commits:
-                full = None if schema is None else StructType(
-                    [f for f in schema.fields if f.name != COMMIT] + [StructField(COMMIT, StringType(), True)]
-                )
-                df = self.try_read(location, full)
-                if df is not None:
-                    df = df.filter(self._current(df, partitions) if partitions else F.col(COMMIT).isin(commits)).drop(COMMIT)
-            else:
-                df = self.try_read(location, schema)
-            if df is not None:
-                _READ_CACHE[key] = df
-                while len(_READ_CACHE) > _READ_CACHE_SIZE:
-                    _READ_CACHE.pop(next(iter(_READ_CACHE)))
-        return df
-
-    @staticmethod
-    def _current(df: DataFrame, partitions: dict[str, str]) -> Column:
-        """Whether a row's partition is the current one; Spark prunes files by it."""
-        field = F.col([c for c in df.columns if c != COMMIT][-1]).cast("string")
-        held: dict[str, list[str]] = {}
-        for value, commit in partitions.items():
-            held.setdefault(commit, []).append(value)
-        return reduce(or_, [(F.col(COMMIT) == commit) & field.isin(values) for commit, values in held.items()])
+        current = [f"{commit}/{value}" for value, commit in partitions.items()] or self.commits(table)
+        if not current:
+            return self.try_read(location, shapes[-1])
+        shape, written = -1, {}
+        for entry in entries:
+            shape += bool(entry.table_schema)
+            for commit in (entry.commit_id, *json.loads(entry.partitions or "{}").values()):
+                written.setdefault(commit, shape)
+        by_shape = defaultdict(list)
+        for name in current:
+            by_shape[written[name.partition("/")[0]]].append(name)
+        parts = []
+        for shape, names in sorted(by_shape.items()):
+            part = self.try_read(location, StructType(shapes[shape].fields).add(COMMIT, StringType()))
+            # Spark works this out for each partition, so files of others aren't opened.
+            place = F.concat(COMMIT, F.lit("/"), F.col(shapes[shape].names[-1]).cast("string")) if partitions else F.col(COMMIT)
+            part = part.filter(place.isin(names)).drop(COMMIT)
+            for newer in shapes[shape + 1 :]:
+                part = schema_sync(part, newer)
+            parts.append(part)
+        out = parts[0]
+        for part in parts[1:]:
+            out = out.unionByName(part)
+        return out
 
     # -- writing -------------------------------------------------------
-    def log_runs(self, table: str, runs: list[dt.datetime], location: str, rows: int | None = None,
-                 layer: str | None = None, description: str | None = None,
-                 partitioned_by: list[str] | None = None, clustered_by: list[str] | None = None,
-                 schema: StructType | None = None, high_water: dt.date | None = None,
-                 commit: str | None = None, partitions: dict[str, str] | None = None) -> None:
+    def log_runs(self, table: str, runs: list[dt.datetime], location: str, layer: str | None = None,
+                 description: str | None = None, partitioned_by: list[str] | None = None,
+                 clustered_by: list[str] | None = None, schema: StructType | None = None,
+                 high_water: dt.date | None = None, commit: str | None = None,
+                 partitions: dict[str, str | None] | None = None) -> None:
         """Record applied runs with the table's labels; this append is the
         commit point of a load."""
-        now = dt.datetime.now()
-        runs = [_as_collected(run) for run in runs]
-        schema_json = schema.json() if schema is not None else None
-        hw = high_water.isoformat() if high_water is not None else None
-        current = json.dumps(partitions) if partitions else None
-        data = [
-            (table, r, location, rows, now, layer, description,
-             ",".join(partitioned_by or []) or None, ",".join(clustered_by or []) or None, schema_json, hw,
-             commit_of(r, commit), current)
-            for r in runs
+        now, shapes = dt.datetime.now(), self.columns(table)
+        known = schema is None or (shapes and shapes[-1].simpleString() == schema.simpleString())
+        labels = layer, description, ",".join(partitioned_by or []) or None, ",".join(clustered_by or []) or None
+        new = [
+            Entry(
+                _as_collected(run), now, location, *labels,
+                None if known or i else schema.json(),
+                high_water.isoformat() if high_water else None,
+                commit_of(run, commit),
+                json.dumps(partitions) if partitions and i == len(runs) - 1 else None,
+            )
+            for i, run in enumerate(runs)
         ]
-        self._runs()
-        (
-            self.spark.createDataFrame(data, RUN_LOG_SCHEMA)
-            .drop("table")
-            .coalesce(1)
-            .write.mode("append")
-            .parquet(f"{self._log_path()}/table={table}")
-        )
-        self._log_rows.extend((table, r, location, schema_json, hw, row[11], now, current) for r, row in zip(runs, data, strict=True))
+        held = self.entries(table)
+        self.spark.createDataFrame(new, RUN_LOG).coalesce(1).write.mode("append").parquet(f"{self._log_path()}/table={table}")
+        self._log[table] = sorted([*held, *new], key=lambda e: e[:2])
 
     def catalog(self) -> DataFrame:
         """Latest labels per table: data layer, description, location, layout."""
-        log = self.run_log()
-        latest = log.groupBy("table").agg(F.max("run_ts").alias("run_ts"))
-        return log.join(latest, ["table", "run_ts"], "left_semi").select(
-            "table", "data_layer", "description", "location", "partitioned_by", "clustered_by"
-        ).dropDuplicates(["table"])
-
-    def version_path(self, table: str, run_ts: dt.datetime) -> str:
-        # A fresh folder per write: rewriting a run never replaces files that
-        # an earlier reader of that run may still be scanning.
-        return f"{self.path(table)}/v={_run_id(run_ts)}-{uuid.uuid4().hex[:8]}"
-
-    def write_version(self, df: DataFrame, table: str, run_ts: dt.datetime,
-                      partition_by: list[str] | None = None,
-                      cluster_by: list[str] | None = None) -> str:
-        """Write the full new content of ``table`` for the run at ``run_ts``."""
-        location = self.version_path(table, run_ts)
-        write_table(df, location, "overwrite", partition_by, cluster_by)
+        labels = ["data_layer", "description", "location", "partitioned_by", "clustered_by"]
+        latest = F.max_by(F.struct(*labels), F.struct("run_ts", "committed_at")).alias("latest")
+        return self.run_log().groupBy("table").agg(latest).select("table", "latest.*")
+
+    def write_version(self, df: DataFrame, table: str, run_ts: dt.datetime) -> str:
+        """Write the full new content of ``table`` for the run at ``run_ts``; returns its folder."""
+        location = f"{self.path(table)}/v={run_ts:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+        write_table(df, location, "overwrite")
         return location
 
     def append(self, df: DataFrame, table: str,
@@ -345,8 +296,8 @@ class TableStore:
 
     def replace_partitions(self, df: DataFrame, table: str, field: str,
                            cluster_by: list[str] | None = None,
-                           replaced: Sequence[str] = ()) -> tuple[str, dict[str, str]]:
-        """Write whole new partitions of ``table``; returns (location, partitions) for the log.
+                           replaced: Sequence[str] = ()) -> tuple[str, dict[str, str | None]]:
+        """Write whole new partitions of ``table``; returns (location, changed partitions) for the log.
 
         ``field``, the last column of ``df``, names the partitions and is never
         NULL. Partitions in ``replaced`` end even if ``df`` has no rows for
@@ -355,10 +306,9 @@ class TableStore:
         location, commit = f"{self.path(table)}/data", uuid.uuid4().hex
         folder = f"{location}/{COMMIT}={commit}"
         write_table(df, folder, "overwrite", [field], cluster_by)
-        written = self.try_read(folder, df.schema)
-        values = [] if written is None else written.select(F.col(field).cast("string")).distinct().collect()
-        kept = {value: held for value, held in self.partitions(table).items() if value not in replaced}
-        return location, kept | {row[0]: commit for row in values}
+        files = self.spark.read.schema(df.schema).parquet(folder).inputFiles()
+        written = {unquote(value) for file in files for value in re.findall(f"/{field}=([^/]*)/", file)}
+        return location, dict.fromkeys(replaced) | dict.fromkeys(sorted(written), commit)
 
 
 def write_table(df: DataFrame, location: str, mode: str,

@@ -166,7 +166,9 @@ def test_returns_mart_on_no_rows(spark):
     empty = spark.createDataFrame([], "return_date date, product_key long, territory_key long, "
                                       "return_quantity long")
     row = marts.agg_returns(empty).first()
-    assert tuple(row) == (0, 0, 0.0, 0, 0)
+    assert tuple(row) == (0, None, 0.0, 0, 0)
+    unknown = spark.createDataFrame([(dt.date(2022, 1, 5), 1, 2, None)], empty.schema)
+    assert tuple(marts.agg_returns(unknown).first()) == (1, None, None, 1, 1)
 
 
 def test_sales_mart_on_no_rows(spark):

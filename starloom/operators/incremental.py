@@ -152,22 +152,18 @@ def merge_upsert(target: DataFrame | None, batch: DataFrame, keys: Sequence[str]
     """Replace target rows that match a batch key and insert the rest.
 
     NULL keys never match, so their rows are kept on both sides.  The first run
-    (no target) is a plain create.
+    (no target) is a plain create.  Two batch rows that match one target row
+    contradict each other: computing the result then fails, and so does a write
+    of it.  Repeated rows of new keys are all inserted.
     """
     if target is None:
         return batch
-    matchable = F.lit(True)
-    for k in keys:
-        matchable = matchable & F.col(k).isNotNull()
-    batch_keys = batch.filter(matchable).select(*keys).distinct()
-    kept = target.join(batch_keys, list(keys), "left_anti")
-    return kept.unionByName(batch)
-
-
-def duplicate_match_keys(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Target keys matched by more than one batch row, which a MERGE rejects."""
-    counts = batch.groupBy(*keys).count().filter(F.col("count") > 1)
-    return target.select(*keys).distinct().join(counts, list(keys), "inner")
+    # Grouping the keys costs no more than making them distinct, and counts them too.
+    matches = batch.dropna(subset=list(keys)).groupBy(*keys).agg(F.count(F.lit(1)).alias("_matches"))
+    shown = F.concat_ws(", ", *[F.col(k).cast("string") for k in keys])
+    twice = F.raise_error(F.concat(F.lit(f"more than one row of the batch matches the row held for {', '.join(keys)} = "), shown))
+    kept = target.join(matches, list(keys), "left").filter(F.when(F.col("_matches") > 1, twice).otherwise(F.col("_matches").isNull()))
+    return kept.select(*target.columns).unionByName(batch)
 
 
 def schema_sync(target: DataFrame, batch_schema: StructType) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DateType,
     DoubleType,
@@ -94,9 +95,37 @@ def read_extract(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.schema(EXTRACT_SCHEMAS[name]).parquet(extract_path(source_dir, name))
 
 
-def read_seed_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Load a raw CSV extract with a header, failing on malformed rows."""
-    return spark.read.csv(path, schema=EXTRACT_SCHEMAS[name], header=True, mode="FAILFAST")
+#: How CSV files hold text without loss: quotes are doubled, backslashes and
+#: line breaks stand for themselves, and white space at both ends counts.
+CSV_OPTIONS = {
+    "header": "true", "quote": '"', "escape": '"', "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+}
+#: Stands for NULL while a file is parsed, so that "" stays an empty text. No text in a file may equal it.
+_NULL = "\ue000NULL\ue000"
+
+
+def read_seed_csv(spark: SparkSession, path: str | list[str], name: str) -> DataFrame:
+    """Load a raw CSV extract with a header, failing on malformed rows.
+
+    A field without anything is NULL, a quoted one without anything is empty
+    text. Timestamps may take any ISO form. One task reads a file whole, as line
+    breaks may lie in texts, so large extracts should come as several files.
+    """
+    reader = spark.read.options(**CSV_OPTIONS, multiLine="true", nullValue=_NULL, emptyValue="", mode="FAILFAST", enforceSchema="false")
+    # Folders named after a column's values would add that column.
+    return reader.schema(EXTRACT_SCHEMAS[name]).csv(path).select(*EXTRACT_SCHEMAS[name].names)
+
+
+def write_csv(rows: DataFrame, path: str, by: str | None = None) -> None:
+    """Write rows as CSV files that :func:`read_seed_csv` reads without loss.
+
+    With ``by``, the rows of each value of that column get files of their own.
+    """
+    if by:
+        rows = rows.withColumn("_file", F.col(by))
+    writer = rows.write.options(**CSV_OPTIONS, timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", nullValue="", emptyValue='""')
+    (writer.partitionBy("_file") if by else writer).csv(path)
 
 
 def union_extracts(*dfs: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@ reruns and resumption."""
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from starloom.operators.incremental import (
@@ -14,6 +15,7 @@ from starloom.operators.incremental import (
 )
 from starloom.plans.history import history_all_runs, snapshot
 from starloom.plans.staging import PRODUCTS, load_sales, stg_sales
+from starloom.plans.upsert import sync_and_store
 from starloom.sources.store import TableStore
 
 T = [dt.datetime(2024, 1, d) for d in (29, 30, 31)]
@@ -105,6 +107,21 @@ def test_merge_upsert_and_schema_sync(spark):
     assert [r["y"] for r in synced.collect()] == [None, None]
 
 
+def test_a_batch_that_matches_a_row_twice_changes_nothing(spark):
+    store, columns = TableStore.scratch(spark, "twice"), "k long, part string, x string"
+    held = spark.createDataFrame([(1, "a", "old"), (None, "a", "old")], columns)
+    sync_and_store(store, "merged", held, ["k", "part"], T[0])
+    # Made up for the test: new keys and NULL keys may repeat, held ones may not.
+    repeats = spark.createDataFrame([(2, "a", "x"), (2, "a", "y"), (None, "a", "x"), (None, "a", "y"), (1, "b", "x")], columns)
+    merged = sync_and_store(store, "merged", repeats, ["k", "part"], T[1])
+    assert merged.count() == 7
+    twice = spark.createDataFrame([(1, "a", "x"), (1, "a", "x")], columns)
+    with pytest.raises(Exception, match="k, part = 1, a"):
+        sync_and_store(store, "merged", twice, ["k", "part"], T[2])
+    after = TableStore(spark, store.root)
+    assert after.last_run("merged")[0] == T[1] and after.read("merged").exceptAll(merged).count() == 0
+
+
 def test_batch_by_batch_equals_all_at_once(spark, sf0001):
     from starloom.sources.extracts import read_extract
 

@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir
-from starloom.sources.extracts import read_seed_csv, union_extracts
+from starloom.plans.bronze import column_profile, load_bronze
+from starloom.sources.extracts import read_seed_csv, union_extracts, write_csv
 from starloom.sources.store import TableStore, partitioned_write
 
 
@@ -29,6 +30,25 @@ def test_seed_csv_with_declared_schema(spark):
         read_seed_csv(spark, bad, "returns_extract").collect()
 
 
+def test_csv_keeps_every_text(spark):
+    # Made up for the test: texts that CSV readers and writers tend to change.
+    texts = [None, "", " ", "a,b", 'say "hi"', '"', "\\", '\\"', "a\nb", "a\r\nb", "a\rb", "\n", " pad\t", "é漢\U0001f600", "#x", "null", '""', "\ufeff"]
+    rows = [(texts[i * 5 % len(texts)], text) for i, text in enumerate(texts)]
+    edges = spark.createDataFrame(rows, "model string, source_model string")
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    write_csv(edges.filter("model is not null"), f"{folder}/whole")
+    write_csv(edges.filter("model is null").fillna("x", "model"), f"{folder}/parts", by="model")
+    store, paths = TableStore.scratch(spark, "csv"), [f"{folder}/whole", f"{folder}/parts/_file=x"]
+    loaded = load_bronze(store, "lineage_edges", paths, dt.datetime(2023, 1, 1))
+    want = [(model if model is not None else "x", source) for model, source in rows]
+    assert sorted(map(repr, map(tuple, loaded.collect()))) == sorted(map(repr, want))
+    profile = {r.column_name: tuple(r)[1:] for r in column_profile(loaded).collect()}
+    for i, name in enumerate(("model", "source_model")):
+        held = [row[i] for row in want if row[i] is not None]
+        assert profile[name] == (len(want), len(want) - len(held), len(set(held)), sum(map(len, held)))
+    assert tuple(column_profile(spark.createDataFrame([(None,)], "n long")).first()) == ("n", 1, 1, 0, None)
+
+
 def test_union_matches_columns_by_name(spark):
     a = spark.createDataFrame([(1, "x")], "k long, v string")
     b = spark.createDataFrame([("y", 2)], "v string, k long")

@@ -9,17 +9,21 @@ quarantined.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.operators.scd2 import conflicting_rows, scd2_apply
 from starloom.plans.staging import BATCH, LOADED, LookupSpec, batch_times, pending_batches
-from starloom.sources.store import TableStore, overwrite_partitions
+from starloom.sources.store import TableStore, materialize, overwrite_partitions, remove_staged
 
 
-#: Partition of a version: the run that closed it in microseconds, or ``OPEN``.
+#: Partition of a version: the run that closed it in microseconds, or while it is
+#: open, one of ``BUCKETS`` that its key's hash names.
 ENDED = "_ended"
 OPEN = "open"
+BUCKETS = 32
 
 
 def snapshot_table(spec: LookupSpec) -> str:
@@ -81,13 +85,18 @@ def read_history(store: TableStore, spec: LookupSpec, raw: DataFrame) -> DataFra
     return history_all_runs(spec, raw.limit(0)) if held is None else held.drop(ENDED)
 
 
+def with_partitions(versions: DataFrame, key: str) -> DataFrame:
+    bucket = F.concat_ws("-", F.lit(OPEN), F.pmod(F.hash(key), F.lit(BUCKETS)))
+    return versions.withColumn(ENDED, F.coalesce(F.unix_micros("valid_to").cast("string"), bucket))
+
+
 def snapshot(store: TableStore, spec: LookupSpec, raw: DataFrame, quarantine: bool = True) -> DataFrame:
     """Apply pending extracts one run at a time, writing the history after each.
 
-    Each run reads only the open versions. It writes them anew and adds the
-    versions that it closed as a partition of their own; those closed earlier
-    are neither read nor written. A stop resumes at the next unapplied extract.
-    Conflicting rows go to ``<snapshot>_quarantine``.
+    Each run compares its extract with the open versions. It writes the versions
+    that it opens or closes, and anew the open versions that share a bucket with
+    these; all others stay in their files. A stop resumes at the next unapplied
+    extract. Conflicting rows go to ``<snapshot>_quarantine``.
     """
     table = snapshot_table(spec)
     last, _ = store.last_run(table)
@@ -96,13 +105,24 @@ def snapshot(store: TableStore, spec: LookupSpec, raw: DataFrame, quarantine: bo
     if runs and quarantine:
         write_quarantine(store, spec, pending)
     for run in runs:
-        held = store.read(table)
-        still_open = None if held is None else held.filter(F.col(ENDED) == OPEN).drop(ENDED)
-        new = history_all_runs(spec, pending.filter(F.col(BATCH) == F.lit(run)), still_open)
-        new = new.withColumn(ENDED, F.coalesce(F.unix_micros("valid_to").cast("string"), F.lit(OPEN)))
-        location, partitions = store.replace_partitions(new, table, ENDED, replaced=[OPEN])
+        extract, held = pending.filter(F.col(BATCH) == F.lit(run)), store.read(table)
+        if held is None:
+            rows, replaced, staged = with_partitions(history_all_runs(spec, extract), spec.key), [], None
+        else:
+            was_open = held.filter(F.col(ENDED).startswith(OPEN))
+            versions = history_all_runs(spec, extract, was_open.drop(ENDED))
+            changed = with_partitions(versions.filter((F.col("valid_from") == F.lit(run)) | F.col("valid_to").isNotNull()), spec.key)
+            staged = f"{store.path(table)}/changes-{uuid.uuid4().hex}"
+            changed = materialize(changed, staged)
+            touched = with_partitions(changed.select(spec.key, F.lit(None).cast("timestamp").alias("valid_to")), spec.key)
+            replaced = [row[0] for row in touched.select(ENDED).distinct().collect()]
+            beside = was_open.filter(F.col(ENDED).isin(replaced)).join(changed.select(spec.key), spec.key, "left_anti")
+            rows = beside.select(changed.columns).unionByName(changed)
+        location, partitions = store.replace_partitions(rows, table, ENDED, replaced=replaced)
         store.log_runs(table, [run], location, layer="silver",
-                       description=f"Type-2 history of {spec.extract}", schema=new.schema, partitions=partitions)
+                       description=f"Type-2 history of {spec.extract}", schema=rows.schema, partitions=partitions)
+        if staged:
+            remove_staged(store.spark, staged)
     return read_history(store, spec, raw)
 
 

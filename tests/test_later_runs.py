@@ -114,17 +114,26 @@ def test_command_line_lands_a_csv_file_once_and_takes_a_date(spark, tmp_path):
     assert rows(read_extract(spark, str(tmp_path), "lineage_edges")) == ["Row(model='a', source_model='b')"]
 
 
-def test_versions_closed_earlier_are_not_written_again(spark):
-    at = [dt.datetime(2023, month, 1) for month in (1, 2, 3, 4)]
-    regions = [(1, "North", at[0]), (1, "South", at[1]), (2, "West", at[1]), (1, "East", at[2]), (2, "West", at[2]), (None, "Gone", at[3])]
-    raw = spark.createDataFrame([(key, region, "A", "B", time) for key, region, time in regions],
+def test_a_run_writes_only_the_buckets_it_changes(spark):
+    at = [dt.datetime(2023, month, 1) for month in (1, 2, 3, 4, 5)]
+    regions = [[(key, "North") for key in range(60)] for _ in at]
+    regions[1][7] = (7, "South")
+    del regions[2][9]  # one key leaves, for good
+    del regions[3][9], regions[4][9]
+    regions[2][7] = regions[3][7] = (7, "South")
+    regions[4] = []
+    raw = spark.createDataFrame([(key, region, "A", "B", time) for time, own in zip(at, regions) for key, region in own] + [(None, "", "", "", at[4])],
                                 "SalesTerritoryKey long, Region string, Country string, Continent string, ExtractedAt timestamp")
     store, held = TableStore.scratch(spark, "history"), []
-    for time in at[1:]:
+    for time in at:
         history = snapshot(store, TERRITORIES, raw.filter(F.col("ExtractedAt") <= F.lit(time)))
         held.append(store.partitions("snap_territory"))
-    for before, after in zip(held, held[1:]):
-        assert before.items() - {(OPEN, before[OPEN])} < after.items()
-    assert OPEN not in held[-1]
-    found = {(r.region, r.valid_from, r.valid_to) for r in history.collect()}
-    assert found == {("North", at[0], at[1]), ("South", at[1], at[2]), ("East", at[2], at[3]), ("West", at[1], at[3])}
+    written = [{name for name in after if before.get(name) != after[name]} for before, after in zip([{}, *held], held)]
+    assert all(name.startswith(OPEN) for name in written[0]) and len(written[0]) > 20
+    # One key changes: its bucket is written again, and the version it closes.
+    assert [len([name for name in names if name.startswith(OPEN)]) for names in written[1:]] == [1, 1, 0, 0]
+    assert [len([name for name in names if not name.startswith(OPEN)]) for names in written] == [0, 1, 1, 0, 1]
+    assert not [name for name in held[-1] if name.startswith(OPEN)]
+    found = {(r.sales_territory_key, r.region, r.valid_from, r.valid_to) for r in history.collect()}
+    want = {(key, "North", at[0], {7: at[1], 9: at[2]}.get(key, at[4])) for key in range(60)} | {(7, "South", at[1], at[4])}
+    assert found == want

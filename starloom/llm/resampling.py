@@ -1,10 +1,10 @@
 """Selection of training documents by importance resampling.
 
 Two generative models of hashed words and word pairs are counted: one over all
-documents, one over labelled good ones. A document's log weight is the mean log
-ratio of the two models over its n-grams, times ``SHARPNESS``. Adding Gumbel
-noise and taking the k largest sums draws k documents without replacement, each
-with a chance in proportion to its weight among those left.
+documents, one over labelled good ones. A document's weight is the ratio of the
+two models: its log is the sum of the log ratios of all its n-grams. Adding
+Gumbel noise and taking the k largest sums draws k documents without
+replacement, each with a chance in proportion to its weight among those left.
 """
 
 from __future__ import annotations
@@ -21,7 +21,8 @@ from starloom.llm.toxicity import labelled_texts
 from starloom.llm.words import word_hashes
 
 BUCKETS = 16_384
-SHARPNESS = 40.0
+#: Log weight of a text without words, which both models leave open: it comes last.
+NO_WORDS = -1e12
 SHARE = 0.5
 #: Labelled good documents that the target model is counted on, at most.
 TARGET_ROWS = 20_000
@@ -59,11 +60,11 @@ def log_ratios(target: np.ndarray, raw: np.ndarray) -> np.ndarray:
 
 
 def log_weight(ratios: np.ndarray):
-    """A function from a text column to its log weight; texts without words have the lowest ratio."""
+    """A function from a text column to its log weight."""
 
     def weigh(texts: pd.Series) -> pd.Series:
         found = (n_gram_buckets(text) for text in texts)
-        return pd.Series([SHARPNESS * (ratios[own].mean() if len(own) else ratios.min()) for own in found], dtype="float64")
+        return pd.Series([ratios[own].sum() if len(own) else NO_WORDS for own in found], dtype="float64")
 
     return F.pandas_udf(weigh, "double")
 
@@ -79,6 +80,8 @@ def largest(table: DataFrame, column: str, tie: str, k: int) -> DataFrame:
     size = between.count()
     if k >= size:
         return table
+    if k <= 0:
+        return table.limit(0)
     while size > SORTED_ROWS:
         share = 1 - left / size
         a, b = between.agg(F.percentile_approx(column, [max(0.0, share - 0.01), min(1.0, share + 0.01)], 10_000)).first()[0]

@@ -54,18 +54,19 @@ def chat_segments(turns: DataFrame, template: Template = CHAT) -> DataFrame:
     Turns are taken in the order of ``turn``, ties and nulls by role and text,
     and numbered from 1. A null text is empty; a null role is written as an
     empty one. Turns out of order are formatted like others and flagged, so
-    that the caller decides. Repeated rows are turns of their own.
+    that the caller decides. Roles are written as they come; their case doesn't
+    matter to the template. Repeated rows are turns of their own.
     """
     order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
     role, text = F.coalesce("role", F.lit("")), F.coalesce("text", F.lit(""))
     steps = F.array(*[F.lit(f"{a}>{b}") for a, after in template.follows.items() for b in after])
-    step = F.concat_ws(">", F.coalesce(F.lag(role).over(order), F.lit("")), role)
+    step = F.lower(F.concat_ws(">", F.coalesce(F.lag(role).over(order), F.lit("")), role))
     numbered = turns.select("conv_id", role.alias("role"), text.alias("text"), F.row_number().over(order).alias("turn_number"),
                             F.array_contains(steps, step).alias("in_order"))
     parts = F.array(
-        F.struct(F.concat(F.lit(template.opening), escaped(F.initcap("role"), template), F.lit(template.after_role)).alias("text"),
+        F.struct(F.concat(F.lit(template.opening), escaped(F.col("role"), template), F.lit(template.after_role)).alias("text"),
                  F.lit(False).alias("loss")),
-        F.struct(escaped(F.col("text"), template).alias("text"), F.col("role").isin(*template.loss).alias("loss")),
+        F.struct(escaped(F.col("text"), template).alias("text"), F.lower("role").isin(*template.loss).alias("loss")),
         F.struct(F.lit(template.end).alias("text"), F.lit(False).alias("loss")),
     )
     return numbered.select("conv_id", "turn_number", "in_order", F.posexplode(parts).alias("segment", "part")).select(
@@ -76,7 +77,7 @@ def chat_segments(turns: DataFrame, template: Template = CHAT) -> DataFrame:
 def read_turn(formatted: str, template: Template = CHAT) -> tuple[str, str]:
     """Role and text of one formatted turn."""
     head, _, rest = formatted.removeprefix(template.opening).partition(template.after_role)
-    return unescaped(head).lower(), unescaped(rest.removesuffix(template.end))
+    return unescaped(head), unescaped(rest.removesuffix(template.end))
 
 
 def unescaped(text: str) -> str:

@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.pieces import SPACE, load_model, pre_tokens
+from starloom.llm.pieces import LONGEST_CACHED, SPACE, load_model, pre_tokens
 
 _CACHED_PRE_TOKENS = 200_000
 _CACHED_PAIRS = 300_000
@@ -104,6 +104,8 @@ class PieceEncoder:
 
     def _cached(self, pre_token: str) -> tuple[int, ...]:
         """Ids of a pre-token; the worker remembers those used lately."""
+        if len(pre_token) > LONGEST_CACHED:
+            return tuple(self.encode_pre_token(pre_token.replace(" ", SPACE)))
         found = self.recent.get(pre_token)
         if found is None:
             if len(self.recent) >= _CACHED_PRE_TOKENS:

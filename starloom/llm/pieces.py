@@ -14,6 +14,8 @@ from functools import lru_cache
 import sentencepiece
 
 SPACE = "▁"
+#: Longer pre-tokens, such as lines of Chinese, hardly come again, so workers don't remember them.
+LONGEST_CACHED = 32
 _LATIN = "A-Za-zªµºÀ-ÖØ-öø-ɏ"
 _PRE_TOKENS = re.compile(f"[ {SPACE}]*(?:[{_LATIN}]+|[^{_LATIN} {SPACE}\n]+)|[ {SPACE}]+|\n")
 

@@ -1,11 +1,10 @@
 """Token counts of texts by a two-tier lookup of pre-token lengths.
 
-A first pass finds the corpus's frequent pre-tokens: each task counts its own
-and hands on only its most frequent ones, so no pre-token of the texts is ever
-shuffled. Their lengths in tokens form a table of at most ``entries`` rows
-that every worker gets by broadcast. The second pass adds up lengths. What the
-table lacks is encoded once by a worker and remembered there. The table only
-saves time: counts don't depend on what is in it.
+The pre-tokens that are frequent in a bounded sample of texts form a table of at
+most ``entries`` lengths, which every worker gets by broadcast. One pass over all
+texts adds up lengths, and nothing is shuffled. What the table lacks is encoded by
+a worker and, if short, remembered there. The table only saves time: counts don't
+depend on what is in it.
 """
 
 from __future__ import annotations
@@ -17,11 +16,13 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.pieces import load_model, pre_tokens
+from starloom.llm.pieces import LONGEST_CACHED, load_model, pre_tokens
 
 #: Rows of the broadcast table, at most about 2 MB.
 ENTRIES = 16_384
-_COUNTED = 500_000
+#: Texts that the table is made from, and the characters that one of them may have.
+SAMPLED_TEXTS = 1_000
+SAMPLED_CHARS = 20_000
 _REMEMBERED = 300_000
 
 
@@ -33,24 +34,11 @@ def token_length(model, pre_token: str) -> int:
     return len(model.encode("\n" + pre_token)) - 2
 
 
-def frequent_pre_tokens(texts: DataFrame, entries: int = ENTRIES) -> DataFrame:
-    """(pre_token, n): the most frequent pre-tokens of all texts, ``entries`` at most.
-
-    A task forgets its rare pre-tokens when it holds too many, so the counts
-    are lower bounds.
-    """
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: Counter[str] = Counter()
-        for batch in batches:
-            for text in batch["text"]:
-                counts.update(pre_tokens(text))
-                if len(counts) > _COUNTED:
-                    counts = Counter(dict(counts.most_common(_COUNTED // 2)))
-        yield pd.DataFrame(counts.most_common(entries), columns=["pre_token", "n"]).astype({"pre_token": object, "n": "int64"})
-
-    counted = texts.mapInPandas(run, "pre_token string, n bigint").filter("length(pre_token) <= 32")
-    return counted.groupBy("pre_token").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "pre_token").limit(entries)
+def frequent_pre_tokens(texts: DataFrame, entries: int = ENTRIES) -> list[str]:
+    """The short pre-tokens most frequent in a sample of texts, ``entries`` at most."""
+    sample = texts.filter(F.length("text") <= SAMPLED_CHARS).sample(0.05, seed=0).take(SAMPLED_TEXTS)
+    counts = Counter(found for row in sample for found in pre_tokens(row.text) if len(found) <= LONGEST_CACHED)
+    return [found for found, _ in counts.most_common(entries)]
 
 
 def count_tokens(
@@ -68,7 +56,7 @@ def count_tokens(
     """
     texts = docs.select(F.col(id_column).alias("doc_id"), F.coalesce(text_column, F.lit("")).alias("text"))
     model = load_model(model_file)
-    frequent = [row.pre_token for row in frequent_pre_tokens(texts.select("text"), entries).toLocalIterator()]
+    frequent = frequent_pre_tokens(texts.select("text"), entries)
     table = docs.sparkSession.sparkContext.broadcast({p: token_length(model, p) for p in frequent})
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -97,6 +85,8 @@ class _Lengths(dict):
         self.table, self.model = table, load_model(model_file)
 
     def __missing__(self, pre_token: str) -> int:
+        if len(pre_token) > LONGEST_CACHED:
+            return token_length(self.model, pre_token)
         if len(self) >= len(self.table) + _REMEMBERED:
             self.clear()
             self.update(self.table)

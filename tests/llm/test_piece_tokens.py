@@ -53,6 +53,18 @@ def test_pieces_in_random_order(encoder):
         check(encoder, "".join(chance.choices(pieces, k=6)).replace("▁", chance.choice([" ", ""])))
 
 
+def test_long_pre_tokens_are_not_remembered(spark):
+    # Made up for the test: lines without spaces, each a pre-token of its own.
+    lines = ["".join(chr(0x4E00 + (i * 7 + k) % 3000) for k in range(400)) for i in range(300)]
+    own = PieceEncoder(MODEL)
+    for line in lines:
+        check(own, line)
+    assert sum(map(len, own.recent)) + sum(map(len, own.older)) < 100
+    counted = count_tokens(spark.createDataFrame(list(enumerate(lines)), "doc_id int, text string"), MODEL)
+    assert {r.doc_id: r.n_tokens for r in counted.collect()} == {i: len(load_model(MODEL).encode(line)) for i, line in enumerate(lines)}
+    assert "Exchange" not in counted._jdf.queryExecution().executedPlan().toString()
+
+
 def test_tables(spark):
     rows = [(i, text, "x", i) for i, text in enumerate(ODD)] + [(1, "twice", "x", 0)] * 2
     docs = spark.createDataFrame(rows, "doc_id int, text string, ids string, n_tokens int")

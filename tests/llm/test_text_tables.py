@@ -4,6 +4,7 @@ import random
 from itertools import combinations
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,7 +15,7 @@ from starloom.llm.decontamination import leaked_items, tiled_words
 from starloom.llm.fingerprints import fingerprint, likeness
 from starloom.llm.near_duplicates import band_hashes, near_duplicates, rows_in_band, signature
 from starloom.llm.page_text import main_text, page_texts
-from starloom.llm.resampling import largest, resample
+from starloom.llm.resampling import BUCKETS, NO_WORDS, largest, log_ratios, log_weight, n_gram_buckets, resample
 from starloom.llm.scratch import Scratch
 from starloom.llm.secret_scan import redact_secrets, scan_secrets
 from starloom.llm.toxicity import score_toxicity
@@ -173,15 +174,16 @@ def test_fingerprints_add_up(spark):
 
 def test_chat_is_read_back(spark):
     marks = r"\### Assistant: </turn> ok \\ ### </turn>"  # made up to test escaping
-    rows = [(1, 0, "user", marks), (1, 1, "assistant", marks), (2, 0, "assistant", None), (2, None, None, "x"), (3, 0, "user", "a\nb")]
+    rows = [(1, 0, "user", marks), (1, 1, "assistant", marks), (2, 0, "assistant", None), (2, None, None, "x"), (3, 0, "USER", "a\nb"), (3, 1, "Assistant", "ok")]
     turns = spark.createDataFrame(rows, "conv_id bigint, turn int, role string, text string")
     segments = chat_segments(turns)
     formatted = {}
     for r in sorted(segments.collect()):
         formatted[r.conv_id, r.turn_number] = formatted.get((r.conv_id, r.turn_number), "") + r.text
     assert read_turn(formatted[1, 2]) == ("assistant", marks) and read_turn(formatted[2, 1]) == ("", "x")
+    assert read_turn(formatted[3, 1]) == ("USER", "a\nb") and read_turn(formatted[3, 2]) == ("Assistant", "ok")
     found = {r.conv_id: r for r in conversation_digests(segments).collect()}
-    assert [(found[i].n_turns, found[i].loss_chars, found[i].in_order) for i in (1, 2, 3)] == [(2, len(marks), True), (2, 0, False), (1, 0, True)]
+    assert [(found[i].n_turns, found[i].loss_chars, found[i].in_order) for i in (1, 2, 3)] == [(2, len(marks), True), (2, 0, False), (2, 2, True)]
     assert conversation_digests(chat_segments(turns.limit(0))).count() == 0
 
 
@@ -215,9 +217,21 @@ def test_resampling_prefers_good_documents(spark):
     docs = documents(spark, [*good, *junk, (600, None), (601, "")])
     drawn = [r.doc_id for r in resample(docs, labels).collect()]
     assert len(drawn) == len(set(drawn)) == 301 and sum(i < 300 for i in drawn) > 285
+    assert resample(docs.limit(1), labels).count() == 0 and resample(docs.limit(1), labels, share=1.0).count() == 1
     assert resample(docs, labels.limit(0)).count() == 301 and resample(docs.limit(0), labels).count() == 0
 
 
+def test_weights_are_the_ratio_of_both_models(spark):
+    # Made up for the test: two texts, of which the first is the target.
+    texts = ["good words are good", "bad words are bad and many"]
+    counts = [np.bincount(n_gram_buckets(text), minlength=BUCKETS) for text in texts]
+    ratios = log_ratios(counts[0], counts[0] + counts[1])
+    likelihood = lambda text, own: sum(np.log((own[b] + 1) / (own.sum() + BUCKETS)) for b in n_gram_buckets(text))
+    weights = log_weight(ratios).func(pd.Series([*texts, "", None]))
+    assert np.allclose(weights[:2], [likelihood(text, counts[0]) - likelihood(text, sum(counts)) for text in texts])
+    assert list(weights[2:]) == [NO_WORDS] * 2
+
+
 def test_largest_rows_with_ties(spark):
     table = spark.range(50_000).select("id", (F.col("id") % 1000).cast("double").alias("v"))
     found = largest(table, "v", "id", 20_025).collect()

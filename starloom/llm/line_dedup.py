@@ -15,6 +15,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.llm.scratch import Scratch
+
 _WHITE_SPACE = b" \t\n\x0b\x0c\r"
 
 
@@ -65,6 +67,8 @@ def _shared_lines(texts: DataFrame, min_chars: int, min_documents: int) -> DataF
     # Sums and maxima are worked out within tasks first, so a line of a third of all documents is no burden.
     shared = lines.groupBy("line").agg(F.count_if("is_first").alias("documents"), F.max("doc_id").alias("keeper"))
     shared = shared.filter((F.col("documents") >= min_documents) & F.col("keeper").isNotNull()).select("line", "keeper")
+    # As a table of its own it is broadcast if small; else Spark splits the join where one line has many rows.
+    shared = Scratch(texts.sparkSession, "shared-lines").keep(shared, "lines")
     dropped = lines.join(shared, "line").filter(~F.col("doc_id").eqNullSafe(F.col("keeper")))
     return dropped.groupBy("doc_id", "text_hash").agg(F.collect_set("place").alias("dropped"))
 

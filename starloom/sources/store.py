@@ -30,7 +30,7 @@ from collections.abc import Sequence
 from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
@@ -311,27 +311,66 @@ class TableStore:
         return location, dict.fromkeys(replaced) | dict.fromkeys(sorted(written), commit)
 
 
+#: A cluster column's values are cut into two to this power of ranges.
+_RANGE_BITS = 4
+
+
+def _as_number(df: DataFrame, name: str) -> Column:
+    """A number in the order of the column's values; of texts, their first seven bytes count."""
+    kind = dict(df.dtypes)[name]
+    if kind == "string":
+        return F.conv(F.rpad(F.left(F.hex(F.substring(name, 1, 7)), F.lit(14)), 14, "0"), 16, 10).cast("double")
+    if kind == "date":
+        return F.unix_date(name).cast("double")
+    return F.unix_micros(name).cast("double") if kind.startswith("timestamp") else F.col(name).cast("double")
+
+
+def in_z_order(df: DataFrame, columns: Sequence[str], place: str) -> DataFrame:
+    """``df`` with a sort key ``place`` in which all columns count alike (Z-order).
+
+    It takes the bits of the columns' value ranges in turn, so that rows near
+    each other in the order are near in every column. The ranges hold about
+    equally many rows each; finding them takes a pass over ``df``.
+    """
+    shares = [k / 2**_RANGE_BITS for k in range(1, 2**_RANGE_BITS)]
+    bounds = df.agg(*[F.percentile_approx(_as_number(df, c), shares, 1000) for c in columns]).first()
+    numbers = {f"{place}_{i}": _as_number(df, c) for i, c in enumerate(columns)}
+    reached = [
+        F.coalesce(sum((F.col(number) > bound).cast("int") for bound in sorted(set(own or [0.0]))), F.lit(0)).alias(number)
+        for number, own in zip(numbers, bounds)
+    ]
+    bits = [
+        F.shiftleft(F.shiftright(number, bit).bitwiseAND(1).cast("bigint"), bit * len(columns) + i)
+        for i, number in enumerate(numbers)
+        for bit in range(_RANGE_BITS)
+    ]
+    ranged = df.select("*", *[number.alias(name) for name, number in numbers.items()]).select(*df.columns, *reached)
+    return ranged.select(*df.columns, sum(bits).alias(place))
+
+
 def write_table(df: DataFrame, location: str, mode: str,
                 partition_by: list[str] | None = None,
                 cluster_by: list[str] | None = None,
                 dynamic_overwrite: bool = False) -> None:
     """Write Parquet, partitioned and clustered as asked.
 
-    Without cluster columns, rows of a partition are brought together, and
-    adaptive execution splits large partitions into several tasks. With them,
-    rows are range-partitioned on the partition and cluster columns and sorted
-    within each task, so a day partition is written by few tasks, a hot day is
-    split across tasks instead of landing in one, and row groups carry tight
-    min/max statistics on the cluster columns for data skipping.
+    Rows of a partition are brought together, and adaptive execution splits
+    large partitions into several tasks. A single cluster column is range
+    partitioned instead, so that a hot day is split by its values. Rows are
+    sorted by the cluster column, or by several in Z-order, so that row groups
+    carry tight min/max statistics for data skipping on each of them.
     """
     partition_by = partition_by or []
-    cluster_by = cluster_by or []
-    order = partition_by + [c for c in cluster_by if c not in partition_by]
+    cluster_by = [c for c in cluster_by or [] if c not in partition_by]
     out = df
-    if partition_by and not cluster_by:
+    if len(cluster_by) > 1:
+        out = in_z_order(df, cluster_by, "_place")
+        out = out.hint("rebalance", *[F.col(c) for c in partition_by]) if partition_by else out.repartitionByRange("_place")
+        out = out.sortWithinPartitions(*partition_by, "_place", *cluster_by).drop("_place")
+    elif cluster_by:
+        out = out.repartitionByRange(*partition_by, *cluster_by).sortWithinPartitions(*partition_by, *cluster_by)
+    elif partition_by:
         out = out.hint("rebalance", *[F.col(c) for c in partition_by])
-    elif order:
-        out = out.repartitionByRange(*order).sortWithinPartitions(*order)
     writer = out.write.mode(mode)
     if dynamic_overwrite:
         writer = writer.option("partitionOverwriteMode", "dynamic")

@@ -1,15 +1,17 @@
 """Readers, writers and table labels."""
 
 import datetime as dt
+import glob
 import tempfile
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir
 from starloom.plans.bronze import column_profile, load_bronze
 from starloom.sources.extracts import read_seed_csv, union_extracts, write_csv
-from starloom.sources.store import TableStore, partitioned_write
+from starloom.sources.store import TableStore, partitioned_write, write_table
 
 
 def test_seed_csv_with_declared_schema(spark):
@@ -55,6 +57,37 @@ def test_union_matches_columns_by_name(spark):
     assert sorted(tuple(r) for r in union_extracts(a, b, a).collect()) == [(1, "x"), (1, "x"), (2, "y")]
 
 
+@pytest.mark.parametrize("partition_by", [[], ["part"]])
+def test_each_cluster_column_skips_row_groups(spark, partition_by):
+    number, text = F.pmod(F.xxhash64("id", F.lit(1)), F.lit(1000)), F.pmod(F.xxhash64("id", F.lit(2)), F.lit(1000))
+    rows = spark.range(0, 120_000, 1, 4).select(
+        number.alias("number"), F.date_add(F.lit(dt.date(2020, 1, 1)), F.pmod(F.hash("id"), F.lit(1000))).alias("day"),
+        F.when(text > 0, F.format_string("name-%03d", text.cast("int"))).alias("name"), F.lit(1).alias("part"),
+    )
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/t"
+    settings = spark.sparkContext._jsc.hadoopConfiguration()
+    settings.setInt("parquet.block.size", 20_000)
+    try:
+        write_table(rows, folder, "overwrite", partition_by, ["number", "day", "name"])
+    finally:
+        settings.unset("parquet.block.size")
+    assert spark.read.parquet(folder).select(rows.columns).exceptAll(rows).count() == 0
+    wanted = {"number": 500, "day": dt.date(2021, 6, 1), "name": "name-500"}
+    read = dict.fromkeys(wanted, 0)
+    groups = [group for file in glob.glob(f"{folder}/**/*.parquet", recursive=True) for group in _row_groups(file)]
+    for name, value in wanted.items():
+        read[name] = sum(group[name].min <= value <= group[name].max for group in groups)
+    assert len(groups) > 30 and max(read.values()) < len(groups) / 2, (len(groups), read)
+
+
+def _row_groups(file):
+    """Statistics by column of each row group."""
+    about = pq.ParquetFile(file).metadata
+    for i in range(about.num_row_groups):
+        columns = [about.row_group(i).column(k) for k in range(about.num_columns)]
+        yield {column.path_in_schema: column.statistics for column in columns}
+
+
 @pytest.mark.parametrize("granularity,column", [("day", "d"), ("month", "d_month"), ("year", "d_year")])
 def test_partitioned_write(spark, granularity, column):
     df = spark.createDataFrame([(dt.date(2022, 1, 5), 1), (dt.date(2022, 3, 9), 2)], "d date, n long")

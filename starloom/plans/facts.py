@@ -36,8 +36,8 @@ def fulfillment(lead: Column) -> tuple[Column, Column]:
     )
 
 
-def price_lines(lines: DataFrame, loaded_at: Column | None = None) -> DataFrame:
-    """Sales fact columns for staged lines carrying ``_price`` and ``_cost``.
+def priced_columns() -> list[Column]:
+    """Sales fact columns of staged lines carrying ``_price`` and ``_cost``.
 
     The money measures test the unit amounts before they default to 0: a
     missing price zeroes revenue, a missing cost zeroes cost, and either
@@ -50,10 +50,9 @@ def price_lines(lines: DataFrame, loaded_at: Column | None = None) -> DataFrame:
     band, band_sort = fulfillment(lead)
     both = price.isNotNull() & cost.isNotNull()
     margin = safe_divide(qty * (price - cost), qty * price) * F.lit(100.0)
-    return lines.select(
+    return [
         surrogate_key("order_date", "order_number", "order_line_item", "product_key").alias("sale_key"),
-        "order_date", "stock_date", "order_number", "order_line_item", "product_key",
-        "customer_key", "territory_key", "order_quantity",
+        *[F.col(c) for c in FACT_SALES_COLUMNS[1:9]],
         surrogate_key("product_key").alias("product_dim_key"),
         surrogate_key("customer_key").alias("customer_dim_key"),
         surrogate_key("territory_key").alias("territory_dim_key"),
@@ -67,26 +66,30 @@ def price_lines(lines: DataFrame, loaded_at: Column | None = None) -> DataFrame:
         F.when(~both, F.lit(0.0)).otherwise(round_half_away(qty * (price - cost), 2)).alias("profit"),
         F.when(~both | (price <= 0), F.lit(0.0)).otherwise(round_half_away(margin, 2))
         .alias("transaction_margin_pct"),
-        (loaded_at if loaded_at is not None else F.col("_extracted_at")).alias("_loaded_at"),
-    )
+        F.col("_extracted_at").alias("_loaded_at"),
+    ]
 
 
-def fact_sales(stg_sales: DataFrame, dim_products: DataFrame) -> DataFrame:
-    """Each staged line priced at the current product version (left join).
+def with_current_price(stg_sales: DataFrame, dim_products: DataFrame) -> DataFrame:
+    """Each staged line with price and cost of the current product version (left join).
 
     The dimension side is not forced to broadcast: adaptive execution
     broadcasts it when its measured size is under the threshold and uses a
     shuffle join (with skew splitting) beyond it.
     """
-    priced = lookup_current(
+    return lookup_current(
         stg_sales, dim_products, {"product_key": "source_product_key"},
         {"product_price": "_price", "product_cost": "_cost"},
     )
-    return price_lines(priced)
 
 
-def fact_sales_as_of(stg_sales: DataFrame, dim_products: DataFrame) -> DataFrame:
-    """Each staged line priced at the product version open when its batch loaded.
+def fact_sales(stg_sales: DataFrame, dim_products: DataFrame) -> DataFrame:
+    """Each staged line priced at the current product version."""
+    return with_current_price(stg_sales, dim_products).select(*priced_columns())
+
+
+def with_price_as_of_load(stg_sales: DataFrame, dim_products: DataFrame) -> DataFrame:
+    """Each staged line with price and cost of the product version open when its batch loaded.
 
     An equi-join on the product key followed by the validity test: a key has
     only a few versions, so the join stays linear in the lines.
@@ -104,15 +107,15 @@ def fact_sales_as_of(stg_sales: DataFrame, dim_products: DataFrame) -> DataFrame
         & (F.col("_vf") <= t)
         & (F.col("_vt").isNull() | (t < F.col("_vt")))
     )
-    return price_lines(stg_sales.join(versions, cond, "left"))
+    return stg_sales.join(versions, cond, "left").drop("_pk", "_vf", "_vt")
 
 
-def fact_returns(stg_returns: DataFrame) -> DataFrame:
-    """Each staged return with its hash key and hash references."""
-    return stg_returns.select(
+def returns_columns() -> list[Column]:
+    """Returns fact columns of staged returns: hash key and hash references."""
+    return [
         surrogate_key("return_date", "product_key", "territory_key", "return_quantity").alias("return_key"),
-        "return_date", "product_key", "territory_key", "return_quantity",
+        *[F.col(c) for c in ("return_date", "product_key", "territory_key", "return_quantity")],
         surrogate_key("product_key").alias("product_dim_key"),
         surrogate_key("territory_key").alias("territory_dim_key"),
-        "_extracted_at",
-    )
+        F.col("_extracted_at"),
+    ]

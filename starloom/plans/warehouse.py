@@ -14,7 +14,7 @@ import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators.checks import Check, check_report
@@ -247,40 +247,41 @@ class Warehouse:
 
     # -- gold: facts -------------------------------------------------------
     def _fact_load(self, name: str, source_table: str, source: DataFrame, date_col: str,
-                   build, columns: list[str], cluster_by: list[str], description: str) -> DataFrame:
+                   columns: list[Column], names: list[str], cluster_by: list[str], description: str,
+                   prepare=lambda rows: rows) -> DataFrame:
         """Append source rows after the fact's latest date, once per source run."""
         src_run, _ = self.store.last_run(source_table)
         fact_run, _ = self.store.last_run(name)
         if src_run is not None and (fact_run is None or fact_run < src_run):
             high_water = held_high_water(self.store, name, date_col)
             new = source if high_water is None else source.filter(F.col(date_col) > F.lit(high_water))
-            rows = build(new)
-            loaded = "_loaded_at" if "_loaded_at" in rows.columns else "_extracted_at"
-            location, commit = self.store.append(rows, name, [date_col], cluster_by, run_column=loaded)
+            rows = prepare(new)
+            schema = rows.select(*columns).schema
+            location, commit = self.store.append(rows, name, [date_col], cluster_by, run_column=schema.names[-1], columns=columns, ranges_of=new)
             # The source's own mark bounds every row just appended.
             self.store.log_runs(name, self.store.runs_after(source_table, fact_run), location, layer="gold", description=description,
                                 partitioned_by=[f"day({date_col})"], clustered_by=cluster_by,
-                                schema=rows.schema, high_water=self.store.high_water(source_table),
+                                schema=schema, high_water=self.store.high_water(source_table),
                                 commit=commit)
         out = self.store.read(name)
         if out is None:
-            return build(source.limit(0)).select(*columns)
-        return out.select(*columns)
+            return prepare(source.limit(0)).select(*columns).select(*names)
+        return out.select(*names)
 
     def fact_sales(self) -> DataFrame:
         stg = self.stg_sales()
         dim = self.dimension("dim_products")
         return self._fact_load(
-            "fact_sales", "stg_sales", stg, "order_date",
-            lambda lines: facts.fact_sales(lines, dim),
+            "fact_sales", "stg_sales", stg, "order_date", facts.priced_columns(),
             facts.FACT_SALES_COLUMNS, ["product_key", "customer_key", "territory_key"],
             "Order lines priced at the current product version",
+            prepare=lambda lines: facts.with_current_price(lines, dim),
         )
 
     def fact_returns(self) -> DataFrame:
         stg = self.stg_returns()
         return self._fact_load(
-            "fact_returns", "stg_returns", stg, "return_date", facts.fact_returns,
+            "fact_returns", "stg_returns", stg, "return_date", facts.returns_columns(),
             FACT_RETURNS_COLUMNS, ["product_key", "territory_key", "return_quantity"],
             "Returns with hash keys",
         )
@@ -294,16 +295,16 @@ class Warehouse:
         pending = stg if fact_run is None else stg.filter(F.col("_extracted_at") > F.lit(fact_run))
         runs = [r[0] for r in pending.select("_extracted_at").distinct().orderBy("_extracted_at").collect()]
         if runs:
-            rows = facts.fact_sales_as_of(pending, dim)
+            rows, columns = facts.with_price_as_of_load(pending, dim), facts.priced_columns()
             cluster = ["product_key", "customer_key", "territory_key"]
-            location, commit = self.store.append(rows, name, ["order_date"], cluster, run_column="_loaded_at")
+            location, commit = self.store.append(rows, name, ["order_date"], cluster, run_column="_loaded_at", columns=columns, ranges_of=pending)
             self.store.log_runs(name, runs, location, layer="gold",
                                 description="Order lines priced when their batch loaded",
                                 partitioned_by=["day(order_date)"], clustered_by=cluster,
-                                schema=rows.schema, commit=commit)
+                                schema=rows.select(*columns).schema, commit=commit)
         out = self.store.read(name)
         if out is None:
-            return facts.fact_sales_as_of(stg.limit(0), dim).select(*facts.FACT_SALES_COLUMNS)
+            return facts.with_price_as_of_load(stg.limit(0), dim).select(*facts.priced_columns())
         return out.select(*facts.FACT_SALES_COLUMNS)
 
     # -- marts -------------------------------------------------------------

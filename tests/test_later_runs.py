@@ -4,6 +4,7 @@ import datetime as dt
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from starloom.__main__ import main
@@ -43,6 +44,30 @@ def test_two_jobs_that_start_together_load_each_row_once(spark, sf0001):
     assert load_sales(TableStore(spark, one.root), raw).count() == once
 
 
+def test_a_job_that_loads_more_runs_than_another_adds_only_these(spark, sf0001):
+    raw = read_extract(spark, sf0001, "sales_extract")
+    one = TableStore.scratch(spark, "more")
+    other = TableStore(spark, one.root)
+    assert one.last_run("stg_sales") == other.last_run("stg_sales") == (None, None)
+    load_sales(one, raw.filter("ExtractedAt < '2022-06-01'"))
+    whole = rows(load_sales(TableStore.scratch(spark, "whole"), raw))
+    load_sales(other, raw)
+    assert rows(load_sales(TableStore(spark, one.root), raw)) == whole
+
+
+def test_hash_keys_are_made_after_the_lines_are_in_place(spark, sf0001, monkeypatch):
+    plans, write = {}, DataFrameWriter.parquet
+
+    def parquet(self, path, *args, **kwargs):
+        plans[path] = self._df._jdf.queryExecution().optimizedPlan().toString()
+        return write(self, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", parquet)
+    Warehouse(spark, sf0001, TableStore.scratch(spark, "keys")).fact_sales()
+    made, moved = next(plan for path, plan in plans.items() if "/fact_sales/data" in path).split("RebalancePartitions")
+    assert "md5" in made and "md5" not in moved
+
+
 def test_the_newest_full_write_counts(spark, sf0001):
     raw = read_extract(spark, sf0001, "sales_extract")
     store, at = TableStore.scratch(spark, "rebuild"), dt.datetime(2023, 1, 10, tzinfo=dt.timezone.utc)

@@ -117,14 +117,19 @@ def read_seed_csv(spark: SparkSession, path: str | list[str], name: str) -> Data
     return reader.schema(EXTRACT_SCHEMAS[name]).csv(path).select(*EXTRACT_SCHEMAS[name].names)
 
 
+#: A file of so many rows is small enough for the one task that reads it.
+CSV_FILE_ROWS = 500_000
+
+
 def write_csv(rows: DataFrame, path: str, by: str | None = None) -> None:
     """Write rows as CSV files that :func:`read_seed_csv` reads without loss.
 
     With ``by``, the rows of each value of that column get files of their own.
+    No file grows with the table, since one task reads a file whole.
     """
     if by:
         rows = rows.withColumn("_file", F.col(by))
-    writer = rows.write.options(**CSV_OPTIONS, timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", nullValue="", emptyValue='""')
+    writer = rows.write.options(**CSV_OPTIONS, maxRecordsPerFile=CSV_FILE_ROWS, timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", nullValue="", emptyValue='""')
     (writer.partitionBy("_file") if by else writer).csv(path)
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir
 from starloom.plans.bronze import column_profile, load_bronze
+from starloom.sources import extracts
 from starloom.sources.extracts import read_seed_csv, union_extracts, write_csv
 from starloom.sources.store import TableStore, partitioned_write, write_table
 
@@ -51,6 +52,14 @@ def test_csv_keeps_every_text(spark):
     assert tuple(column_profile(spark.createDataFrame([(None,)], "n long")).first()) == ("n", 1, 1, 0, None)
 
 
+def test_no_csv_file_grows_with_the_table(spark, monkeypatch):
+    monkeypatch.setattr(extracts, "CSV_FILE_ROWS", 40, raising=False)
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/csv"
+    extracts.write_csv(spark.range(0, 300, 1, 2).selectExpr("id", "id % 2 AS part"), folder, by="part")
+    sizes = spark.read.csv(folder, header=True).groupBy(F.input_file_name()).count().collect()
+    assert sum(r[1] for r in sizes) == 300 and max(r[1] for r in sizes) <= 40
+
+
 def test_union_matches_columns_by_name(spark):
     a = spark.createDataFrame([(1, "x")], "k long, v string")
     b = spark.createDataFrame([("y", 2)], "v string, k long")

@@ -329,7 +329,8 @@ def returns_by_product_month(lines: DataFrame, return_lines: DataFrame, categori
         .groupBy(trim_ws(F.col("OrderNumber")).alias("order_number"), F.col("OrderLineItem").alias("order_line_item"))
         .agg(quantity)
     )
-    owners = lines.groupBy(*order_line).agg(F.min(F.struct("order_date", "product_key")).alias("_line"))
+    # Few lines have returns; the others needn't be grouped.
+    owners = lines.join(returned.select(*order_line), order_line, "left_semi").groupBy(*order_line).agg(F.min(F.struct("order_date", "product_key")).alias("_line"))
     line_month = month_start("order_date").alias("order_month")
     none = F.lit(0).cast("bigint")
     returned = returned.join(owners, order_line, "left").select(

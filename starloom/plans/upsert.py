@@ -84,7 +84,7 @@ def load_upsert(store: TableStore, raw: DataFrame, table: str = "stg_sales_lines
             touched = held.join(winners.select(MONTH).distinct(), MONTH, "left_semi").drop(MONTH)
             merged = upsert_lines(touched.unionByName(winners.drop(MONTH)))
             merged = merged.withColumn(MONTH, F.trunc("order_date", "month"))
-        location, partitions = store.replace_partitions(merged, table, MONTH, LINE_KEY)
+        location, partitions = store.replace_partitions(merged, table, MONTH, LINE_KEY, ranges_of=lines)
         rejected = rows_missing_key(pending)
         kept_at, commit = store.append(rejected, f"{table}_quarantine", run_column=BATCH)
         store.log_runs(f"{table}_quarantine", runs, kept_at, layer="silver",

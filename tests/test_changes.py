@@ -27,6 +27,12 @@ def test_counts_match_a_plain_count(spark, before, after):
     assert tuple(count_changes(*frames, ["k", "part"]).first()) == (len(before), len(after), changed, gone)
 
 
+def test_only_digests_are_shuffled(spark):
+    rows = spark.range(20).selectExpr("id", "repeat('long ', 50) AS note", "id / 4 AS share")
+    plan = count_changes(rows, rows.filter("id > 4"), ["id"])._jdf.queryExecution().optimizedPlan().toString()
+    assert [line for line in plan.splitlines() if "Aggregate [" in line and "note" in line] == []
+
+
 def test_a_later_run_extends_the_calendar_by_a_year(spark, sf0001):
     root = TableStore.scratch(spark, "calendar").root
     held = []

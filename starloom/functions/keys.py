@@ -33,7 +33,9 @@ def surrogate_key(*cols: Column | str, types: dict | None = None) -> Column:
         name = c if isinstance(c, str) else None
         expr = F.col(c) if isinstance(c, str) else c
         parts.append(F.coalesce(key_text(expr, types.get(name)), F.lit(NULL_KEY_TOKEN)))
-    return F.md5(F.concat_ws("-", *parts))
+    # No part is NULL here, so plain concatenation joins them at less cost than concat_ws.
+    joined = [part for p in parts for part in (F.lit("-"), p)][1:]
+    return F.md5(F.concat(*joined) if len(parts) > 1 else parts[0])
 
 
 def timestamp_key_text(col: Column | str) -> Column:

@@ -331,20 +331,21 @@ def in_z_order(df: DataFrame, columns: Sequence[str], bounds: Row, place: str) -
     """``df`` with a sort key ``place`` in which all columns count alike (Z-order).
 
     It takes the bits of the columns' value ranges in turn, so that rows near
-    each other in the order are near in every column.
+    each other in the order are near in every column. Each bound that a value
+    exceeds adds what its range has over the one before, so a row is compared
+    once with each bound.
     """
+    def bits(reached: int, i: int) -> int:
+        return sum((reached >> bit & 1) << (bit * len(columns) + i) for bit in range(_RANGE_BITS))
+
     numbers = {f"{place}_{i}": _as_number(df, c) for i, c in enumerate(columns)}
-    reached = [
-        F.coalesce(sum((F.col(number) > bound).cast("int") for bound in sorted(set(own or [0.0]))), F.lit(0)).alias(number)
-        for number, own in zip(numbers, bounds)
-    ]
-    bits = [
-        F.shiftleft(F.shiftright(number, bit).bitwiseAND(1).cast("bigint"), bit * len(columns) + i)
-        for i, number in enumerate(numbers)
-        for bit in range(_RANGE_BITS)
+    steps = [
+        F.when(F.col(number) > bound, F.lit(bits(k + 1, i) - bits(k, i)).cast("bigint")).otherwise(F.lit(0).cast("bigint"))
+        for i, (number, own) in enumerate(zip(numbers, bounds))
+        for k, bound in enumerate(sorted(set(own or [0.0])))
     ]
-    ranged = df.select("*", *[number.alias(name) for name, number in numbers.items()]).select(*df.columns, *reached)
-    return ranged.select(*df.columns, sum(bits).alias(place))
+    ranged = df.select("*", *[number.alias(name) for name, number in numbers.items()])
+    return ranged.select(*df.columns, sum(steps).alias(place))
 
 
 def write_table(df: DataFrame, location: str, mode: str,

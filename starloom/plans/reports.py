@@ -2,8 +2,8 @@
 
 Dimension lookups join on natural keys (``source_*_key``) against current
 versions only; those have one row per key, so a join never multiplies fact
-lines.  No dimension is forced to broadcast: adaptive execution measures it
-and broadcasts only under the size threshold.
+lines.  No large dimension is forced to broadcast: its size is measured first,
+by adaptive execution or, where several are joined, by a count.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.dates import fiscal_month, fiscal_year, month_start
 from starloom.functions.text import trim_ws
-from starloom.operators.joins import lookup_current
+from starloom.operators.joins import lookup_current, sent_if_small
 from starloom.plans.calendar import CALENDAR_START, calendar_columns, days_between
 
 # Relative standard deviation of the HyperLogLog++ sketches behind the
@@ -50,7 +50,7 @@ def product_categories(dim_products: DataFrame, dim_subcategories: DataFrame,
 
 
 def revenue_by_fiscal_month_category(fact: DataFrame, categories: DataFrame) -> DataFrame:
-    lines = fact.join(categories, "product_key", "left")
+    lines = fact.join(sent_if_small(categories), "product_key", "left")
     return lines.groupBy(
         fiscal_year("order_date").alias("fiscal_year"),
         fiscal_month("order_date").alias("fiscal_month"),

@@ -1,8 +1,45 @@
-"""How values of the sales fact are made."""
+"""What lines of the sales fact carry when reports join them, and how their values are made."""
+
+import datetime as dt
 
 from pyspark.sql import functions as F
 
 from starloom.functions.numeric import round_half_away
+from starloom.plans.reports import product_categories, revenue_by_fiscal_month_category
+
+DAY, SINCE = dt.date(2022, 5, 2), dt.datetime(2022, 1, 1)
+
+
+def fact(spark):
+    return spark.createDataFrame(
+        [("k", DAY, "SO1", 1, 7, 5, 3, 2, 20.0, 8.0), ("k", DAY, "SO1", 2, None, None, None, 1, 0.0, 0.0)],
+        "sale_key string, order_date date, order_number string, order_line_item long, product_key long, customer_key long, "
+        "territory_key long, order_quantity long, revenue double, profit double",
+    )
+
+
+def dimensions(spark):
+    def version(names, *values):
+        kinds = {str: "string", int: "long"}
+        columns = ", ".join(f"{n} {kinds[type(v)]}" for n, v in zip(names.split(), values))
+        return spark.createDataFrame([(*values, SINCE, True)], f"{columns}, _valid_from timestamp, _is_current boolean")
+
+    return {
+        "dim_products": version("product_key source_product_key product_name product_brand product_subcategory_key", "p", 7, "Bell", "B", 4),
+        "dim_product_subcategories": version("source_product_subcategory_key subcategory_name product_category_key", 4, "Bells", 2),
+        "dim_product_categories": version("source_category_key category_name", 2, "Parts"),
+        "dim_customers": version("customer_key source_customer_key customer_segment income_tier", "c", 5, "Home", "Low"),
+        "dim_territory": version("territory_key source_territory_key region country", "t", 3, "North", "Norway"),
+    }
+
+
+def test_lines_are_not_shuffled_to_find_their_category(spark):
+    dims = dimensions(spark)
+    categories = product_categories(dims["dim_products"], dims["dim_product_subcategories"], dims["dim_product_categories"])
+    report = revenue_by_fiscal_month_category(fact(spark), categories)
+    plan = report._jdf.queryExecution().optimizedPlan().toString()
+    assert "rightHint=(strategy=broadcast)" in next(line for line in plan.splitlines() if "Join" in line)
+    assert {(r.category_name, r.revenue, r.orders, r.lines) for r in report.collect()} == {("Parts", 20.0, 1, 1), (None, 0.0, 1, 1)}
 
 
 def test_rounding_needs_no_decimal_numbers(spark):

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import fiscal_month, fiscal_year, month_start
+from starloom.functions.keys import surrogate_key
 from starloom.functions.text import trim_ws
 from starloom.operators.joins import lookup_current, sent_if_small
 from starloom.plans.calendar import CALENDAR_START, calendar_columns, days_between
@@ -371,9 +372,16 @@ def _in_force(rows: DataFrame, dim: DataFrame, key: str, source_key: str, column
 
 
 def sales_wide_table(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
-    """Every fact line with the attributes that held when it was ordered."""
-    lines = fact.select("sale_key", "order_date", "order_number", "order_line_item", "product_key", "customer_key",
+    """Every fact line with the attributes that held when it was ordered.
+
+    Customers are many, so the lines are shuffled to meet them. That comes first,
+    before the lines carry texts of other dimensions, and without the sale key,
+    which is made again from the columns that it stands for.
+    """
+    lines = fact.select("order_date", "order_number", "order_line_item", "product_key", "customer_key",
                         "territory_key", "order_quantity", "revenue", "profit")
+    lines = _in_force(lines, dims["dim_customers"], "customer_key", "source_customer_key", {
+        "customer_key": "customer_version_key", "customer_segment": "customer_segment", "income_tier": "income_tier"})
     lines = _in_force(lines, dims["dim_products"], "product_key", "source_product_key", {
         "product_key": "product_version_key", "product_name": "product_name", "product_brand": "product_brand",
         "product_subcategory_key": "_subcategory"})
@@ -381,12 +389,11 @@ def sales_wide_table(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
         "subcategory_name": "subcategory_name", "product_category_key": "_category"})
     lines = _in_force(lines, dims["dim_product_categories"], "_category", "source_category_key", {
         "category_name": "category_name"})
-    lines = _in_force(lines, dims["dim_customers"], "customer_key", "source_customer_key", {
-        "customer_key": "customer_version_key", "customer_segment": "customer_segment", "income_tier": "income_tier"})
     lines = _in_force(lines, dims["dim_territory"], "territory_key", "source_territory_key", {
         "territory_key": "territory_version_key", "region": "region", "country": "country"})
     return lines.select(
-        "sale_key", "order_date", fiscal_year("order_date").alias("fiscal_year"), fiscal_month("order_date").alias("fiscal_month"),
+        surrogate_key("order_date", "order_number", "order_line_item", "product_key").alias("sale_key"),
+        "order_date", fiscal_year("order_date").alias("fiscal_year"), fiscal_month("order_date").alias("fiscal_month"),
         "order_number", "order_line_item", "product_version_key", "product_name", "product_brand", "subcategory_name",
         "category_name", "customer_version_key", "customer_segment", "income_tier", "territory_version_key", "region",
         "country", "order_quantity", "revenue", "profit",

@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from starloom.functions.numeric import round_half_away
-from starloom.plans.reports import product_categories, revenue_by_fiscal_month_category
+from starloom.plans.reports import product_categories, revenue_by_fiscal_month_category, sales_wide_table
 
 DAY, SINCE = dt.date(2022, 5, 2), dt.datetime(2022, 1, 1)
 
@@ -42,6 +42,19 @@ def test_lines_are_not_shuffled_to_find_their_category(spark):
     assert {(r.category_name, r.revenue, r.orders, r.lines) for r in report.collect()} == {("Parts", 20.0, 1, 1), (None, 0.0, 1, 1)}
 
 
+def test_lines_meet_their_customer_before_they_carry_other_texts(spark):
+    wide = sales_wide_table(fact(spark), dimensions(spark))
+    plan = wide._jdf.queryExecution().optimizedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join LeftOuter" in line]
+    assert len(joins) == 5 and "customer_key" in joins[-1]
+    assert plan.index("md5") < plan.index("Join LeftOuter")
+    rows = {r.order_line_item: r for r in wide.collect()}
+    key = F.md5(F.lit("2022-05-02-SO1-1-7"))
+    assert rows[1].sale_key == spark.range(1).select(key).first()[0]
+    assert (rows[1].category_name, rows[1].customer_segment, rows[1].country) == ("Parts", "Home", "Norway")
+    assert (rows[2].category_name, rows[2].customer_segment, rows[2].country) == (None, None, None)
+
+
 def test_rounding_needs_no_decimal_numbers(spark):
     values = [1.005, 0.005, -0.005, -0.003, 0.125, -0.125, 0.0049999999999999994, 1e300, float("inf"), None]
     rows = spark.createDataFrame([(v,) for v in values], "x double")

@@ -32,6 +32,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starloom.operators.joins import sent_if_small
+
 _ENTRY_SEED = -1
 
 
@@ -55,18 +57,20 @@ def run_index(runs: DataFrame, run_col: str = "run_ts") -> DataFrame:
     )
 
 
-def source_entries(source: DataFrame, key: str, value_cols: Sequence[str],
-                   run_col: str) -> DataFrame:
-    """One row per (key, run): its values, or a conflict flag when rows differ.
+def repeated_keys(source: DataFrame, key: str, run_col: str) -> DataFrame:
+    """Each (key, run) with several rows; only these can disagree."""
+    counts = source.filter(F.col(key).isNotNull()).groupBy(key, run_col).agg(F.count(F.lit(1)).alias("_n"))
+    return sent_if_small(counts.filter(F.col("_n") > 1).select(key, run_col))
+
 
-    Repeated rows count once.  ``min`` and ``max`` of the row struct agree
-    exactly when all rows of the key are equal (NULL equal to NULL), and both
-    aggregate partially on the map side.
+def _compared(repeated: DataFrame, key: str, value_cols: Sequence[str], run_col: str) -> DataFrame:
+    """One row per (key, run) of rows that repeat keys, with a conflict flag.
+
+    ``min`` and ``max`` of the row struct agree exactly when all rows of the key
+    are equal (NULL equal to NULL), and both aggregate partially on the map side.
     """
     row = F.struct(*[F.col(c) for c in value_cols])
-    agg = source.filter(F.col(key).isNotNull()).groupBy(key, run_col).agg(
-        F.min(row).alias("_lo"), F.max(row).alias("_hi")
-    )
+    agg = repeated.groupBy(key, run_col).agg(F.min(row).alias("_lo"), F.max(row).alias("_hi"))
     return agg.select(
         key,
         F.col(run_col).alias("_run"),
@@ -75,12 +79,30 @@ def source_entries(source: DataFrame, key: str, value_cols: Sequence[str],
     )
 
 
+def source_entries(source: DataFrame, key: str, value_cols: Sequence[str],
+                   run_col: str) -> DataFrame:
+    """One row per (key, run): its values, or a conflict flag when rows differ.
+
+    Repeated rows count once.  Most keys have one row in a run, which is taken
+    as it is: whole rows are sorted and shuffled for repeated keys only.
+    """
+    rows, on = source.filter(F.col(key).isNotNull()), [key, run_col]
+    repeated = repeated_keys(source, key, run_col)
+    single = rows.join(repeated, on, "left_anti").select(
+        key,
+        F.col(run_col).alias("_run"),
+        F.struct(*[F.col(c) for c in value_cols]).alias("_vals"),
+        F.lit(False).alias("_conflict"),
+    )
+    return single.unionByName(_compared(rows.join(repeated, on, "left_semi"), key, value_cols, run_col))
+
+
 def conflicting_rows(source: DataFrame, key: str, value_cols: Sequence[str],
                      run_col: str) -> DataFrame:
     """Source rows of keys whose rows disagree within one run (quarantine)."""
-    entries = source_entries(source, key, value_cols, run_col)
-    bad = entries.filter("_conflict").select(key, F.col("_run").alias(run_col))
-    return source.join(bad, [key, run_col], "left_semi")
+    repeated = source.join(repeated_keys(source, key, run_col), [key, run_col], "left_semi")
+    bad = _compared(repeated, key, value_cols, run_col).filter("_conflict").select(key, F.col("_run").alias(run_col))
+    return repeated.join(bad, [key, run_col], "left_semi")
 
 
 def scd2_apply(

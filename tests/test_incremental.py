@@ -13,6 +13,7 @@ from starloom.operators.incremental import (
     schema_sync,
     strict_high_water_replay,
 )
+from starloom.operators.scd2 import conflicting_rows, source_entries
 from starloom.plans.history import history_all_runs, snapshot
 from starloom.plans.staging import PRODUCTS, load_sales, stg_sales
 from starloom.plans.upsert import sync_and_store
@@ -166,3 +167,13 @@ def test_stop_between_append_and_log_adds_nothing_twice(spark, sf0001):
     out = load_sales(TableStore(spark, store.root), raw)
     whole = stg_sales(raw)
     assert out.exceptAll(whole).count() == 0 and whole.exceptAll(out).count() == 0
+
+
+def test_whole_rows_are_compared_for_repeated_keys_only(spark):
+    rows = [(1, "a"), (2, "b"), (2, "b"), (3, "c"), (3, "d"), (4, None), (None, "e"), (None, "f")]
+    source = spark.createDataFrame([(*row, T[0]) for row in rows], "k long, v string, run_ts timestamp")
+    entries = source_entries(source, "k", ["v"], "run_ts")
+    plan = entries._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("LeftAnti") < plan.index("min(struct") < plan.index("LeftSemi")
+    assert {(r.k, r._vals.v, r._conflict) for r in entries.collect()} == {(1, "a", False), (2, "b", False), (3, "c", True), (4, None, False)}
+    assert sorted(r.v for r in conflicting_rows(source, "k", ["v"], "run_ts").collect()) == ["c", "d"]

@@ -27,9 +27,12 @@ from pyspark.sql import functions as F
 from starloom.functions.numeric import round_half_away, safe_divide
 from starloom.functions.text import trim_ws
 from starloom.operators.incremental import (
+    batch_high_water,
+    batch_maxima,
     first_seen_replay,
     require_columns,
     require_convertible,
+    rows_after_marks,
     strict_high_water_replay,
 )
 from starloom.sources.store import TableStore
@@ -292,12 +295,14 @@ def load_high_water(store: TableStore, table: str, raw: DataFrame, stage, date_c
         staged = stage(pending)
         if last is not None:
             require_convertible(store.read(table), staged.schema)
-        rows = strict_high_water_replay(staged, LOADED, date_col, initial)
+        # One pass finds each batch's greatest date, and so all marks.
+        maxima = batch_maxima(staged, LOADED, date_col).collect()
+        dates = store.spark.createDataFrame(maxima, staged.select(LOADED, date_col).schema)
+        rows = rows_after_marks(staged, batch_high_water(dates, LOADED, date_col, initial), LOADED, date_col)
         location, commit = store.append(rows, table, run_column=LOADED)
         # Every complete row of the batches is either kept or at or below the
         # mark, so the new mark is the greater of the two.
-        batch_max = _max_of(staged, date_col)
-        new_hw = max([d for d in (initial, batch_max) if d is not None], default=None)
+        new_hw = max([d for d in (initial, *(latest for _, latest in maxima)) if d is not None], default=None)
         store.log_runs(table, runs, location, layer="silver", description=description, schema=rows.schema,
                        high_water=new_hw, commit=commit)
     out = store.read(table)

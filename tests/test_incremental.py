@@ -14,9 +14,11 @@ from starloom.operators.incremental import (
     strict_high_water_replay,
 )
 from starloom.operators.scd2 import conflicting_rows, source_entries
+from starloom.plans import staging
 from starloom.plans.history import history_all_runs, snapshot
 from starloom.plans.staging import PRODUCTS, load_sales, stg_sales
 from starloom.plans.upsert import sync_and_store
+from starloom.sources.extracts import EXTRACT_SCHEMAS
 from starloom.sources.store import TableStore
 
 T = [dt.datetime(2024, 1, d) for d in (29, 30, 31)]
@@ -177,3 +179,18 @@ def test_whole_rows_are_compared_for_repeated_keys_only(spark):
     assert plan.index("LeftAnti") < plan.index("min(struct") < plan.index("LeftSemi")
     assert {(r.k, r._vals.v, r._conflict) for r in entries.collect()} == {(1, "a", False), (2, "b", False), (3, "c", True), (4, None, False)}
     assert sorted(r.v for r in conflicting_rows(source, "k", ["v"], "run_ts").collect()) == ["c", "d"]
+
+
+def test_a_load_finds_its_marks_in_one_pass(spark, monkeypatch):
+    def scan(*_):
+        raise AssertionError("the greatest date is known from the marks")
+
+    monkeypatch.setattr(staging, "_max_of", scan)
+    later = T[0] + dt.timedelta(days=1)
+    lines = [(dt.date(2022, 5, 2), "SO1", T[0]), (dt.date(2022, 5, 2), "SO2", later), (dt.date(2022, 5, 3), "SO3", later), (None, "SO4", later)]
+    raw = spark.createDataFrame(
+        [(day, day, order, 1, 1, 1, 1, 1, "f", run) for day, order, run in lines], EXTRACT_SCHEMAS["sales_extract"]
+    )
+    store = TableStore.scratch(spark, "marks")
+    assert sorted(r.order_number for r in staging.load_sales(store, raw).collect()) == ["SO1", "SO3"]
+    assert store.high_water("stg_sales") == dt.date(2022, 5, 3)

@@ -21,7 +21,10 @@ def trim_ws(col: Column | str) -> Column:
     """Strip leading and trailing Unicode white space; keep case and inner text.
 
     Spark's ``trim`` removes only spaces, so the full character set is passed
-    to ``btrim``.  NULL stays NULL.
+    to ``btrim``.  NULL stays NULL.  Most texts begin and end with a visible
+    ASCII character; these are left as they are, as ``btrim`` is slow.
     """
     c = F.col(col) if isinstance(col, str) else col
-    return F.btrim(c, F.lit(UNICODE_WHITESPACE))
+    last = F.substring(c, -1, 1)
+    visible = (c >= "!") & (c < "\x7f") & (last >= "!") & (last < "\x7f")
+    return F.when(visible, c).otherwise(F.btrim(c, F.lit(UNICODE_WHITESPACE)))

@@ -18,6 +18,13 @@ def test_trim_removes_unicode_white_space(spark):
     assert got == ["Ada", "", None, "a b"]
 
 
+def test_only_texts_with_an_unseen_end_are_trimmed(spark):
+    df = spark.createDataFrame([(" a",), ("a ",), ("\x85~",), ("!\u3000",), ("~ !",), ("é",), ("é\t",), ("a\x7f",)], "s string")
+    trimmed = df.select(trim_ws("s"))
+    assert "CASE WHEN" in trimmed._jdf.queryExecution().analyzed().toString()
+    assert [r[0] for r in trimmed.collect()] == ["a", "a", "~", "!", "~ !", "é", "é", "a\x7f"]
+
+
 def test_home_owner_flag(spark):
     raw = spark.createDataFrame(
         [(1, "y"), (2, " Y"), (3, None), (4, "yes"), (5, "Y")], "CustomerKey long, HomeOwner string"

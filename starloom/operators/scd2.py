@@ -123,7 +123,9 @@ def scd2_apply(
     Output: one row per version, ``key``, ``value_cols``, ``valid_from``,
     ``valid_to`` (NULL while open).
     """
-    idx = run_index(runs.select(F.col(run_col)), run_col)
+    # Spark reckons the runs by the size of the extracts they come from. Joined by
+    # shuffle, all rows of a run would meet in one task.
+    idx = F.broadcast(run_index(runs.select(F.col(run_col)), run_col))
     entries = source_entries(source, key, value_cols, run_col).join(
         idx.select("_run", "_idx"), "_run", "inner"
     )

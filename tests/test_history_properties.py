@@ -69,3 +69,19 @@ def test_new_keys_staging_matches_simulation(spark, seq):
     cols = ["k", "v", "u", "ExtractedAt"]
     assert Counter(tuple(r[c] for c in cols) for r in got) == Counter(
         tuple(e[c] for c in cols) for e in expected)
+
+
+def test_rows_of_a_run_are_not_gathered_to_find_its_place(spark):
+    # Runs are few, but Spark may reckon them too large to be sent to every task.
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    held = spark.conf.get(threshold)
+    source = spark.createDataFrame([(1, "a", RUNS[0]), (1, "b", RUNS[1]), (2, "a", RUNS[0])], "k long, v string, ts timestamp")
+    try:
+        spark.conf.set(threshold, "-1")
+        history = scd2_apply(source, source.select("ts"), "k", ["v"], ["v"], run_col="ts")
+        plan = history._jdf.queryExecution().executedPlan().toString()
+        assert not [line for line in plan.splitlines() if "SortMergeJoin" in line and ("_run#" in line or "_close_idx#" in line)]
+        versions = {(r.k, r.v, r.valid_from, r.valid_to) for r in history.collect()}
+    finally:
+        spark.conf.set(threshold, held)
+    assert versions == {(1, "a", RUNS[0], RUNS[1]), (1, "b", RUNS[1], None), (2, "a", RUNS[0], RUNS[1])}
